@@ -183,3 +183,81 @@ store_daily_sales = _report(reports.store_daily_sales)
 customer_cohort_retention = _report(reports.customer_cohort_retention)
 
 __all__ = [n for n in dir() if not n.startswith("_")] + ["dims"]
+
+
+# Landing deliveries ------------------------------------------------------------------
+
+def _landing(spark: SparkSession, source_dir: str):
+    from dimforge.sources.ingest import read_landing
+
+    configure(spark)
+    return read_landing(spark, source_dir)
+
+
+def landing_root(spark: SparkSession, source_dir: str, job: str) -> str:
+    base = source_dir.rstrip("/")
+    fp = fingerprint(spark, [f"{base}/landing_files.parquet", f"{base}/landing_records.parquet"])
+    return work_dir(spark, job, fp)
+
+
+def delivery_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Status of every delivery: accepted, superseded, truncated or malformed."""
+    from dimforge.sources import landing
+
+    files, records = _landing(spark, source_dir)
+    return landing.delivery_status(files, records).drop("sender")
+
+
+def _ingested(spark: SparkSession, source_dir: str):
+    from dimforge.sources.ingest import batch_ingest
+
+    files, records = _landing(spark, source_dir)
+    return batch_ingest(files, records, landing_root(spark, source_dir, "ingest"))
+
+
+def csv_batch_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the staging table with the rows of all accepted deliveries."""
+    return _ingested(spark, source_dir).rows
+
+
+def ingest_resume_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Resumable delivery ingest; a rerun continues where a stopped run left off."""
+    from dimforge.sources.ingest import resumable_ingest
+
+    files, records = _landing(spark, source_dir)
+    return resumable_ingest(files, records, landing_root(spark, source_dir, "ingest-resumable")).rows
+
+
+def typed_landing_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    from dimforge.plans.typed import typing_failures
+
+    return typing_failures(_ingested(spark, source_dir).rows, ("file_name", "record_no"))
+
+
+def typed_landing_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    from dimforge.plans.landing_loads import clean_typed_rows
+
+    return clean_typed_rows(_ingested(spark, source_dir).rows)
+
+
+def sender_rejection_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    from dimforge.plans.landing_loads import sender_summary
+
+    result = _ingested(spark, source_dir)
+    return sender_summary(result.status, result.rows)
+
+
+def streaming_arrival_monitor_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+    from dimforge.plans.landing_loads import arrivals_per_hour
+
+    files, records = _landing(spark, source_dir)
+    from dimforge.sources import landing
+
+    return arrivals_per_hour(landing.delivery_status(files, records))
+
+
+def streaming_late_records_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+    from dimforge.plans.landing_loads import late_deliveries
+
+    result = _ingested(spark, source_dir)
+    return late_deliveries(result.status, result.rows)
