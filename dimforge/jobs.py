@@ -12,9 +12,9 @@ would run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dimforge.operators import quality
-from dimforge.plans import dimensions as dims
 from dimforge.plans import reports
 from dimforge.plans.typed import type_strict
 from dimforge.plans.warehouse import (
@@ -91,8 +91,6 @@ def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_sales_layout(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows per sale-year partition of the fact table as laid out on disk."""
-    from pyspark.sql import functions as F
-
     pub = published_warehouse(spark, source_dir)
     path = f"{pub.root}/versions/{pub.version}/fact_sales"
     parts = spark.read.parquet(path).groupBy("sale_year").agg(F.count(F.lit(1)).alias("rows"))
@@ -182,7 +180,6 @@ unreferenced_suppliers = _report(reports.unreferenced_suppliers)
 store_daily_sales = _report(reports.store_daily_sales)
 customer_cohort_retention = _report(reports.customer_cohort_retention)
 
-__all__ = [n for n in dir() if not n.startswith("_")] + ["dims"]
 
 
 # Landing deliveries ------------------------------------------------------------------
@@ -261,3 +258,125 @@ def streaming_late_records_batch(spark: SparkSession, source_dir: str) -> DataFr
 
     result = _ingested(spark, source_dir)
     return late_deliveries(result.status, result.rows)
+
+
+def warehouse_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the accepted landing deliveries into a copy of the published warehouse
+    (the copy shares the stored segments) and report rows before and rows added."""
+    import uuid
+
+    from dimforge.plans.landing_loads import rows_with_delivery
+    from dimforge.plans.merge import clone, merge, merge_report
+
+    pub = published_warehouse(spark, source_dir)
+    result = _ingested(spark, source_dir)
+    root = work_dir(spark, "merge", uuid.uuid4().hex[:12])
+    clone(spark, pub.root, root)
+    accepted = result.status.where(F.col("status") == "accepted").select("delivery_id", "file_name", "arrived_at")
+    return merge_report(spark, merge(spark, root, rows_with_delivery(result.status, result.rows), accepted))
+
+
+# Profiles ------------------------------------------------------------------------------
+
+def source_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    from dimforge.plans import profiles
+
+    return profiles.source_null_profile(staging(spark, source_dir))
+
+
+def source_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    from dimforge.plans import profiles
+
+    return profiles.source_duplicate_rows(staging(spark, source_dir))
+
+
+def source_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from dimforge.plans import profiles
+
+    return profiles.source_key_conflicts(typed(spark, source_dir))
+
+
+def category_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    from dimforge.plans import profiles
+
+    return profiles.category_spelling_variants(staging(spark, source_dir))
+
+
+def date_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    from dimforge.plans import profiles
+
+    return profiles.date_spelling_variants(staging(spark, source_dir))
+
+
+def typed_numeric_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    from dimforge.plans import profiles
+
+    return profiles.typed_numeric_profile(typed(spark, source_dir))
+
+
+# Approximate aggregates -------------------------------------------------------------------
+
+def approx_source_cardinalities(spark: SparkSession, source_dir: str) -> DataFrame:
+    from dimforge.operators.sketches import approx_distinct_counts
+
+    df = staging(spark, source_dir).select(
+        F.col("sale_customer_id").alias("customers"), F.col("sale_seller_id").alias("sellers"),
+        F.col("sale_product_id").alias("products"), F.col("store_name").alias("stores"))
+    return approx_distinct_counts(df, ["customers", "sellers", "products", "stores"])
+
+
+def approx_daily_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    from dimforge.operators.sketches import approx_distinct_by
+
+    t = tables(spark, source_dir)
+    fact = t["fact_sales"].where(F.col("sale_date_key").isNotNull() & F.col("customer_id").isNotNull())
+    per = approx_distinct_by(fact, ["sale_date_key"], "customer_id", exact_below=100)
+    dates = t["dim_date"].select(F.col("date_key").alias("sale_date_key"), "date")
+    return per.join(dates, "sale_date_key").select(
+        "date", F.col("rows").alias("sales"), F.col("customer_id").alias("customers"))
+
+
+def approx_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    from dimforge.plans.analysis import price_quantiles
+
+    return price_quantiles(tables(spark, source_dir))
+
+
+def frequent_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    from dimforge.plans.analysis import frequent_products as run
+
+    return run(typed(spark, source_dir))
+
+
+# Clusters, pairs and models ----------------------------------------------------------------
+
+def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    from dimforge.plans.analysis import customer_identity_clusters as run
+
+    return run(typed(spark, source_dir))
+
+
+def supplier_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    from dimforge.plans.analysis import supplier_clusters as run
+
+    return run(tables(spark, source_dir)["dim_supplier"])
+
+
+def product_pair_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
+    from dimforge.plans.analysis import product_pair_affinity as run
+
+    return run(typed(spark, source_dir))
+
+
+def pet_category_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
+    from dimforge.plans.learning import pet_category_prediction as run
+
+    t = tables(spark, source_dir)
+    return run(t["dim_product"], t["dim_pet_category"])
+
+
+def weekly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    from dimforge.plans.learning import weekly_revenue_forecast as run
+
+    return run(tables(spark, source_dir))
+

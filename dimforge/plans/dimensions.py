@@ -33,42 +33,64 @@ def dim_date(typed: DataFrame) -> DataFrame:
 
 
 def dim_pet_category(typed: DataFrame, materialize: Materialize = checkpoint) -> DataFrame:
-    names = typed.where(F.col("pet_category").isNotNull()).select(F.col("pet_category").alias("name")).distinct()
-    return dense_ids(names, ["name"], "pet_category_id", materialize=materialize)
+    return dense_ids(pet_category_candidates(typed), ["name"], "pet_category_id",
+                     materialize=materialize).select("pet_category_id", "name")
 
 
-def dim_supplier(typed: DataFrame, materialize: Materialize = checkpoint) -> DataFrame:
-    attrs = ["name", "contact", "email", "phone", "address", "city", "country"]
+SUPPLIER_ATTRS = ["name", "contact", "email", "phone", "address", "city", "country"]
+
+
+def supplier_candidates(typed: DataFrame) -> DataFrame:
+    """One row per supplier_key with the attributes of its first row."""
     rows = typed.where(F.col("supplier_name").isNotNull()).select(
         hash_key(*SUPPLIER_KEY_FIELDS).alias("supplier_key"),
-        *[F.col(f"supplier_{a}").alias(a) for a in attrs],
+        *[F.col(f"supplier_{a}").alias(a) for a in SUPPLIER_ATTRS],
     )
-    one = first_row_per_key(rows, ["supplier_key"], attrs)
-    return dense_ids(one, ["supplier_key"], "supplier_id", materialize=materialize).select(
-        "supplier_id", "supplier_key", *attrs)
+    return first_row_per_key(rows, ["supplier_key"], SUPPLIER_ATTRS)
 
 
-def dim_store(typed: DataFrame, materialize: Materialize = checkpoint) -> DataFrame:
-    attrs = ["name", "location", "city", "state", "country", "phone", "email"]
+def dim_supplier(typed: DataFrame, materialize: Materialize = checkpoint) -> DataFrame:
+    return dense_ids(supplier_candidates(typed), ["supplier_key"], "supplier_id",
+                     materialize=materialize).select("supplier_id", "supplier_key", *SUPPLIER_ATTRS)
+
+
+STORE_ATTRS = ["name", "location", "city", "state", "country", "phone", "email"]
+
+
+def store_candidates(typed: DataFrame) -> DataFrame:
+    """One row per store_key with the attributes of its first row."""
     rows = typed.where(F.col("store_name").isNotNull()).select(
         hash_key(*STORE_KEY_FIELDS).alias("store_key"),
-        *[F.col(f"store_{a}").alias(a) for a in attrs],
+        *[F.col(f"store_{a}").alias(a) for a in STORE_ATTRS],
     )
-    one = first_row_per_key(rows, ["store_key"], attrs)
-    return dense_ids(one, ["store_key"], "store_id", materialize=materialize).select(
-        "store_id", "store_key", *attrs)
+    return first_row_per_key(rows, ["store_key"], STORE_ATTRS)
+
+
+def dim_store(typed: DataFrame, materialize: Materialize = checkpoint) -> DataFrame:
+    return dense_ids(store_candidates(typed), ["store_key"], "store_id",
+                     materialize=materialize).select("store_id", "store_key", *STORE_ATTRS)
 
 
 PET_KEY = ["pet_type", "pet_name", "pet_breed"]
 
 
-def dim_pet(typed: DataFrame, materialize: Materialize = checkpoint) -> DataFrame:
-    pets = typed.where(F.col("customer_pet_type").isNotNull()).select(
+def pet_candidates(typed: DataFrame) -> DataFrame:
+    """Distinct (type, name, breed) triples of buyers whose pet type is known."""
+    return typed.where(F.col("customer_pet_type").isNotNull()).select(
         F.col("customer_pet_type").alias("pet_type"),
         F.col("customer_pet_name").alias("pet_name"),
         F.col("customer_pet_breed").alias("pet_breed"),
     ).distinct()
-    return dense_ids(pets, PET_KEY, "pet_id", materialize=materialize).select("pet_id", *PET_KEY)
+
+
+def dim_pet(typed: DataFrame, materialize: Materialize = checkpoint) -> DataFrame:
+    return dense_ids(pet_candidates(typed), PET_KEY, "pet_id", materialize=materialize).select(
+        "pet_id", *PET_KEY)
+
+
+def pet_category_candidates(typed: DataFrame) -> DataFrame:
+    return typed.where(F.col("pet_category").isNotNull()).select(
+        F.col("pet_category").alias("name")).distinct()
 
 
 CUSTOMER_ATTRS = ["first_name", "last_name", "age", "email", "country", "postal_code"]

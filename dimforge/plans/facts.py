@@ -28,9 +28,10 @@ FACT_ORDER = [
 
 
 def fact_rows(typed: DataFrame, customers: DataFrame, sellers: DataFrame,
-              products: DataFrame, stores: DataFrame) -> DataFrame:
-    """Fact rows without sale_id and load time."""
+              products: DataFrame, stores: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Fact rows without sale_id and load time; ``carry`` columns ride along."""
     rows = typed.select(
+        *carry,
         date_key("sale_date").alias("sale_date_key"),
         "sale_customer_id", "sale_seller_id", "sale_product_id",
         F.when(F.col("store_name").isNotNull(), hash_key(*STORE_KEY_FIELDS)).alias("store_key"),
@@ -43,7 +44,7 @@ def fact_rows(typed: DataFrame, customers: DataFrame, sellers: DataFrame,
     rows = left_lookup(rows, sellers, [("sale_seller_id", "seller_src_id")], "seller_id")
     rows = left_lookup(rows, products, [("sale_product_id", "product_src_id")], "product_id")
     rows = left_lookup(rows, stores, [("store_key", "store_key")], "store_id")
-    return rows.select(*FACT_ORDER)
+    return rows.select(*FACT_ORDER, *carry)
 
 
 def fact_sales(typed: DataFrame, customers: DataFrame, sellers: DataFrame, products: DataFrame,

@@ -77,3 +77,9 @@ def late_deliveries(status: DataFrame, rows: DataFrame, days: int = 7) -> DataFr
         F.count(F.lit(1)).alias("late_rows"), F.min("sale_date").alias("oldest_sale_date"))
     return out.join(accepted, "delivery_id").select(
         "delivery_id", "file_name", "arrived_at", "late_rows", "oldest_sale_date")
+
+
+def rows_with_delivery(status: DataFrame, rows: DataFrame) -> DataFrame:
+    """Clean typed rows with the delivery they came from (one accepted delivery per file)."""
+    accepted = status.where(F.col("status") == "accepted").select("delivery_id", "file_name")
+    return clean_typed_rows(rows).join(accepted, "file_name")

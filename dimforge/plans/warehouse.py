@@ -31,6 +31,7 @@ from dimforge.plans import dimensions as dims
 from dimforge.plans.facts import fact_sales
 from dimforge.plans.typed import type_strict
 from dimforge.session import configure
+from dimforge.sources.files import exists
 
 FACT_LAYOUT_KEYS = ["sale_date_key", "customer_id", "seller_id", "product_id", "store_id"]
 
@@ -113,44 +114,59 @@ def build_tables(spark: SparkSession, staging: DataFrame, root: str, version: st
     return out
 
 
-def _commit(spark: SparkSession, root: str, version: str, counts: Mapping[str, int],
-            loaded_at: dt.datetime) -> None:
+COMMIT_SCHEMA = (
+    "version string, parent string, loaded_at timestamp, "
+    "tables array<struct<table_name:string,rows:bigint,paths:array<string>>>, "
+    "deliveries array<struct<delivery_id:bigint,file_name:string,arrived_at:timestamp,fact_path:string>>"
+)
+
+
+def commit(spark: SparkSession, root: str, version: str, tables: Mapping[str, tuple[int, list[str]]],
+           loaded_at: dt.datetime, parent: str | None = None,
+           deliveries: list[tuple] | None = None) -> None:
+    """Publish a version: one small commit record naming, per table, its row count and
+    the folders (segments) holding its rows.  The record becomes visible only when its
+    write job commits, so readers see all nine tables of the version or none."""
     record = spark.createDataFrame(
-        [(version, loaded_at, [(t, int(counts[t])) for t in TABLES])],
-        "version string, loaded_at timestamp, tables array<struct<table_name:string,rows:bigint>>",
+        [(version, parent, loaded_at, [(t, int(tables[t][0]), list(tables[t][1])) for t in TABLES],
+          [tuple(d) for d in (deliveries or [])])],
+        COMMIT_SCHEMA,
     )
-    # The commit record is one small file, visible only once the write job commits.
     record.coalesce(1).write.mode("errorifexists").json(f"{root}/_commits/version={version}")
 
 
 def committed_versions(spark: SparkSession, root: str) -> DataFrame:
-    """Commit records of a warehouse root (version, loaded_at, tables)."""
-    return spark.read.schema(
-        "version string, loaded_at timestamp, tables array<struct<table_name:string,rows:bigint>>"
-    ).json(f"{root}/_commits")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
+    """Commit records of a warehouse root."""
+    return spark.read.schema(COMMIT_SCHEMA).json(f"{root}/_commits")
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
     """The newest committed version, or None if nothing was ever published."""
-    if not _exists(spark, f"{root}/_commits"):
+    if not exists(spark, f"{root}/_commits"):
         return None
     row = committed_versions(spark, root).agg(F.max("version")).first()
     return row[0] if row else None
 
 
+def version_record(spark: SparkSession, root: str, version: str):
+    return committed_versions(spark, root).where(F.col("version") == version).first()
+
+
+def _read_segments(spark: SparkSession, table: str, paths: list[str]) -> DataFrame:
+    schema = WAREHOUSE_SCHEMAS[table]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    cols = [f.split(" ")[0] for f in schema.split(", ")]
+    frames = [spark.read.parquet(p).select(*cols) for p in paths]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def read_version(spark: SparkSession, root: str, version: str) -> dict[str, DataFrame]:
-    tables = {}
-    for t in TABLES:
-        path = _table_path(root, version, t)
-        tables[t] = read_fact_layout(spark, path) if t == "fact_sales" else spark.read.parquet(path)
-    return tables
+    rec = version_record(spark, root, version)
+    return {t.table_name: _read_segments(spark, t.table_name, list(t.paths)) for t in rec.tables}
 
 
 def read_current(spark: SparkSession, root: str) -> Published:
@@ -160,6 +176,16 @@ def read_current(spark: SparkSession, root: str) -> Published:
     return Published(root, version, read_version(spark, root, version))
 
 
+def count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """Row counts of several tables in one job."""
+    frames = [tables[t].agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(t).alias("table_name"), "rows") for t in tables]
+    union = frames[0]
+    for f in frames[1:]:
+        union = union.unionByName(f)
+    return {r.table_name: r.rows for r in union.collect()}
+
+
 def refresh(spark: SparkSession, staging: DataFrame, root: str,
             loaded_at: dt.datetime | None = None) -> Published:
     """Rebuild and publish the whole warehouse from staging rows.
@@ -176,15 +202,9 @@ def refresh(spark: SparkSession, staging: DataFrame, root: str,
     if report:
         raise AuditFailed("warehouse audit failed: " + "; ".join(
             f"{r.kind} {r.table_name}({r.columns}) x{r.violations}" for r in report))
-    counts = {}
-    count_frames = [tables[t].agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(t).alias("table_name"), "rows") for t in TABLES]
-    union = count_frames[0]
-    for f in count_frames[1:]:
-        union = union.unionByName(f)
-    for r in union.collect():
-        counts[r.table_name] = r.rows
-    _commit(spark, root, version, counts, loaded_at)
+    counts = count_rows(tables)
+    commit(spark, root, version,
+           {t: (counts[t], [_table_path(root, version, t)]) for t in TABLES}, loaded_at)
     return Published(root, version, tables)
 
 
