@@ -380,3 +380,42 @@ def weekly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
     return run(tables(spark, source_dir))
 
+
+
+def refresh_atomic_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show what readers see across refreshes of one warehouse root: a first refresh
+    is published; a second one fails just before publishing and leaves the first
+    current; a third one is published.  One row per step and table with the
+    version readers resolve (first or third) and its row count."""
+    import uuid
+
+    from dimforge.plans.warehouse import read_current
+
+    configure(spark)
+    root = work_dir(spark, "publish", uuid.uuid4().hex[:12])
+    rows = staging(spark, source_dir)
+    first = refresh(spark, rows, root)
+
+    def refuse(_tables) -> None:
+        raise RuntimeError("publishing refused by gate")
+
+    outcome = []
+    seen = read_current(spark, root)
+    outcome.append(("first_refresh", "published", seen.version == first.version, seen))
+    try:
+        refresh(spark, rows, root, gate=refuse)
+        failed = "published"
+    except RuntimeError:
+        failed = "failed"
+    seen = read_current(spark, root)
+    outcome.append(("failed_refresh", failed, seen.version == first.version, seen))
+    third = refresh(spark, rows, root)
+    seen = read_current(spark, root)
+    outcome.append(("second_refresh", "published", seen.version == first.version, seen))
+    assert seen.version == third.version
+    out = []
+    for step, result, is_first, pub in outcome:
+        counts = row_counts(pub).collect()
+        out += [(step, result, "first" if is_first else "latest", r.table_name, r.rows) for r in counts]
+    return spark.createDataFrame(
+        out, "step string, outcome string, readers_see string, table_name string, rows bigint")

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -187,12 +187,14 @@ def count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
 
 
 def refresh(spark: SparkSession, staging: DataFrame, root: str,
-            loaded_at: dt.datetime | None = None) -> Published:
+            loaded_at: dt.datetime | None = None,
+            gate: Callable[[Mapping[str, DataFrame]], None] | None = None) -> Published:
     """Rebuild and publish the whole warehouse from staging rows.
 
-    Raises (and publishes nothing) if a value cannot be typed or rounded, or if the
-    audit finds a violation.  A rerun on the same input publishes identical tables
-    except for ``loaded_at``.
+    Raises (and publishes nothing) if a value cannot be typed or rounded, if the
+    audit finds a violation, or if ``gate`` (an extra check on the built tables,
+    run just before publishing) raises.  A rerun on the same input publishes
+    identical tables except for ``loaded_at``.
     """
     configure(spark)
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -202,6 +204,8 @@ def refresh(spark: SparkSession, staging: DataFrame, root: str,
     if report:
         raise AuditFailed("warehouse audit failed: " + "; ".join(
             f"{r.kind} {r.table_name}({r.columns}) x{r.violations}" for r in report))
+    if gate is not None:
+        gate(tables)
     counts = count_rows(tables)
     commit(spark, root, version,
            {t: (counts[t], [_table_path(root, version, t)]) for t in TABLES}, loaded_at)

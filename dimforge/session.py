@@ -8,6 +8,8 @@ versions) lives below the folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -34,8 +36,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory when
-    one was set programmatically).  Raises when neither exists: a machine-local
-    default would not be visible to other executors on a cluster.
+    one was set programmatically).  When neither exists, a session running in local
+    mode (one machine) gets a fresh temporary folder; on a cluster this raises, since
+    a machine-local folder would not be visible to other executors.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
@@ -47,6 +50,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current is not None:
         # The context appends a random sub-folder; its parent is the shared root.
         return current.rstrip("/").rsplit("/", 1)[0]
+    if sc.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="dimforge-")
+        sc.setCheckpointDir(f"{folder}/checkpoints")
+        return sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
     )
