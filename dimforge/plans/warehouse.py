@@ -58,7 +58,7 @@ def _table_path(root: str, version: str, table: str) -> str:
 
 def _write(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _stage_writer(root: str, version: str, name: str):
@@ -82,8 +82,9 @@ def write_fact_layout(fact: DataFrame, path: str) -> DataFrame:
 
 
 def read_fact_layout(spark: SparkSession, path: str) -> DataFrame:
-    cols = [f.split(" ")[0] for f in WAREHOUSE_SCHEMAS["fact_sales"].split(", ")]
-    return spark.read.parquet(path).select(*cols)
+    schema = WAREHOUSE_SCHEMAS["fact_sales"]
+    cols = [f.split(" ")[0] for f in schema.split(", ")]
+    return spark.read.schema(schema).parquet(path).select(*cols)
 
 
 def build_tables(spark: SparkSession, staging: DataFrame, root: str, version: str,
@@ -157,7 +158,7 @@ def _read_segments(spark: SparkSession, table: str, paths: list[str]) -> DataFra
     if not paths:
         return spark.createDataFrame([], schema)
     cols = [f.split(" ")[0] for f in schema.split(", ")]
-    frames = [spark.read.parquet(p).select(*cols) for p in paths]
+    frames = [spark.read.schema(schema).parquet(p).select(*cols) for p in paths]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

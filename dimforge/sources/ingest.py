@@ -51,9 +51,10 @@ def batch_ingest(files: DataFrame, records: DataFrame, root: str) -> IngestResul
     status, rows = landing.accepted_rows(files, records)
     rejected = status.where(F.col("status") != "accepted").select(
         "delivery_id", "file_name", "sender", "arrived_at", F.col("status").alias("reason"))
-    rows.select(*OUTPUT_COLUMNS).write.mode("overwrite").parquet(f"{root}/staging")
+    out = rows.select(*OUTPUT_COLUMNS)
+    out.write.mode("overwrite").parquet(f"{root}/staging")
     rejected.write.mode("overwrite").parquet(f"{root}/rejected")
-    return IngestResult(status, spark.read.parquet(f"{root}/staging"))
+    return IngestResult(status, spark.read.schema(out.schema).parquet(f"{root}/staging"))
 
 
 class Interrupted(RuntimeError):
@@ -74,7 +75,7 @@ def committed_rows(spark: SparkSession, root: str) -> DataFrame:
     commits = committed(spark, root).select("batch").distinct()
     if not exists(spark, f"{root}/rows"):
         return spark.createDataFrame([], landing_rows_schema(spark))
-    rows = spark.read.parquet(f"{root}/rows")
+    rows = spark.read.schema(landing_rows_schema(spark)).parquet(f"{root}/rows")
     return rows.join(commits, "batch", "left_semi").select(*OUTPUT_COLUMNS)
 
 

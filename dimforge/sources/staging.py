@@ -80,7 +80,7 @@ def declare_staging_table(spark: SparkSession, name: str, location: str) -> Data
 def reload_staging(df: DataFrame, path: str) -> DataFrame:
     """Replace the staging table's content with ``df`` so a rerun does not double it."""
     df.select(*STAGING_COLUMNS).write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(STAGING_SCHEMA).parquet(path)
 
 
 def load_csv_batch(spark: SparkSession, paths: Sequence[str], staging_path: str) -> DataFrame:
