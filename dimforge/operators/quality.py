@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,13 +95,7 @@ def audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per constraint (kind, table_name, columns, violations): 9 primary keys,
     8 natural keys, 12 mandatory columns and 8 references, 37 rows."""
     spark = next(iter(tables.values())).sparkSession
-    expected = (
-        [("primary", t, k) for t, k in PRIMARY_KEYS.items()]
-        + [("unique", t, ",".join(k)) for t, k in NATURAL_KEYS.items()]
-        + [("not_null", t, c) for t, c in NOT_NULL_COLUMNS]
-        + [("foreign", c, col) for c, col, _, _ in FOREIGN_KEYS]
-    )
-    catalog = spark.createDataFrame(expected, "kind string, table_name string, columns string")
+    catalog = spark.createDataFrame(constraint_catalog(), "kind string, table_name string, columns string")
     pk = check_primary_key(tables).groupBy("table_name", F.col("key_column").alias("columns")).agg(
         F.sum("occurrences").alias("violations")).withColumn("kind", F.lit("primary"))
     uniq_cols = F.create_map(*[x for t, k in NATURAL_KEYS.items() for x in (F.lit(t), F.lit(",".join(k)))])
@@ -117,3 +111,39 @@ def audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     joined = catalog.join(found, ["kind", "table_name", "columns"], "left")
     return joined.select("kind", "table_name", "columns",
                          F.coalesce(F.col("violations"), F.lit(0)).cast(T.LongType()).alias("violations"))
+
+
+def audit_counts(tables: Mapping[str, DataFrame]) -> list:
+    """The audit's 37 rows, with the per-constraint checks run as concurrent jobs."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    parts = {
+        "primary": lambda: check_primary_key(tables).collect(),
+        "unique": lambda: check_unique(tables).collect(),
+        "not_null": lambda: check_not_null(tables).collect(),
+        "foreign": lambda: check_foreign_key(tables).collect(),
+    }
+    with ThreadPoolExecutor(max_workers=len(parts)) as pool:
+        found = {k: pool.submit(f) for k, f in parts.items()}
+        found = {k: f.result() for k, f in found.items()}
+    totals: dict[tuple[str, str, str], int] = {}
+    for r in found["primary"]:
+        key = ("primary", r.table_name, r.key_column)
+        totals[key] = totals.get(key, 0) + r.occurrences
+    for r in found["unique"]:
+        key = ("unique", r.table_name, ",".join(NATURAL_KEYS[r.table_name]))
+        totals[key] = totals.get(key, 0) + r.occurrences
+    for r in found["not_null"]:
+        totals[("not_null", r.table_name, r.column_name)] = r.null_rows
+    for r in found["foreign"]:
+        key = ("foreign", r.table_name, r.column_name)
+        totals[key] = totals.get(key, 0) + r.child_rows
+    return [Row(kind=k, table_name=t, columns=c, violations=totals.get((k, t, c), 0))
+            for k, t, c in constraint_catalog()]
+
+
+def constraint_catalog() -> list[tuple[str, str, str]]:
+    return ([("primary", t, k) for t, k in PRIMARY_KEYS.items()]
+            + [("unique", t, ",".join(k)) for t, k in NATURAL_KEYS.items()]
+            + [("not_null", t, c) for t, c in NOT_NULL_COLUMNS]
+            + [("foreign", c, col) for c, col, _, _ in FOREIGN_KEYS])

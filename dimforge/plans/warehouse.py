@@ -17,9 +17,11 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -87,32 +89,63 @@ def read_fact_layout(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*cols)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over at least the session's parallelism when the scan
+    yields fewer partitions (a file written as one row group is read by one task)."""
+    spark = df.sparkSession
+    want = spark.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
+def run_concurrently(tasks: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Run independent Spark jobs from several threads of the driver so small jobs
+    share the executors instead of queueing one after another."""
+    if len(tasks) == 1:
+        return {k: f() for k, f in tasks.items()}
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {k: pool.submit(f) for k, f in tasks.items()}
+        return {k: fut.result() for k, fut in futures.items()}
+
+
+def materialize_typed(staging: DataFrame) -> DataFrame:
+    """Type the staging rows once for all loads.  Every column is evaluated (so any
+    untypable value fails here), and the rows are kept in memory, spilling to disk;
+    a lost partition is recomputed from the short scan-and-type lineage."""
+    typed = type_strict(spread(staging)).persist(StorageLevel.MEMORY_AND_DISK)
+    typed.count()
+    return typed
+
+
 def build_tables(spark: SparkSession, staging: DataFrame, root: str, version: str,
                  loaded_at: dt.datetime) -> dict[str, DataFrame]:
     """Type, then build and write all nine tables of one version; returns them as read back."""
-    base = f"{root}/versions/{version}"
-    typed = _write(type_strict(staging), f"{base}/_stage/typed")
-    out: dict[str, DataFrame] = {}
-
-    def put(name: str, df: DataFrame) -> None:
-        out[name] = _write(df, _table_path(root, version, name))
-
-    def m(name: str):
-        return _stage_writer(root, version, name)
-
-    put("dim_date", dims.dim_date(typed))
-    put("dim_pet_category", dims.dim_pet_category(typed, m("dim_pet_category")))
-    put("dim_supplier", dims.dim_supplier(typed, m("dim_supplier")))
-    put("dim_store", dims.dim_store(typed, m("dim_store")))
-    put("dim_pet", dims.dim_pet(typed, m("dim_pet")))
-    put("dim_seller", dims.dim_seller(typed, m("dim_seller")))
-    put("dim_customer", dims.dim_customer(typed, out["dim_pet"], m("dim_customer")))
-    put("dim_product", dims.dim_product(typed, out["dim_pet_category"], out["dim_supplier"],
-                                        m("dim_product")))
-    fact = fact_sales(typed, out["dim_customer"], out["dim_seller"], out["dim_product"],
-                      out["dim_store"], loaded_at, m("fact_sales"))
-    out["fact_sales"] = write_fact_layout(fact, _table_path(root, version, "fact_sales"))
-    return out
+    typed = materialize_typed(staging)
+    try:
+        def m(name: str):
+            return _stage_writer(root, version, name)
+
+        def put(name: str, build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+            return lambda: _write(build(), _table_path(root, version, name))
+
+        out = run_concurrently({
+            "dim_date": put("dim_date", lambda: dims.dim_date(typed)),
+            "dim_pet_category": put("dim_pet_category", lambda: dims.dim_pet_category(typed, m("dim_pet_category"))),
+            "dim_supplier": put("dim_supplier", lambda: dims.dim_supplier(typed, m("dim_supplier"))),
+            "dim_store": put("dim_store", lambda: dims.dim_store(typed, m("dim_store"))),
+            "dim_pet": put("dim_pet", lambda: dims.dim_pet(typed, m("dim_pet"))),
+            "dim_seller": put("dim_seller", lambda: dims.dim_seller(typed, m("dim_seller"))),
+        })
+        out.update(run_concurrently({
+            "dim_customer": put("dim_customer", lambda: dims.dim_customer(typed, out["dim_pet"], m("dim_customer"))),
+            "dim_product": put("dim_product", lambda: dims.dim_product(
+                typed, out["dim_pet_category"], out["dim_supplier"], m("dim_product"))),
+        }))
+        fact = fact_sales(typed, out["dim_customer"], out["dim_seller"], out["dim_product"],
+                          out["dim_store"], loaded_at, m("fact_sales"))
+        out["fact_sales"] = write_fact_layout(fact, _table_path(root, version, "fact_sales"))
+        return out
+    finally:
+        typed.unpersist()
 
 
 COMMIT_SCHEMA = (
@@ -201,7 +234,7 @@ def refresh(spark: SparkSession, staging: DataFrame, root: str,
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     version = _new_version()
     tables = build_tables(spark, staging, root, version, loaded_at)
-    report = quality.audit(tables).where(F.col("violations") > 0).collect()
+    report = [r for r in quality.audit_counts(tables) if r.violations > 0]
     if report:
         raise AuditFailed("warehouse audit failed: " + "; ".join(
             f"{r.kind} {r.table_name}({r.columns}) x{r.violations}" for r in report))

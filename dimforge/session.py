@@ -19,7 +19,6 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
-    "spark.sql.parquet.compression.codec": "zstd",
 }
 
 
