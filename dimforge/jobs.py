@@ -191,10 +191,13 @@ def _landing(spark: SparkSession, source_dir: str):
     return read_landing(spark, source_dir)
 
 
-def landing_root(spark: SparkSession, source_dir: str, job: str) -> str:
+def landing_fingerprint(spark: SparkSession, source_dir: str) -> str:
     base = source_dir.rstrip("/")
-    fp = fingerprint(spark, [f"{base}/landing_files.parquet", f"{base}/landing_records.parquet"])
-    return work_dir(spark, job, fp)
+    return fingerprint(spark, [f"{base}/landing_files.parquet", f"{base}/landing_records.parquet"])
+
+
+def landing_root(spark: SparkSession, source_dir: str, job: str) -> str:
+    return work_dir(spark, job, landing_fingerprint(spark, source_dir))
 
 
 def delivery_status(spark: SparkSession, source_dir: str) -> DataFrame:
