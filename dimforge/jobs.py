@@ -422,3 +422,38 @@ def refresh_atomic_publish(spark: SparkSession, source_dir: str) -> DataFrame:
         out += [(step, result, "first" if is_first else "latest", r.table_name, r.rows) for r in counts]
     return spark.createDataFrame(
         out, "step string, outcome string, readers_see string, table_name string, rows bigint")
+
+
+# Catalog and CSV sources -------------------------------------------------------------------
+
+def staging_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Declare the all-text staging table over a copy of the staged rows and scan it."""
+    from dimforge.sources.staging import declare_staging_table, reload_staging
+
+    configure(spark)
+    location = work_dir(spark, "catalog", fingerprint(spark, [sale_rows_path(source_dir)]), "staging")
+    reload_staging(staging(spark, source_dir), location)
+    name = "dimforge_staging_" + location.rsplit("/", 2)[-2]
+    return declare_staging_table(spark, name, location)
+
+
+def warehouse_create(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Create the warehouse namespace and tables (if absent), load the published
+    warehouse into them with insert-select, and list each table with its rows."""
+    import uuid
+
+    from dimforge.plans.catalog import create_warehouse, insert_select, truncate_cascade
+
+    configure(spark)
+    pub = published_warehouse(spark, source_dir)
+    database = "dimforge_" + uuid.uuid4().hex[:8]
+    names = create_warehouse(spark, database, work_dir(spark, "catalog", database))
+    truncate_cascade(spark, database, ["dim_date"])
+    for name in names:
+        insert_select(pub.tables[name.split(".")[1]], name)
+    counts = [spark.table(n).agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(n.split(".")[1]).alias("table_name"), "rows") for n in names]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.sql import DataFrame
@@ -27,16 +26,13 @@ def pet_category_prediction(products: DataFrame, categories: DataFrame, holdout_
     title = F.concat_ws(" ", F.coalesce("name", F.lit("")), F.coalesce("category", F.lit("")))
     data = named.select("product_src_id", "pet_category", F.lower(title).alias("text"))
     train = data.where(F.col("pet_category").isNotNull() & (F.col("product_src_id") % holdout_mod != 0))
-    stages = [
-        StringIndexer(inputCol="pet_category", outputCol="label"),
-        RegexTokenizer(inputCol="text", outputCol="words", pattern="[^\\p{L}\\p{N}]+"),
-        CountVectorizer(inputCol="words", outputCol="features", binary=True),
-        LogisticRegression(maxIter=200, regParam=reg),
-    ]
-    model = Pipeline(stages=stages).fit(train)
-    labels = model.stages[0].labels
-    scored = model.stages[3].transform(model.stages[2].transform(model.stages[1].transform(data)))
-    back = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
+    indexer = StringIndexer(inputCol="pet_category", outputCol="label").fit(train)
+    words = RegexTokenizer(inputCol="text", outputCol="words", pattern="[^\\p{L}\\p{N}]+")
+    vocabulary = CountVectorizer(inputCol="words", outputCol="features", binary=True).fit(words.transform(train))
+    model = LogisticRegression(maxIter=200, regParam=reg).fit(
+        vocabulary.transform(words.transform(indexer.transform(train))))
+    scored = model.transform(vocabulary.transform(words.transform(data)))
+    back = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
     return back.transform(scored).select("product_src_id", "pet_category", "predicted")
 
 

@@ -33,7 +33,7 @@ from dimforge.plans import dimensions as dims
 from dimforge.plans.facts import fact_sales
 from dimforge.plans.typed import type_strict
 from dimforge.session import configure
-from dimforge.sources.files import exists
+from dimforge.sources.files import exists, remove_own_folder
 
 FACT_LAYOUT_KEYS = ["sale_date_key", "customer_id", "seller_id", "product_id", "store_id"]
 
@@ -233,16 +233,23 @@ def refresh(spark: SparkSession, staging: DataFrame, root: str,
     configure(spark)
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     version = _new_version()
-    tables = build_tables(spark, staging, root, version, loaded_at)
-    report = [r for r in quality.audit_counts(tables) if r.violations > 0]
-    if report:
-        raise AuditFailed("warehouse audit failed: " + "; ".join(
-            f"{r.kind} {r.table_name}({r.columns}) x{r.violations}" for r in report))
-    if gate is not None:
-        gate(tables)
-    counts = count_rows(tables)
+    try:
+        tables = build_tables(spark, staging, root, version, loaded_at)
+        report = [r for r in quality.audit_counts(tables) if r.violations > 0]
+        if report:
+            raise AuditFailed("warehouse audit failed: " + "; ".join(
+                f"{r.kind} {r.table_name}({r.columns}) x{r.violations}" for r in report))
+        if gate is not None:
+            gate(tables)
+        counts = count_rows(tables)
+    except BaseException:
+        # Nothing was published; the unpublished version folder made above goes away.
+        remove_own_folder(spark, f"{root}/versions/{version}")
+        raise
     commit(spark, root, version,
            {t: (counts[t], [_table_path(root, version, t)]) for t in TABLES}, loaded_at)
+    # Staged intermediates of the published version are no longer needed.
+    remove_own_folder(spark, f"{root}/versions/{version}/_stage")
     return Published(root, version, tables)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -20,11 +21,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def code_version() -> str:
+    """A digest of this library's own source, so tables derived by one version of the
+    code are never reused by another."""
+    root = Path(__file__).resolve().parents[1]
+    digest = hashlib.sha256()
+    for f in sorted(root.rglob("*")):
+        if f.suffix in (".py", ".sql") and "__pycache__" not in f.parts:
+            digest.update(f.relative_to(root).as_posix().encode())
+            digest.update(f.read_bytes())
+    return digest.hexdigest()[:12]
+
+
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     """A short digest of the paths, sizes and modification times of the given inputs
-    (files or folders, listed recursively), so derived tables can be reused only
-    while their inputs are unchanged."""
-    parts = []
+    (files or folders, listed recursively) and of the library version, so derived
+    tables are reused only while both are unchanged."""
+    parts = [code_version()]
     for path in paths:
         p, fs = _fs(spark, path)
         it = fs.listFiles(p, True)
@@ -32,3 +45,12 @@ def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
             st = it.next()
             parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
     return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:16]
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library created earlier in the same run (for example an
+    unpublished version after a failed refresh).  Never call it on a path that came
+    from a caller, a setting or the data."""
+    p, fs = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)

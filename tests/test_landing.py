@@ -89,3 +89,51 @@ def test_rejects_and_clean_rows_partition_the_ingest(spark, data_dir, tmp_path):
     assert bad.where(F.col("raw_value").isNull()).count() == 0
     # Every listed value really fails; the others type.
     assert clean.count() == clean.dropna(how="all", subset=["record_no"]).count()
+
+
+def test_late_deliveries_match_reference(spark, data_dir, tmp_path):
+    import datetime as dt
+
+    from dimforge.plans.landing_loads import late_deliveries
+
+    files, records = read_landing(spark, str(data_dir / "sf0.1"))
+    result = batch_ingest(files, records, str(tmp_path / "i"))
+    accepted = {r.file_name: (r.delivery_id, r.arrived_at)
+                for r in result.status.where(F.col("status") == "accepted").collect()}
+    dates: dict[int, list] = {d: [] for d, _ in accepted.values()}
+    for r in clean_typed_rows(result.rows).select("file_name", "sale_date").collect():
+        dates[accepted[r.file_name][0]].append(r.sale_date)
+    arrivals = {d: a for d, a in accepted.values()}
+    want = set()
+    for d, a in arrivals.items():
+        earlier = [x for e, ae in arrivals.items() if ae < a for x in dates[e] if x is not None]
+        if not earlier:
+            continue
+        mark = max(earlier) - dt.timedelta(days=7)
+        late = [x for x in dates[d] if x is not None and x < mark]
+        if late:
+            name = next(f for f, (i, _) in accepted.items() if i == d)
+            want.add((d, name, a, len(late), min(late)))
+    got = {tuple(r) for r in late_deliveries(result.status, result.rows).collect()}
+    assert got == want and want
+
+
+def test_sender_summary_matches_reference(spark, data_dir, tmp_path):
+    from dimforge.plans.landing_loads import sender_summary
+
+    files, records = read_landing(spark, str(data_dir / "odd"))
+    f_rows = [r.asDict() for r in files.collect()]
+    expected, data = delivery_status(f_rows, [(r.delivery_id, r.record_no, r.record) for r in records.collect()])
+    result = batch_ingest(files, records, str(tmp_path / "i"))
+    rejects = {(r.file_name, r.record_no) for r in typing_failures(result.rows, ("file_name", "record_no")).collect()}
+    want = {}
+    for f in f_rows:
+        n, st = expected[f["delivery_id"]]
+        w = want.setdefault(f["sender"], [0, 0, 0, 0, 0, 0, 0])
+        w[0] += 1
+        w[1 + ["accepted", "superseded", "truncated", "malformed"].index(st)] += 1
+        if st == "accepted":
+            w[5] += n
+            w[6] += sum((f["file_name"], no) in rejects for no in data[f["delivery_id"]])
+    got = {r.sender: list(r)[1:] for r in sender_summary(result.status, result.rows).collect()}
+    assert got == want
