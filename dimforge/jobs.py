@@ -18,7 +18,7 @@ from dimforge.operators import quality
 from dimforge.plans import reports
 from dimforge.plans.typed import type_strict
 from dimforge.plans.warehouse import (
-    Published, current_version, read_version, refresh, row_counts, write_fact_layout,
+    Published, current_version, read_version, refresh, row_counts,
 )
 from dimforge.session import configure, work_dir
 from dimforge.sources.files import fingerprint
@@ -63,23 +63,49 @@ def typed_staging(spark: SparkSession, source_dir: str) -> DataFrame:
     return typed(spark, source_dir)
 
 
-def _load(name: str):
-    def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return tables(spark, source_dir)[name]
-    job.__name__ = name
-    job.__doc__ = f"The {name} table of the published warehouse."
-    return job
+def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per observed sale date with its yyyymmdd key and calendar parts."""
+    return tables(spark, source_dir)["dim_date"]
 
 
-dim_date = _load("dim_date")
-dim_pet_category = _load("dim_pet_category")
-dim_supplier = _load("dim_supplier")
-dim_store = _load("dim_store")
-dim_pet = _load("dim_pet")
-dim_customer = _load("dim_customer")
-dim_seller = _load("dim_seller")
-dim_product = _load("dim_product")
-fact_sales = _load("fact_sales")
+def dim_pet_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct pet category names numbered in code-point order."""
+    return tables(spark, source_dir)["dim_pet_category"]
+
+
+def dim_supplier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per six-field supplier hash key."""
+    return tables(spark, source_dir)["dim_supplier"]
+
+
+def dim_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per five-field store hash key."""
+    return tables(spark, source_dir)["dim_store"]
+
+
+def dim_pet(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct (type, name, breed) triples of buyers' pets."""
+    return tables(spark, source_dir)["dim_pet"]
+
+
+def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per source customer id, linked to the customer's pet."""
+    return tables(spark, source_dir)["dim_customer"]
+
+
+def dim_seller(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per source seller id."""
+    return tables(spark, source_dir)["dim_seller"]
+
+
+def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per source product id with rounded measures and its category and supplier links."""
+    return tables(spark, source_dir)["dim_product"]
+
+
+def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per staged row with five keys, three measures, source id and load time."""
+    return tables(spark, source_dir)["fact_sales"]
 
 
 def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -97,11 +123,6 @@ def fact_sales_layout(spark: SparkSession, source_dir: str) -> DataFrame:
     return parts.select(F.col("sale_year").cast("int"), "rows")
 
 
-def relayout_fact_sales(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
-    """Write the published fact table again, partitioned by year and sorted, to ``target``."""
-    return write_fact_layout(tables(spark, source_dir)["fact_sales"], target)
-
-
 # Audits -----------------------------------------------------------------------------
 
 def check_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -146,39 +167,104 @@ def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.revenue_reconciliation(typed(spark, source_dir), tables(spark, source_dir))
 
 
-def _report(fn):
-    def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return fn(tables(spark, source_dir))
-    job.__name__ = fn.__name__
-    job.__doc__ = fn.__doc__ or f"{fn.__name__} over the published warehouse."
-    return job
-
-
-fact_row_count = _report(reports.fact_row_count)
-table_row_counts = _report(reports.table_row_counts)
-missing_key_report = _report(reports.missing_key_report)
-top_categories_by_revenue = _report(reports.top_categories_by_revenue)
-revenue_by_month = _report(reports.revenue_by_month)
-revenue_by_store = _report(reports.revenue_by_store)
-seller_performance = _report(reports.seller_performance)
-revenue_by_supplier = _report(reports.revenue_by_supplier)
-revenue_by_pet_category = _report(reports.revenue_by_pet_category)
-revenue_by_customer_country = _report(reports.revenue_by_customer_country)
-revenue_rollup_country_category = _report(reports.revenue_rollup_country_category)
-customer_lifetime_value = _report(reports.customer_lifetime_value)
-top_products_by_quantity = _report(reports.top_products_by_quantity)
-product_rank_within_category = _report(reports.product_rank_within_category)
-revenue_by_pet_type = _report(reports.revenue_by_pet_type)
-running_revenue_by_date = _report(reports.running_revenue_by_date)
-month_over_month_revenue = _report(reports.month_over_month_revenue)
-customer_age_band_revenue = _report(reports.customer_age_band_revenue)
-repeat_customer_share = _report(reports.repeat_customer_share)
-expired_product_sales = _report(reports.expired_product_sales)
-unit_price_deviation = _report(reports.unit_price_deviation)
-line_total_mismatch = _report(reports.line_total_mismatch)
-unreferenced_suppliers = _report(reports.unreferenced_suppliers)
-store_daily_sales = _report(reports.store_daily_sales)
-customer_cohort_retention = _report(reports.customer_cohort_retention)
+def fact_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.fact_row_count(tables(spark, source_dir))
+
+
+def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.table_row_counts(tables(spark, source_dir))
+
+
+def missing_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.missing_key_report(tables(spark, source_dir))
+
+
+def top_categories_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.top_categories_by_revenue(tables(spark, source_dir))
+
+
+def revenue_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.revenue_by_month(tables(spark, source_dir))
+
+
+def revenue_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.revenue_by_store(tables(spark, source_dir))
+
+
+def seller_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.seller_performance(tables(spark, source_dir))
+
+
+def revenue_by_supplier(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.revenue_by_supplier(tables(spark, source_dir))
+
+
+def revenue_by_pet_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.revenue_by_pet_category(tables(spark, source_dir))
+
+
+def revenue_by_customer_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.revenue_by_customer_country(tables(spark, source_dir))
+
+
+def revenue_rollup_country_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.revenue_rollup_country_category(tables(spark, source_dir))
+
+
+def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.customer_lifetime_value(tables(spark, source_dir))
+
+
+def top_products_by_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.top_products_by_quantity(tables(spark, source_dir))
+
+
+def product_rank_within_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.product_rank_within_category(tables(spark, source_dir))
+
+
+def revenue_by_pet_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.revenue_by_pet_type(tables(spark, source_dir))
+
+
+def running_revenue_by_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.running_revenue_by_date(tables(spark, source_dir))
+
+
+def month_over_month_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.month_over_month_revenue(tables(spark, source_dir))
+
+
+def customer_age_band_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.customer_age_band_revenue(tables(spark, source_dir))
+
+
+def repeat_customer_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.repeat_customer_share(tables(spark, source_dir))
+
+
+def expired_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.expired_product_sales(tables(spark, source_dir))
+
+
+def unit_price_deviation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.unit_price_deviation(tables(spark, source_dir))
+
+
+def line_total_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.line_total_mismatch(tables(spark, source_dir))
+
+
+def unreferenced_suppliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.unreferenced_suppliers(tables(spark, source_dir))
+
+
+def store_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.store_daily_sales(tables(spark, source_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.customer_cohort_retention(tables(spark, source_dir))
 
 
 
@@ -247,22 +333,6 @@ def sender_rejection_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return sender_summary(result.status, result.rows)
 
 
-def streaming_arrival_monitor_batch(spark: SparkSession, source_dir: str) -> DataFrame:
-    from dimforge.plans.landing_loads import arrivals_per_hour
-
-    files, records = _landing(spark, source_dir)
-    from dimforge.sources import landing
-
-    return arrivals_per_hour(landing.delivery_status(files, records))
-
-
-def streaming_late_records_batch(spark: SparkSession, source_dir: str) -> DataFrame:
-    from dimforge.plans.landing_loads import late_deliveries
-
-    result = _ingested(spark, source_dir)
-    return late_deliveries(result.status, result.rows)
-
-
 def warehouse_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the accepted landing deliveries into a copy of the published warehouse
     (the copy shares the stored segments) and report rows before and rows added."""

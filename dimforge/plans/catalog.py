@@ -13,15 +13,10 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dimforge.model import FOREIGN_KEYS, TABLES, WAREHOUSE_SCHEMAS
 
 
-def _schema(spark: SparkSession, table: str) -> T.StructType:
-    return spark.createDataFrame([], WAREHOUSE_SCHEMAS[table]).schema
-
-
 def create_warehouse(spark: SparkSession, database: str, root: str) -> list[str]:
     """Create the namespace and the nine tables if absent; returns the table names."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
@@ -69,17 +64,3 @@ def truncate_cascade(spark: SparkSession, database: str, tables: Iterable[str])
         # External tables refuse TRUNCATE; an empty overwrite has the same effect.
         spark.createDataFrame([], spark.table(name).schema).write.insertInto(name, overwrite=True)
     return emptied
-
-
-def project_rename(rows: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Select and rename: ``{new_name: old_name}``."""
-    return rows.select(*[F.col(old).alias(new) for new, old in mapping.items()])
-
-
-def filter_not_null(rows: DataFrame, column: str) -> DataFrame:
-    return rows.where(F.col(column).isNotNull())
-
-
-def load_timestamp(rows: DataFrame, at, name: str = "loaded_at") -> DataFrame:
-    """Stamp every row with one load time."""
-    return rows.withColumn(name, F.lit(at).cast(T.TimestampType()))

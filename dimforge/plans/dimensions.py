@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from dimforge.functions.columns import date_key, date_parts, hash_key
 from dimforge.model import STORE_KEY_FIELDS, SUPPLIER_KEY_FIELDS
+from dimforge.operators.frames import filter_not_null, project_rename
 from dimforge.operators.keys import checkpoint, dense_ids, first_row_per_key, left_lookup
 from dimforge.plans.typed import rounded
 
@@ -123,10 +124,8 @@ SELLER_ATTRS = ["first_name", "last_name", "email", "country", "postal_code"]
 
 
 def seller_candidates(typed: DataFrame) -> DataFrame:
-    rows = typed.where(F.col("sale_seller_id").isNotNull()).select(
-        F.col("sale_seller_id").alias("seller_src_id"),
-        *[F.col(f"seller_{a}").alias(a) for a in SELLER_ATTRS],
-    )
+    rows = project_rename(filter_not_null(typed, "sale_seller_id"), {
+        "seller_src_id": "sale_seller_id", **{a: f"seller_{a}" for a in SELLER_ATTRS}})
     return first_row_per_key(rows, ["seller_src_id"], SELLER_ATTRS)
 
 

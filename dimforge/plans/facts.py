@@ -14,10 +14,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dimforge.functions.columns import date_key, hash_key
 from dimforge.model import STORE_KEY_FIELDS
+from dimforge.operators.frames import load_timestamp
 from dimforge.operators.keys import checkpoint, dense_ids, left_lookup
 from dimforge.plans.typed import rounded
 
@@ -55,5 +55,4 @@ def fact_sales(typed: DataFrame, customers: DataFrame, sellers: DataFrame, produ
     reproducible.  ``loaded_at`` is one value for the whole refresh."""
     rows = fact_rows(typed, customers, sellers, products, stores)
     numbered = dense_ids(rows, FACT_ORDER, "sale_id", materialize=materialize)
-    return numbered.select(
-        "sale_id", *FACT_ORDER, F.lit(loaded_at).cast(T.TimestampType()).alias("loaded_at"))
+    return load_timestamp(numbered.select("sale_id", *FACT_ORDER), loaded_at)

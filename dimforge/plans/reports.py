@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimforge.functions.columns import blank_to_null, strict_decimal
-from dimforge.model import STAGING_COLUMNS, TABLES
+from dimforge.model import TABLES
 
 Tables = Mapping[str, DataFrame]
 REVENUE = T.DecimalType(22, 2)
@@ -55,10 +55,12 @@ def _rollup_measures() -> list[Column]:
 # Staging reports ------------------------------------------------------------------
 
 def source_row_count(staging: DataFrame) -> DataFrame:
+    """Rows in the staging table, repeated rows included (mock_data_rows)."""
     return staging.agg(F.count(F.lit(1)).alias("mock_data_rows"))
 
 
 def source_cardinalities(staging: DataFrame) -> DataFrame:
+    """Distinct raw customer, seller and product ids and store names; '' is a value."""
     return staging.agg(
         F.count_distinct("sale_customer_id").alias("customers"),
         F.count_distinct("sale_seller_id").alias("sellers"),
@@ -68,11 +70,13 @@ def source_cardinalities(staging: DataFrame) -> DataFrame:
 
 
 def source_top_sale_dates(staging: DataFrame, k: int = 20) -> DataFrame:
+    """The most frequent raw sale-date strings, ties by the string."""
     counts = staging.groupBy("sale_date").agg(F.count(F.lit(1)).alias("sales_cnt"))
     return counts.orderBy(F.col("sales_cnt").desc(), F.col("sale_date").asc_nulls_last()).limit(k)
 
 
 def source_top_categories(staging: DataFrame, k: int = 10) -> DataFrame:
+    """Raw product categories with the highest exact, unrounded line-total sum."""
     amount = strict_decimal(blank_to_null(F.col("sale_total_price")), "sale_total_price")
     sums = staging.groupBy("product_category").agg(F.sum(amount).alias("revenue"))
     return sums.orderBy(F.col("revenue").desc_nulls_last(),
@@ -82,10 +86,12 @@ def source_top_categories(staging: DataFrame, k: int = 10) -> DataFrame:
 # Warehouse reports ----------------------------------------------------------------
 
 def fact_row_count(tables: Tables) -> DataFrame:
+    """Rows in the fact table."""
     return tables["fact_sales"].agg(F.count(F.lit(1)).alias("fact_sales_rows"))
 
 
 def table_row_counts(tables: Tables) -> DataFrame:
+    """Rows per warehouse table, sorted by table name."""
     frames = [tables[t].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows")
               for t in TABLES]
     out = frames[0]
@@ -95,6 +101,7 @@ def table_row_counts(tables: Tables) -> DataFrame:
 
 
 def missing_key_report(tables: Tables) -> DataFrame:
+    """Fact rows missing each foreign key; NULLs on an empty fact table."""
     fact = tables["fact_sales"]
 
     def missing(c: str) -> Column:
@@ -110,6 +117,7 @@ def missing_key_report(tables: Tables) -> DataFrame:
 
 
 def top_categories_by_revenue(tables: Tables, k: int = 10) -> DataFrame:
+    """Product categories (by the sale's product) with the highest revenue."""
     fact = tables["fact_sales"].where(F.col("product_id").isNotNull())
     per_product = fact.groupBy("product_id").agg(F.sum("total_price").alias("revenue"))
     products = tables["dim_product"].select("product_id", "category")
@@ -119,12 +127,14 @@ def top_categories_by_revenue(tables: Tables, k: int = 10) -> DataFrame:
 
 
 def revenue_by_month(tables: Tables) -> DataFrame:
+    """Sales, units and revenue per calendar month of sale."""
     per_day = fact_measures(tables["fact_sales"].where(F.col("sale_date_key").isNotNull()), "sale_date_key")
     dates = tables["dim_date"].select(F.col("date_key").alias("sale_date_key"), "year", "month")
     return per_day.join(dates, "sale_date_key").groupBy("year", "month").agg(*_rollup_measures())
 
 
 def revenue_by_store(tables: Tables) -> DataFrame:
+    """Sales, units and revenue per store key."""
     per = fact_measures(tables["fact_sales"].where(F.col("store_id").isNotNull()), "store_id")
     stores = tables["dim_store"].select("store_id", "store_key", "name", "city", "country")
     return per.join(stores, "store_id").select(
@@ -133,6 +143,7 @@ def revenue_by_store(tables: Tables) -> DataFrame:
 
 
 def seller_performance(tables: Tables) -> DataFrame:
+    """Per seller: sales, revenue, distinct customers, first and last sale date."""
     fact = tables["fact_sales"].where(F.col("seller_id").isNotNull())
     per = fact.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("sales"),
@@ -148,6 +159,7 @@ def seller_performance(tables: Tables) -> DataFrame:
 
 
 def revenue_by_supplier(tables: Tables) -> DataFrame:
+    """Sales, units and revenue per supplier, reached through each sale's product."""
     per_product = fact_measures(tables["fact_sales"].where(F.col("product_id").isNotNull()), "product_id")
     products = tables["dim_product"].where(F.col("supplier_id").isNotNull()).select("product_id", "supplier_id")
     per_supplier = per_product.join(products, "product_id").groupBy("supplier_id").agg(
@@ -158,6 +170,7 @@ def revenue_by_supplier(tables: Tables) -> DataFrame:
 
 
 def revenue_by_pet_category(tables: Tables) -> DataFrame:
+    """Sales, units and revenue per pet category of the products sold."""
     per_product = fact_measures(tables["fact_sales"].where(F.col("product_id").isNotNull()), "product_id")
     products = tables["dim_product"].select("product_id", "pet_category_id")
     cats = tables["dim_pet_category"].select("pet_category_id", F.col("name").alias("pet_category"))
@@ -166,6 +179,7 @@ def revenue_by_pet_category(tables: Tables) -> DataFrame:
 
 
 def revenue_by_customer_country(tables: Tables) -> DataFrame:
+    """Buyers, sales, units and revenue per customer country."""
     per = fact_measures(tables["fact_sales"].where(F.col("customer_id").isNotNull()), "customer_id")
     customers = tables["dim_customer"].select("customer_id", "country")
     return per.join(customers, "customer_id").groupBy("country").agg(
@@ -174,6 +188,7 @@ def revenue_by_customer_country(tables: Tables) -> DataFrame:
 
 
 def revenue_rollup_country_category(tables: Tables) -> DataFrame:
+    """Revenue by country and category with country subtotals and a total."""
     fact = tables["fact_sales"].where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
     per = fact.groupBy("customer_id", "product_id").agg(
         F.count(F.lit(1)).alias("sales"), F.sum("total_price").alias("revenue"))
@@ -189,6 +204,7 @@ def revenue_rollup_country_category(tables: Tables) -> DataFrame:
 
 
 def customer_lifetime_value(tables: Tables) -> DataFrame:
+    """Per customer: purchases, units, revenue, first and last date, active days."""
     fact = tables["fact_sales"].where(F.col("customer_id").isNotNull())
     per = fact.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("sales"), _units().alias("units"), _revenue().alias("revenue"),
@@ -208,6 +224,7 @@ def _product_totals(tables: Tables) -> DataFrame:
 
 
 def top_products_by_quantity(tables: Tables, k: int = 10) -> DataFrame:
+    """Products with the most units sold."""
     per = _product_totals(tables).select(
         "product_src_id", "name", F.col("units").cast(T.LongType()).alias("units"),
         F.col("revenue").cast(REVENUE).alias("revenue"))
@@ -215,6 +232,7 @@ def top_products_by_quantity(tables: Tables, k: int = 10) -> DataFrame:
 
 
 def product_rank_within_category(tables: Tables, k: int = 3) -> DataFrame:
+    """The highest-revenue products within each category."""
     per = _product_totals(tables).select("category", "product_src_id",
                                          F.col("revenue").cast(REVENUE).alias("revenue"))
     w = Window.partitionBy("category").orderBy(F.col("revenue").desc_nulls_last(),
@@ -226,6 +244,7 @@ def product_rank_within_category(tables: Tables, k: int = 3) -> DataFrame:
 
 
 def revenue_by_pet_type(tables: Tables) -> DataFrame:
+    """Buyers, sales and revenue by the type of pet the buyer keeps."""
     per = fact_measures(tables["fact_sales"].where(F.col("customer_id").isNotNull()), "customer_id")
     customers = tables["dim_customer"].select("customer_id", "pet_id")
     pets = tables["dim_pet"].select("pet_id", "pet_type")
@@ -236,6 +255,7 @@ def revenue_by_pet_type(tables: Tables) -> DataFrame:
 
 
 def running_revenue_by_date(tables: Tables) -> DataFrame:
+    """Daily revenue with a running total over all earlier dates."""
     per_day = tables["fact_sales"].where(F.col("sale_date_key").isNotNull()).groupBy("sale_date_key").agg(
         F.sum("total_price").alias("daily"))
     dates = tables["dim_date"].select(F.col("date_key").alias("sale_date_key"), "date")
@@ -247,6 +267,7 @@ def running_revenue_by_date(tables: Tables) -> DataFrame:
 
 
 def month_over_month_revenue(tables: Tables) -> DataFrame:
+    """Monthly revenue against the calendar month before."""
     monthly = revenue_by_month(tables).select(
         "year", "month", "revenue", (F.col("year") * 12 + F.col("month") - 1).alias("_m"))
     prev = monthly.select((F.col("_m") + 1).alias("_m"), F.col("revenue").alias("previous_revenue"))
@@ -257,6 +278,7 @@ def month_over_month_revenue(tables: Tables) -> DataFrame:
 
 
 def customer_age_band_revenue(tables: Tables) -> DataFrame:
+    """Buyers, sales and revenue per ten-year age band."""
     per = fact_measures(tables["fact_sales"].where(F.col("customer_id").isNotNull()), "customer_id")
     customers = tables["dim_customer"].select(
         "customer_id", (F.floor(F.col("age") / 10) * 10).cast(T.IntegerType()).alias("band_start"))
@@ -271,6 +293,7 @@ def _year_month(key: str = "sale_date_key") -> list[Column]:
 
 
 def repeat_customer_share(tables: Tables) -> DataFrame:
+    """Per month, buyers with two or more purchases and their share."""
     fact = tables["fact_sales"].where(F.col("sale_date_key").isNotNull() & F.col("customer_id").isNotNull())
     per = fact.select(*_year_month(), "customer_id").groupBy("year", "month", "customer_id").agg(
         F.count(F.lit(1)).alias("n"))
@@ -281,6 +304,7 @@ def repeat_customer_share(tables: Tables) -> DataFrame:
 
 
 def expired_product_sales(tables: Tables) -> DataFrame:
+    """Products sold after their expiry date, with count and revenue."""
     fact = tables["fact_sales"].where(F.col("sale_date_key").isNotNull() & F.col("product_id").isNotNull())
     per = fact.groupBy("product_id", "sale_date_key").agg(
         F.count(F.lit(1)).alias("n"), F.sum("total_price").alias("rev"))
@@ -293,6 +317,7 @@ def expired_product_sales(tables: Tables) -> DataFrame:
 
 
 def revenue_reconciliation(typed: DataFrame, tables: Tables) -> DataFrame:
+    """Unrounded staged line totals against the rounded fact totals."""
     raw = typed.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("sale_total_price").alias("priced_rows"),
@@ -306,6 +331,7 @@ def revenue_reconciliation(typed: DataFrame, tables: Tables) -> DataFrame:
 
 
 def unit_price_deviation(tables: Tables) -> DataFrame:
+    """Products sold at a price other than the product dimension's price."""
     fact = tables["fact_sales"].where(F.col("product_id").isNotNull() & F.col("unit_price").isNotNull())
     per = fact.groupBy("product_id", "unit_price").agg(F.count(F.lit(1)).alias("n"))
     products = tables["dim_product"].where(F.col("price").isNotNull()).select(
@@ -317,6 +343,7 @@ def unit_price_deviation(tables: Tables) -> DataFrame:
 
 
 def line_total_mismatch(tables: Tables) -> DataFrame:
+    """Per product, facts whose total is not quantity times unit price."""
     fact = tables["fact_sales"].where(
         F.col("quantity").isNotNull() & F.col("unit_price").isNotNull() & F.col("total_price").isNotNull())
     diff = (F.col("total_price") - F.col("quantity") * F.col("unit_price")).cast(T.DecimalType(24, 2))
@@ -329,11 +356,13 @@ def line_total_mismatch(tables: Tables) -> DataFrame:
 
 
 def unreferenced_suppliers(tables: Tables) -> DataFrame:
+    """Suppliers no product refers to."""
     used = tables["dim_product"].where(F.col("supplier_id").isNotNull()).select("supplier_id").distinct()
     return tables["dim_supplier"].join(used, "supplier_id", "left_anti").select("supplier_key", "name", "contact")
 
 
 def store_daily_sales(tables: Tables) -> DataFrame:
+    """Sales, units and revenue per store and day."""
     fact = tables["fact_sales"].where(F.col("store_id").isNotNull() & F.col("sale_date_key").isNotNull())
     per = fact_measures(fact, "store_id", "sale_date_key")
     joined = (per.join(tables["dim_store"].select("store_id", "store_key"), "store_id")
@@ -344,6 +373,7 @@ def store_daily_sales(tables: Tables) -> DataFrame:
 
 
 def customer_cohort_retention(tables: Tables) -> DataFrame:
+    """Monthly first-purchase cohorts and their active customers by month offset."""
     fact = tables["fact_sales"].where(F.col("sale_date_key").isNotNull() & F.col("customer_id").isNotNull())
     month_index = (F.floor(F.col("sale_date_key") / 10000) * 12 + F.floor(F.col("sale_date_key") / 100) % 100 - 1)
     active = fact.select("customer_id", month_index.cast(T.IntegerType()).alias("m")).distinct()
@@ -356,7 +386,3 @@ def customer_cohort_retention(tables: Tables) -> DataFrame:
         F.floor(F.col("c") / 12).cast(T.IntegerType()).alias("cohort_year"),
         (F.col("c") % 12 + 1).cast(T.IntegerType()).alias("cohort_month"),
         F.col("months_since").cast(T.IntegerType()), "active_customers", "cohort_size")
-
-
-def staging_columns() -> list[str]:
-    return list(STAGING_COLUMNS)
