@@ -485,7 +485,8 @@ def refresh_atomic_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     third = refresh(spark, rows, root)
     seen = read_current(spark, root)
     outcome.append(("second_refresh", "published", seen.version == first.version, seen))
-    assert seen.version == third.version
+    if seen.version != third.version:
+        raise RuntimeError("readers do not see the latest published version")
     out = []
     for step, result, is_first, pub in outcome:
         counts = row_counts(pub).collect()
