@@ -63,15 +63,6 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _stage_writer(root: str, version: str, name: str):
-    counter = iter(range(1_000_000))
-
-    def materialize(df: DataFrame) -> DataFrame:
-        return _write(df, f"{root}/versions/{version}/_stage/{name}-{next(counter)}")
-
-    return materialize
-
-
 def write_fact_layout(fact: DataFrame, path: str) -> DataFrame:
     """Write facts partitioned by sale year (undated facts in a partition of their own)
     and sorted within partitions by the five keys.  A reader filtering on a date key
@@ -121,27 +112,24 @@ def build_tables(spark: SparkSession, staging: DataFrame, root: str, version: st
     """Type, then build and write all nine tables of one version; returns them as read back."""
     typed = materialize_typed(staging)
     try:
-        def m(name: str):
-            return _stage_writer(root, version, name)
-
         def put(name: str, build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
             return lambda: _write(build(), _table_path(root, version, name))
 
         out = run_concurrently({
             "dim_date": put("dim_date", lambda: dims.dim_date(typed)),
-            "dim_pet_category": put("dim_pet_category", lambda: dims.dim_pet_category(typed, m("dim_pet_category"))),
-            "dim_supplier": put("dim_supplier", lambda: dims.dim_supplier(typed, m("dim_supplier"))),
-            "dim_store": put("dim_store", lambda: dims.dim_store(typed, m("dim_store"))),
-            "dim_pet": put("dim_pet", lambda: dims.dim_pet(typed, m("dim_pet"))),
-            "dim_seller": put("dim_seller", lambda: dims.dim_seller(typed, m("dim_seller"))),
+            "dim_pet_category": put("dim_pet_category", lambda: dims.dim_pet_category(typed)),
+            "dim_supplier": put("dim_supplier", lambda: dims.dim_supplier(typed)),
+            "dim_store": put("dim_store", lambda: dims.dim_store(typed)),
+            "dim_pet": put("dim_pet", lambda: dims.dim_pet(typed)),
+            "dim_seller": put("dim_seller", lambda: dims.dim_seller(typed)),
         })
         out.update(run_concurrently({
-            "dim_customer": put("dim_customer", lambda: dims.dim_customer(typed, out["dim_pet"], m("dim_customer"))),
+            "dim_customer": put("dim_customer", lambda: dims.dim_customer(typed, out["dim_pet"])),
             "dim_product": put("dim_product", lambda: dims.dim_product(
-                typed, out["dim_pet_category"], out["dim_supplier"], m("dim_product"))),
+                typed, out["dim_pet_category"], out["dim_supplier"])),
         }))
         fact = fact_sales(typed, out["dim_customer"], out["dim_seller"], out["dim_product"],
-                          out["dim_store"], loaded_at, m("fact_sales"))
+                          out["dim_store"], loaded_at)
         out["fact_sales"] = write_fact_layout(fact, _table_path(root, version, "fact_sales"))
         return out
     finally:
@@ -248,8 +236,6 @@ def refresh(spark: SparkSession, staging: DataFrame, root: str,
         raise
     commit(spark, root, version,
            {t: (counts[t], [_table_path(root, version, t)]) for t in TABLES}, loaded_at)
-    # Staged intermediates of the published version are no longer needed.
-    remove_own_folder(spark, f"{root}/versions/{version}/_stage")
     return Published(root, version, tables)
 
 
