@@ -142,7 +142,10 @@ def check_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def warehouse_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.audit(tables(spark, source_dir))
+    """Violations per constraint (37 rows), the four groups of checks run concurrently."""
+    rows = quality.audit_counts(tables(spark, source_dir))
+    return spark.createDataFrame(
+        [tuple(r) for r in rows], "kind string, table_name string, columns string, violations bigint")
 
 
 # Reports ------------------------------------------------------------------------------
