@@ -20,7 +20,7 @@ from dimforge.plans.typed import type_strict
 from dimforge.plans.warehouse import (
     Published, current_version, read_version, refresh, row_counts,
 )
-from dimforge.session import configure, work_dir
+from dimforge.session import configure, size_partitions, work_dir
 from dimforge.sources.files import fingerprint
 from dimforge.sources.staging import read_staging
 
@@ -31,6 +31,7 @@ def sale_rows_path(source_dir: str) -> str:
 
 def staging(spark: SparkSession, source_dir: str) -> DataFrame:
     configure(spark)
+    size_partitions(spark, [sale_rows_path(source_dir)])
     return read_staging(spark, sale_rows_path(source_dir))
 
 
@@ -277,6 +278,8 @@ def _landing(spark: SparkSession, source_dir: str):
     from dimforge.sources.ingest import read_landing
 
     configure(spark)
+    base = source_dir.rstrip("/")
+    size_partitions(spark, [f"{base}/landing_records.parquet"])
     return read_landing(spark, source_dir)
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimforge.functions.columns import sort_nulls_last
+from dimforge.session import shuffle_partitions
 
 _POSITION_BITS = 33  # monotonically_increasing_id: partition index above, row index below
 
@@ -58,7 +59,7 @@ def dense_ids(df: DataFrame, order: Sequence[str | Column], id_col: str, start:
     spark = df.sparkSession
     cols = [c if isinstance(c, Column) else F.col(c) for c in order]
     sort = sort_nulls_last(cols)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or shuffle_partitions(spark)
     ranged = (
         df.repartitionByRange(n, *sort)
         .sortWithinPartitions(*sort)

@@ -54,3 +54,13 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     p, fs = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def input_bytes(spark: SparkSession, paths: Sequence[str]) -> int:
+    """Total size of the files under the given paths."""
+    total = 0
+    for path in paths:
+        p, fs = _fs(spark, path)
+        if fs.exists(p):
+            total += int(fs.getContentSummary(p).getLength())
+    return total
