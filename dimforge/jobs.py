@@ -4,9 +4,9 @@ holds the source tables (``sale_rows.parquet``, ``landing_files.parquet``,
 
 Warehouse reports read the newest published warehouse built from that folder's
 ``sale_rows``.  The warehouse lives below the shared work folder, keyed by a
-fingerprint of the source files, so it is rebuilt (and republished atomically)
-only when the source changes, the way a scheduled refresh followed by reports
-would run.
+fingerprint of the source files and of the library version, so it is rebuilt (and
+republished atomically) only when either changes, the way a scheduled refresh
+followed by reports would run.
 """
 
 from __future__ import annotations
