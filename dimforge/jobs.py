@@ -300,16 +300,21 @@ def delivery_status(spark: SparkSession, source_dir: str) -> DataFrame:
     return landing.delivery_status(files, records).drop("sender")
 
 
-def _ingested(spark: SparkSession, source_dir: str):
-    from dimforge.sources.ingest import batch_ingest
+def _ingested(spark: SparkSession, source_dir: str, reload: bool = False):
+    """The batch ingest of this landing folder: loaded now when ``reload`` is set or
+    when no finished load of the same input (and library version) exists yet."""
+    from dimforge.sources.ingest import batch_ingest, ingest_done, read_ingest
 
     files, records = _landing(spark, source_dir)
-    return batch_ingest(files, records, landing_root(spark, source_dir, "ingest"))
+    root = landing_root(spark, source_dir, "ingest")
+    if not reload and ingest_done(spark, root):
+        return read_ingest(spark, root)
+    return batch_ingest(files, records, root)
 
 
 def csv_batch_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the staging table with the rows of all accepted deliveries."""
-    return _ingested(spark, source_dir).rows
+    return _ingested(spark, source_dir, reload=True).rows
 
 
 def ingest_resume_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -54,7 +54,23 @@ def batch_ingest(files: DataFrame, records: DataFrame, root: str) -> IngestResul
     out = rows.select(*OUTPUT_COLUMNS)
     out.write.mode("overwrite").parquet(f"{root}/staging")
     rejected.write.mode("overwrite").parquet(f"{root}/rejected")
-    return IngestResult(status, spark.read.schema(out.schema).parquet(f"{root}/staging"))
+    status.write.mode("overwrite").parquet(f"{root}/status")
+    return read_ingest(spark, root)
+
+
+STATUS_SCHEMA = ("delivery_id bigint, file_name string, sender string, arrived_at timestamp, "
+                 "declared_records bigint, data_records bigint, status string")
+
+
+def read_ingest(spark: SparkSession, root: str) -> IngestResult:
+    """The status and staging rows a finished batch ingest wrote under ``root``."""
+    rows_schema = "file_name string, record_no bigint, " + ", ".join(f"`{c}` string" for c in STAGING_COLUMNS)
+    return IngestResult(spark.read.schema(STATUS_SCHEMA).parquet(f"{root}/status"),
+                        spark.read.schema(rows_schema).parquet(f"{root}/staging"))
+
+
+def ingest_done(spark: SparkSession, root: str) -> bool:
+    return exists(spark, f"{root}/status/_SUCCESS") and exists(spark, f"{root}/staging/_SUCCESS")
 
 
 class Interrupted(RuntimeError):
