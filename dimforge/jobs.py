@@ -267,6 +267,10 @@ def store_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.store_daily_sales(tables(spark, source_dir))
 
 
+def store_sales_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.store_sales_by_weekday(tables(spark, source_dir))
+
+
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.customer_cohort_retention(tables(spark, source_dir))
 

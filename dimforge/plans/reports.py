@@ -372,6 +372,16 @@ def store_daily_sales(tables: Tables) -> DataFrame:
                          F.col("revenue").cast(REVENUE).alias("revenue"))
 
 
+def store_sales_by_weekday(tables: Tables) -> DataFrame:
+    """Sales, units and revenue per store and ISO weekday (1 = Monday), for staffing."""
+    fact = tables["fact_sales"].where(F.col("store_id").isNotNull() & F.col("sale_date_key").isNotNull())
+    per_day = fact_measures(fact, "store_id", "sale_date_key")
+    weekday = (F.weekday(key_to_date("sale_date_key")) + 1).cast(T.IntegerType())
+    per = per_day.groupBy("store_id", weekday.alias("weekday")).agg(*_rollup_measures())
+    return per.join(tables["dim_store"].select("store_id", "store_key"), "store_id").select(
+        "store_key", "weekday", "sales", "units", "revenue")
+
+
 def customer_cohort_retention(tables: Tables) -> DataFrame:
     """Monthly first-purchase cohorts and their active customers by month offset."""
     fact = tables["fact_sales"].where(F.col("sale_date_key").isNotNull() & F.col("customer_id").isNotNull())
