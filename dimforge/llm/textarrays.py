@@ -91,3 +91,9 @@ def per_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sums of ``values`` between consecutive ``bounds``."""
     total = np.concatenate(([0], np.cumsum(values, dtype=np.int64)))
     return total[bounds[1:]] - total[bounds[:-1]]
+
+
+def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The slices ``values[start:start + length]``, joined."""
+    ends = np.cumsum(lengths)
+    return values[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
