@@ -1,75 +1,126 @@
 """Removal of repeated passages, found as repeated windows of three consecutive lines.
 
 A line ends at a line break or at the end of a sentence, so running text without line
-breaks has lines too.  Every window of three consecutive lines of every text is hashed.
-Windows found more than once in the whole corpus are repeated; the first occurrence (the
-smallest document id, then the earliest position) stays, and the lines that any later
-occurrence covers are removed.  Overlapping windows merge, so a repeated passage goes as a
-whole.  Runs of covered lines with few words stay, since short phrases recur by chance.
-
-The hashes are reduced to one row per window and input partition before they are shuffled,
-and the join back to the occurrences is an ordinary one, so a passage found in a third of
-all documents is spread over many tasks.
+breaks has lines too.  Every window of three consecutive lines of every text is hashed, and
+windows found in several documents are repeated; their place in the document with the
+smallest id stays, and the lines that they cover in all others are removed, as are later
+places within one text.  Overlapping windows merge, so a repeated passage goes as a whole.
+Runs of covered lines with few words stay, since short phrases recur by chance.
+
+Only hashes and ids are compared across documents.  They are reduced to one row per window
+and input partition before they are shuffled, and the join back to the documents is an
+ordinary one, so a passage found in a third of all documents is spread over many tasks.
 """
 
 from __future__ import annotations
 
-import re
-
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimforge.llm import textarrays as ta
 from dimforge.llm.frames import text_of
 
 WINDOW = 3
 MIN_RUN_WORDS = 20
 
-_LINE = re.compile(r"[^\s][^\n]*?(?:[.!?]+(?=\s)|(?=\n)|\Z)")
-
-
-def line_spans(text: str) -> list[tuple[int, int]]:
-    """(start, end) of every line; white space between lines belongs to none."""
-    return [m.span() for m in _LINE.finditer(text)]
+_SENTENCE_END = ta.byte_table(b".!?")
+
+
+def lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and, by text, bounds of all lines, without white space around them."""
+    space = ~ta.NOT_SPACE[data]
+    parts = data == 10
+    parts[1:] |= space[1:] & _SENTENCE_END[data[:-1]]
+    starts, ends, _ = ta.runs(~parts, offsets)
+    padded = np.flatnonzero(space[starts] | space[ends - 1])
+    if len(padded):
+        filled = np.append(np.flatnonzero(~space), len(data))
+        starts[padded] = filled[np.searchsorted(filled, starts[padded])]
+        ends[padded] = filled[np.searchsorted(filled, ends[padded]) - 1] + 1
+        starts, ends = starts[starts < ends], ends[starts < ends]
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
+def tagged(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Hashes that also depend on the text's place in its batch."""
+    return hashes ^ (text + 1) * np.int64(0x5851F42D4C957F2D)
+
+
+class Windows:
+    """The windows of a batch of texts: text, first line and two hashes of each."""
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+        self.starts, self.ends, self.bounds = lines(data, offsets)
+        line_text = np.repeat(np.arange(len(offsets) - 1), np.diff(self.bounds))
+        digest = xxhash.xxh3_128_digest
+        content = ta.spans_as_array(data, self.starts, self.ends).to_pylist()
+        hashes = np.frombuffer(b"".join([digest(c) for c in content]), np.uint64).reshape(-1, 2)
+        self.line = np.flatnonzero(line_text[:1 - WINDOW] == line_text[WINDOW - 1:])
+        self.text = line_text[self.line]
+        both = np.zeros((len(self.line), 2), np.uint64)
+        for k in range(WINDOW):
+            both = (both ^ hashes[self.line + k]) * np.uint64(0x9E3779B97F4A7C15)
+            both ^= both >> np.uint64(32)
+        self.h, self.g = both[:, 0].view(np.int64), both[:, 1].astype(np.uint32).view(np.int32)
+        # Equal windows of one text lie side by side in ``order``, the first one in front.
+        tags = tagged(self.h, self.text)
+        self.order = np.argsort(tags, kind="stable")
+        self.new = np.ones(len(tags), bool)
+        self.new[1:] = tags[self.order[1:]] != tags[self.order[:-1]]
 
 
 def window_hashes(texts: pa.Array) -> pa.Array:
-    """For each text the hashes of its windows in order."""
-    high, low, sizes = [], [], [0]
-    for text in texts.to_pylist():
-        lines = [text[a:b].rstrip() for a, b in line_spans(text)]
-        for i in range(len(lines) - WINDOW + 1):
-            digest = xxhash.xxh3_128_intdigest("\n".join(lines[i:i + WINDOW]).encode())
-            high.append((digest >> 64) - (1 << 63))
-            low.append((digest & 0xFFFFFFFF) - (1 << 31))
-        sizes.append(len(high))
-    return pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.StructArray.from_arrays(
-        [pa.array(high, pa.int64()), pa.array(low, pa.int32())], names=["h", "g"]))
-
-
-def without_windows(texts: pa.Array, repeated: pa.Array, min_run_words: int) -> pa.Array:
-    """Each text without the runs of lines covered by its windows listed in ``repeated``."""
-    out = []
-    for text, starts in zip(texts.to_pylist(), repeated.to_pylist()):
-        if starts:
-            spans = line_spans(text)
-            covered = sorted({i + k for i in starts for k in range(WINDOW)})
-            kept, done, run = [], 0, 0
-            while run < len(covered):
-                end = run
-                while end + 1 < len(covered) and covered[end + 1] == covered[end] + 1:
-                    end += 1
-                first, last = covered[run], covered[end]
-                begin = spans[first][0]
-                stop = spans[last + 1][0] if last + 1 < len(spans) else len(text)
-                if len(text[begin:stop].split()) >= min_run_words:
-                    kept.append(text[done:begin])
-                    done = stop
-                run = end + 1
-            text = "".join(kept) + text[done:]
-        out.append(text)
-    return pa.array(out, pa.string())
+    """For each text the hashes of its distinct windows."""
+    h, g, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+    for piece in ta.chunks(texts):
+        found = Windows(*ta.flat(piece))
+        first = np.sort(found.order[found.new])
+        h.append(found.h[first])
+        g.append(found.g[first])
+        sizes.append(np.bincount(found.text[first], minlength=len(piece)))
+    offsets = np.cumsum(np.concatenate(sizes)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(
+        [pa.array(np.concatenate(h)), pa.array(np.concatenate(g))], names=["h", "g"]))
+
+
+def _cut(texts: pa.Array, repeated: pa.Array, min_run_words: int) -> pa.Array:
+    data, offsets = ta.flat(texts)
+    found = Windows(data, offsets)
+    bad = np.zeros(len(found.line), bool)
+    bad[found.order[~found.new]] = True
+    lists = pc.fill_null(repeated, pa.scalar([], repeated.type))
+    listed = np.repeat(np.arange(len(texts)), lists.value_lengths().to_numpy())
+    bad |= np.isin(tagged(found.h, found.text), tagged(lists.flatten().to_numpy(), listed))
+    covered = np.zeros(len(found.starts), bool)
+    for k in range(WINDOW):
+        covered[found.line[bad] + k] = True
+    first, last, _ = ta.runs(covered, found.bounds)
+    # A run goes with the white space up to the next line of its text.
+    text = np.searchsorted(found.bounds, first, "right") - 1
+    begin = found.starts[first]
+    end = np.where(last < found.bounds[text + 1], np.append(found.starts, 0)[last], offsets[text + 1])
+    gone = np.array([len(data[a:b].tobytes().split()) >= min_run_words for a, b in zip(begin, end)], bool)
+    keep = np.zeros(len(data) + 1, np.int8)
+    keep[begin[gone]] += 1
+    keep[end[gone]] -= 1
+    keep = np.cumsum(keep[:-1], dtype=np.int8) == 0
+    edges = np.concatenate(([0], np.cumsum(keep)))[offsets].astype(np.int32)
+    new = pa.StringArray.from_buffers(len(texts), pa.py_buffer(edges), pa.py_buffer(data[keep]))
+    return pc.if_else(texts.is_valid(), new, pa.scalar(None, pa.string()))
+
+
+def without_windows(texts: pa.Array, repeated: pa.Array, min_run_words: int = MIN_RUN_WORDS) -> pa.Array:
+    """Each text without the runs of lines covered by windows whose hash is in its list, or
+    that the text had before."""
+    parts, at = [pa.array([], pa.string())], 0
+    for piece in ta.chunks(texts):
+        parts.append(_cut(piece, repeated.slice(at, len(piece)), min_run_words))
+        at += len(piece)
+    return pa.concat_arrays(parts)
 
 
 def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -77,23 +128,18 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     """``docs`` with every column, the text without its repeated passages.
 
     A document repeated under another id loses all lines but keeps its row, with an empty
-    text.  Rows equal in id and text count as one document and are treated alike.  A NULL
-    text has no lines and stays NULL; documents without an id come first.  Texts of fewer
-    than three lines are never changed."""
-    key = F.xxhash64(docs[doc_id], docs[text])
-    windows = docs.where(docs[text].isNotNull()).select(
-        docs[doc_id].alias("d"), key.alias("k"),
-        F.posexplode(F.arrow_udf(window_hashes, "array<struct<h:long,g:int>>")(docs[text])).alias("i", "w"),
-    ).select("w.h", "w.g", F.struct("d", "k", "i").alias("at"))
-    first = windows.groupBy("h", "g").agg(F.min("at").alias("first"), F.max("at").alias("last")).where(
-        ~F.col("first").eqNullSafe(F.col("last"))).drop("last")
-    later = windows.join(first, ["h", "g"]).where(~F.col("at").eqNullSafe(F.col("first")))
-    lists = later.groupBy(F.col("at.d").alias("_d"), F.col("at.k").alias("_k")).agg(
-        F.collect_set("at.i").alias("_repeated"))
+    text.  Rows sharing an id count as one document: what they share stays in each.  Rows
+    without an id are one document too, the last.  A NULL text has no lines and stays NULL;
+    texts of fewer than three lines are never changed."""
+    hashes = F.arrow_udf(window_hashes, "array<struct<h:long,g:int>>")
+    windows = docs.select(docs[doc_id].alias("d"), F.explode(hashes(text_of(docs, text))).alias("w")).select("w.*", "d")
+    first = windows.groupBy("h", "g").agg(
+        F.min("d").alias("first"), F.max("d").alias("last"), F.count("d").alias("n"), F.count(F.lit(1)).alias("m")).where(
+        (F.col("first") != F.col("last")) | (F.col("n") > 0) & (F.col("n") < F.col("m"))).select("h", "g", "first")
+    later = windows.join(first, ["h", "g"]).where(~F.col("d").eqNullSafe(F.col("first")))
+    lists = later.groupBy(F.col("d").alias("_d")).agg(F.collect_set("h").alias("_repeated"))
     clean = F.arrow_udf(lambda t, r: without_windows(t, r, min_run_words), "string")
-    rows = docs.select(F.struct("*").alias("_row"), docs[doc_id].alias("_id"), key.alias("_key"),
-                       docs[text].alias("_text"))
-    joined = rows.join(lists, F.col("_id").eqNullSafe(F.col("_d")) & (F.col("_key") == F.col("_k")), "left")
-    new = F.when(F.col("_repeated").isNull(), F.col("_text")).otherwise(clean("_text", "_repeated"))
-    return joined.select("_row", new.alias("_new")).select(*[
+    rows = docs.select(F.struct("*").alias("_row"), docs[doc_id].alias("_id"), docs[text].alias("_text"))
+    joined = rows.join(lists, F.col("_id").eqNullSafe(F.col("_d")), "left")
+    return joined.select("_row", clean("_text", "_repeated").alias("_new")).select(*[
         (F.col("_new") if c == text else F.col("_row").getField(c)).alias(c) for c in docs.columns])
