@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimforge.llm.frames import stored
+
 SEPARATOR = b"\r\n\r\n"
 SEGMENT_BYTES = 32 << 10
 CHUNK_BYTES = 8 << 10
@@ -131,7 +133,7 @@ def write_archive(pages: DataFrame, folder: str, page_id: str = "page_id", url:
     records = rows.join(keep, (F.col("digest") == F.col("d")) & is_long, "left").select(F.explode(
         F.arrow_udf(build, "array<binary>")(name(F.col("page_id")), "url", "payload", "digest", refers)).alias("r"))
     records.select(F.col("r").cast("string")).write.option("lineSep", SEPARATOR.decode()).option(
-        "compression", "gzip").text(folder)
+        "compression", "gzip").option("zlib.compress.level", "BEST_SPEED").text(folder)
 
 
 def parse_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,6 +214,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     digest = F.arrow_udf(digests, "string")
     rows = read_payloads(spark, folder).select(
         "type", "id", "refers_to", F.length("payload").cast("long").alias("n"), digest("payload").alias("found"))
+    rows = stored(rows, "archived-pages")  # read twice below
     full = rows.where("type = 'response'").groupBy(F.col("id").alias("full_id")).agg(
         F.max("n").alias("full_n"), F.max("found").alias("full_found"))
     return rows.join(full, F.col("refers_to") == F.col("full_id"), "left").select(
