@@ -38,9 +38,9 @@ def lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     starts, ends, _ = ta.runs(~parts, offsets)
     padded = np.flatnonzero(space[starts] | space[ends - 1])
     if len(padded):
-        filled = np.append(np.flatnonzero(~space), len(data))
-        starts[padded] = filled[np.searchsorted(filled, starts[padded])]
-        ends[padded] = filled[np.searchsorted(filled, ends[padded]) - 1] + 1
+        filled = np.flatnonzero(~space)
+        starts[padded] = np.append(filled, len(data))[np.searchsorted(filled, starts[padded])]
+        ends[padded] = np.append(-1, filled)[np.searchsorted(filled, ends[padded])] + 1
         starts, ends = starts[starts < ends], ends[starts < ends]
     return starts, ends, np.searchsorted(starts, offsets)
 

@@ -214,7 +214,9 @@ def encode_texts(docs: DataFrame, model: BpeModel, text: str = "text") -> DataFr
     """``docs`` with a column ``ids``; a column of that name is replaced.  NULL texts are
     encoded as empty ones, which have a begin and an end id only."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return docs.withColumn("ids", F.arrow_udf(lambda t: shared.value.encode(t), "array<int>")(text_of(docs, text)))
+    # Declared nondeterministic so that Spark computes the ids once, however often they are used.
+    encode = F.arrow_udf(lambda t: shared.value.encode(t), "array<int>").asNondeterministic()
+    return docs.withColumn("ids", encode(text_of(docs, text)))
 
 
 def decode_ids(docs: DataFrame, model: BpeModel, ids: str = "ids", text: str = "decoded") -> DataFrame:

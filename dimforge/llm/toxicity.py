@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from dimforge.llm import textarrays as ta
 from dimforge.llm.frames import text_of
 
-SAMPLE = 10_000
+SAMPLE = 7_000
 STEMS = (4, 5, 6, 7)  # letters
 MIN_TEXTS = 3  # texts of the sample that must hold a feature for it to get a weight
 MIN_SCORE = 3.0  # standard deviations by which a feature must favour toxic texts
@@ -158,14 +158,18 @@ def fit(features: pa.ListArray, toxic: np.ndarray, sparsity: float = 0.001, ridg
     texts = len(toxic)
     if not texts:
         return Model(np.zeros(0, np.int64), np.zeros(0), -2.0)
-    flat = features.flatten().to_numpy().view(np.uint32).astype(np.int64)
-    row = np.repeat(np.arange(texts), np.diff(features.offsets.to_numpy()))
+    flat = features.flatten().to_numpy().view(np.uint32)
+    row = np.repeat(np.arange(texts, dtype=np.int32), np.diff(features.offsets.to_numpy()))
     terms = [feature_hashes([t.encode() for t in group])[:, 0] for group in IDENTITY_TERMS]
     known, at, count = np.unique(flat, return_inverse=True, return_counts=True)
     rate = toxic.mean()
     excess = np.bincount(at, toxic[row], len(known)) - rate * count
     telling = (count >= MIN_TEXTS) & (excess > MIN_SCORE * np.sqrt(count * rate * (1 - rate)))
-    known = np.union1d(known[telling], np.concatenate(terms))
+    del at
+    known = np.union1d(known[telling].astype(np.int64), np.concatenate(terms))
+    # Only words of the model matter from here on.
+    kept = np.isin(flat, known.astype(np.uint32))
+    flat, row = flat[kept].astype(np.int64), row[kept]
     weights = np.zeros(len(known) + 1)
     weights[-1] = np.log((toxic.sum() + 1) / (texts - toxic.sum() + 1))
     for penalty in (sparsity, 0.0):
