@@ -14,6 +14,10 @@ from pyspark.sql import types as T
 DATE_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 DATE_PATTERN = "M/d/yyyy"
 
+# Plain digits only: casts alone would also take tabs, line breaks and other scripts' digits.
+INTEGER_SHAPE = r"\A *[+-]?[0-9]+ *\z"
+DECIMAL_SHAPE = r"\A *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+
 # Characters stripped by normalize_text: spaces, tabs and line breaks.
 EDGE_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
 
@@ -34,12 +38,14 @@ def null_flag(c: Column | str) -> Column:
 
 def lenient_integer(c: Column | str) -> Column:
     """Decimal digits with optional sign and surrounding space, in 32 bits; NULL otherwise."""
-    return _col(c).try_cast(T.IntegerType())
+    c = _col(c)
+    return F.when(c.rlike(INTEGER_SHAPE), c.try_cast(T.IntegerType()))
 
 
 def lenient_decimal(c: Column | str, dtype: T.DecimalType = T.DecimalType(38, 18)) -> Column:
     """A signed plain or exponent number, exact; NULL for NaN, infinity or junk."""
-    return _col(c).try_cast(dtype)
+    c = _col(c)
+    return F.when(c.rlike(DECIMAL_SHAPE), c.try_cast(dtype))
 
 
 def lenient_date(c: Column | str) -> Column:

@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 
 from dimforge.operators import quality
 from dimforge.plans import reports
-from dimforge.plans.typed import type_strict
 from dimforge.plans.warehouse import (
-    Published, current_version, read_version, refresh, row_counts,
+    Published, current_version, read_version, refresh, row_counts, typed_rows,
 )
 from dimforge.session import configure, size_partitions, work_dir
-from dimforge.sources.files import fingerprint
+from dimforge.sources.files import fingerprint, latest_load
 from dimforge.sources.staging import read_staging
 
 
@@ -36,7 +35,9 @@ def staging(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def typed(spark: SparkSession, source_dir: str) -> DataFrame:
-    return type_strict(staging(spark, source_dir))
+    """The typed rows written by the refresh that built the published warehouse."""
+    pub = published_warehouse(spark, source_dir)
+    return typed_rows(spark, pub.root, pub.version)
 
 
 def warehouse_root(spark: SparkSession, source_dir: str) -> str:
@@ -307,13 +308,12 @@ def delivery_status(spark: SparkSession, source_dir: str) -> DataFrame:
 def _ingested(spark: SparkSession, source_dir: str, reload: bool = False):
     """The batch ingest of this landing folder: loaded now when ``reload`` is set or
     when no finished load of the same input (and library version) exists yet."""
-    from dimforge.sources.ingest import batch_ingest, ingest_done, read_ingest
+    from dimforge.sources.ingest import batch_ingest, read_ingest
 
     files, records = _landing(spark, source_dir)
     root = landing_root(spark, source_dir, "ingest")
-    if not reload and ingest_done(spark, root):
-        return read_ingest(spark, root)
-    return batch_ingest(files, records, root)
+    done = None if reload else read_ingest(spark, root)
+    return done or batch_ingest(files, records, root)
 
 
 def csv_batch_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -520,7 +520,15 @@ def staging_table(spark: SparkSession, source_dir: str) -> DataFrame:
     location = work_dir(spark, "catalog", fingerprint(spark, [sale_rows_path(source_dir)]), "staging")
     reload_staging(staging(spark, source_dir), location)
     name = "dimforge_staging_" + location.rsplit("/", 2)[-2]
-    return declare_staging_table(spark, name, location)
+    return declare_staging_table(spark, name, latest_load(spark, location))
+
+
+def warehouse_sql_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open the published warehouse and its typed staging rows to SQL by name, and describe
+    every column of the ten views."""
+    from dimforge.plans.views import describe_views, open_views
+
+    return describe_views(spark, open_views(spark, published_warehouse(spark, source_dir)))
 
 
 def warehouse_create(spark: SparkSession, source_dir: str) -> DataFrame:

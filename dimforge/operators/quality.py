@@ -91,53 +91,31 @@ def check_foreign_key(tables: Mapping[str, DataFrame]) -> DataFrame:
                    for c, col, p, pk in FOREIGN_KEYS])
 
 
-def audit(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per constraint (kind, table_name, columns, violations): 9 primary keys,
-    8 natural keys, 12 mandatory columns and 8 references, 37 rows."""
-    spark = next(iter(tables.values())).sparkSession
-    catalog = spark.createDataFrame(constraint_catalog(), "kind string, table_name string, columns string")
-    pk = check_primary_key(tables).groupBy("table_name", F.col("key_column").alias("columns")).agg(
-        F.sum("occurrences").alias("violations")).withColumn("kind", F.lit("primary"))
-    uniq_cols = F.create_map(*[x for t, k in NATURAL_KEYS.items() for x in (F.lit(t), F.lit(",".join(k)))])
-    uq = check_unique(tables).groupBy("table_name").agg(F.sum("occurrences").alias("violations")) \
-        .withColumn("columns", uniq_cols[F.col("table_name")]).withColumn("kind", F.lit("unique"))
-    nn = check_not_null(tables).select(
-        "table_name", F.col("column_name").alias("columns"), F.col("null_rows").alias("violations"),
-        F.lit("not_null").alias("kind"))
-    fk = check_foreign_key(tables).groupBy("table_name", F.col("column_name").alias("columns")).agg(
-        F.sum("child_rows").alias("violations")).withColumn("kind", F.lit("foreign"))
-    found = _union([x.select("kind", "table_name", "columns", "violations") for x in (pk, uq, nn, fk)])
-    # Both sides hold at most one row per constraint.
-    joined = catalog.join(found, ["kind", "table_name", "columns"], "left")
-    return joined.select("kind", "table_name", "columns",
-                         F.coalesce(F.col("violations"), F.lit(0)).cast(T.LongType()).alias("violations"))
-
-
-def audit_counts(tables: Mapping[str, DataFrame]) -> list:
-    """The audit's 37 rows, with the per-constraint checks run as concurrent jobs."""
+def violation_counts(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """By kind of constraint, (table_name, columns, violations) of each constraint broken."""
+    columns = F.create_map(*[x for t, k in NATURAL_KEYS.items() for x in (F.lit(t), F.lit(",".join(k)))])
+    return {
+        "primary": check_primary_key(tables).groupBy("table_name", F.col("key_column").alias("columns")).agg(
+            F.sum("occurrences").alias("violations")),
+        "unique": check_unique(tables).groupBy("table_name").agg(F.sum("occurrences").alias("violations")).select(
+            "table_name", columns[F.col("table_name")].alias("columns"), "violations"),
+        "not_null": check_not_null(tables).select(
+            "table_name", F.col("column_name").alias("columns"), F.col("null_rows").alias("violations")),
+        "foreign": check_foreign_key(tables).groupBy("table_name", F.col("column_name").alias("columns")).agg(
+            F.sum("child_rows").alias("violations")),
+    }
+
+
+def audit_counts(tables: Mapping[str, DataFrame]) -> list[Row]:
+    """One row per constraint (kind, table_name, columns, violations): 9 primary keys, 8
+    natural keys, 12 mandatory columns and 8 references, 37 rows.  Violations are counted in
+    Spark, by one job per kind of constraint, all at once."""
     from concurrent.futures import ThreadPoolExecutor
 
-    parts = {
-        "primary": lambda: check_primary_key(tables).collect(),
-        "unique": lambda: check_unique(tables).collect(),
-        "not_null": lambda: check_not_null(tables).collect(),
-        "foreign": lambda: check_foreign_key(tables).collect(),
-    }
-    with ThreadPoolExecutor(max_workers=len(parts)) as pool:
-        found = {k: pool.submit(f) for k, f in parts.items()}
-        found = {k: f.result() for k, f in found.items()}
-    totals: dict[tuple[str, str, str], int] = {}
-    for r in found["primary"]:
-        key = ("primary", r.table_name, r.key_column)
-        totals[key] = totals.get(key, 0) + r.occurrences
-    for r in found["unique"]:
-        key = ("unique", r.table_name, ",".join(NATURAL_KEYS[r.table_name]))
-        totals[key] = totals.get(key, 0) + r.occurrences
-    for r in found["not_null"]:
-        totals[("not_null", r.table_name, r.column_name)] = r.null_rows
-    for r in found["foreign"]:
-        key = ("foreign", r.table_name, r.column_name)
-        totals[key] = totals.get(key, 0) + r.child_rows
+    counts = violation_counts(tables)
+    with ThreadPoolExecutor(max_workers=len(counts)) as pool:
+        found = {kind: pool.submit(df.collect) for kind, df in counts.items()}
+        totals = {(kind, r.table_name, r.columns): r.violations for kind, f in found.items() for r in f.result()}
     return [Row(kind=k, table_name=t, columns=c, violations=totals.get((k, t, c), 0))
             for k, t, c in constraint_catalog()]
 

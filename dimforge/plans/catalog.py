@@ -2,7 +2,8 @@
 
 Tables are external Parquet tables at explicit locations, created only when absent;
 existing tables and their rows are left untouched.  Inserts select the target's
-columns in order, cast to the target types and fill omitted columns with NULL;
+columns in order, cast to the target types, and fill omitted columns with their
+default (the load time for ``loaded_at``) or NULL;
 emptying a table also empties every table that references it, following the
 model's foreign keys.
 """
@@ -17,6 +18,9 @@ from pyspark.sql import functions as F
 from dimforge.model import FOREIGN_KEYS, TABLES, WAREHOUSE_SCHEMAS
 
 
+DEFAULTS = {"loaded_at": F.current_timestamp}
+
+
 def create_warehouse(spark: SparkSession, database: str, root: str) -> list[str]:
     """Create the namespace and the nine tables if absent; returns the table names."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
@@ -29,7 +33,8 @@ def create_warehouse(spark: SparkSession, database: str, root: str) -> list[str]
 
 def insert_select(rows: DataFrame, target: str, columns: Mapping[str, Column | str] | None = None) -> None:
     """Append ``rows`` to a catalog table: target columns in order, each taken from
-    ``columns`` (or the same-named column), cast to the target type, NULL if absent."""
+    ``columns`` (or the same-named column), cast to the target type; an absent column gets
+    its default, else NULL."""
     spark = rows.sparkSession
     schema = spark.table(target).schema
     given = dict(columns or {})
@@ -37,7 +42,10 @@ def insert_select(rows: DataFrame, target: str, columns: Mapping[str, Column | s
     out = []
     for f in schema.fields:
         src = given.get(f.name, f.name if f.name in present else None)
-        value = (F.col(src) if isinstance(src, str) else src) if src is not None else F.lit(None)
+        if src is None:
+            value = DEFAULTS[f.name]() if f.name in DEFAULTS else F.lit(None)
+        else:
+            value = F.col(src) if isinstance(src, str) else src
         out.append(value.cast(f.dataType).alias(f.name))
     rows.select(*out).write.insertInto(target, overwrite=False)
 

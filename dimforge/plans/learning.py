@@ -36,12 +36,12 @@ def pet_category_prediction(products: DataFrame, categories: DataFrame, holdout_
     return back.transform(scored).select("product_src_id", "pet_category", "predicted")
 
 
-def weekly_revenue_forecast(tables: Mapping[str, DataFrame], horizon: int = 4,
-                            history_weeks: int = 26) -> DataFrame:
+def weekly_revenue_forecast(tables: Mapping[str, DataFrame], horizon: int = 4) -> DataFrame:
     """Forecast revenue per product category for the ``horizon`` weeks after the last
-    week with sales, from a least-squares trend over the last ``history_weeks`` weeks
-    of that category (weeks without sales count as zero).  Built-in regression
-    aggregates fit every category in one grouped pass."""
+    week with sales, from a least-squares trend over all weeks since the first sale
+    (weeks without sales count as zero).  Products without a category are one group
+    with a NULL category.  Built-in regression aggregates fit every category in one
+    grouped pass."""
     fact = tables["fact_sales"].where(F.col("sale_date_key").isNotNull() & F.col("product_id").isNotNull())
     day = F.make_date(F.floor(F.col("sale_date_key") / 10000).cast("int"),
                       (F.floor(F.col("sale_date_key") / 100) % 100).cast("int"),
@@ -50,13 +50,13 @@ def weekly_revenue_forecast(tables: Mapping[str, DataFrame], horizon: int = 4,
         F.sum("total_price").alias("revenue"))
     weekly = per_product_week.join(tables["dim_product"].select("product_id", "category"), "product_id") \
         .groupBy("category", "week").agg(F.sum("revenue").alias("revenue"))
-    last = weekly.agg(F.max("week")).scalar()
-    # Every category gets the same calendar of recent weeks, generated per row (a
-    # bounded sequence), so weeks without sales enter the fit as zero revenue.
-    first = F.date_sub(last, 7 * (history_weeks - 1))
+    first, last = weekly.agg(F.min("week")).scalar(), weekly.agg(F.max("week")).scalar()
+    # Every category gets the same calendar of weeks, generated per row, so weeks
+    # without sales enter the fit as zero revenue.
     grid = weekly.select("category").distinct().select(
         "category", F.explode(F.sequence(first, last, F.expr("INTERVAL 7 DAYS"))).alias("week"))
-    series = grid.join(weekly, ["category", "week"], "left").select(
+    sold = weekly.select(F.col("category").alias("_c"), F.col("week").alias("_w"), "revenue")
+    series = grid.join(sold, F.col("category").eqNullSafe(F.col("_c")) & (F.col("week") == F.col("_w")), "left").select(
         "category", "week", F.coalesce(F.col("revenue"), F.lit(0)).cast(T.DoubleType()).alias("y"),
         (F.datediff("week", last) / 7).cast(T.DoubleType()).alias("x"))
     fit = series.groupBy("category").agg(

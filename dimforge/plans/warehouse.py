@@ -21,7 +21,6 @@ from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +34,7 @@ from dimforge.plans.typed import type_strict
 from dimforge.session import configure
 from dimforge.sources.files import exists, remove_own_folder
 
+TYPED = "typed_staging"
 FACT_LAYOUT_KEYS = ["sale_date_key", "customer_id", "seller_id", "product_id", "store_id"]
 
 
@@ -65,19 +65,21 @@ def _write(df: DataFrame, path: str) -> DataFrame:
 
 def write_fact_layout(fact: DataFrame, path: str) -> DataFrame:
     """Write facts partitioned by sale year (undated facts in a partition of their own)
-    and sorted within partitions by the five keys.  A reader filtering on a date key
-    should also filter on ``sale_year`` to prune partitions."""
+    and sorted within partitions by the five keys.  Numbering the facts has already
+    range-partitioned them by these keys, so no further shuffle is needed."""
     laid = fact.withColumn("sale_year", year_of_date_key("sale_date_key"))
     order = [F.col("sale_year").asc_nulls_last()] + [F.col(k).asc_nulls_last() for k in FACT_LAYOUT_KEYS]
-    laid = laid.repartitionByRange(*order).sortWithinPartitions(*order)
-    laid.write.mode("errorifexists").partitionBy("sale_year").parquet(path)
+    laid.sortWithinPartitions(*order).write.mode("errorifexists").partitionBy("sale_year").parquet(path)
     return read_fact_layout(fact.sparkSession, path)
 
 
 def read_fact_layout(spark: SparkSession, path: str) -> DataFrame:
     schema = WAREHOUSE_SCHEMAS["fact_sales"]
     cols = [f.split(" ")[0] for f in schema.split(", ")]
-    return spark.read.schema(schema).parquet(path).select(*cols)
+    facts = spark.read.schema(f"{schema}, sale_year int").parquet(path)
+    # Always true; lets a filter on one date pick its year's folder.  Date ranges skip the
+    # other years by the statistics of the sorted files.
+    return facts.where(F.col("sale_year").eqNullSafe(year_of_date_key("sale_date_key"))).select(*cols)
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -98,42 +100,37 @@ def run_concurrently(tasks: Mapping[str, Callable[[], DataFrame]]) -> dict[str,
         return {k: fut.result() for k, fut in futures.items()}
 
 
-def materialize_typed(staging: DataFrame) -> DataFrame:
-    """Type the staging rows once for all loads.  Every column is evaluated (so any
-    untypable value fails here), and the rows are kept in memory, spilling to disk;
-    a lost partition is recomputed from the short scan-and-type lineage."""
-    typed = type_strict(spread(staging)).persist(StorageLevel.MEMORY_AND_DISK)
-    typed.count()
-    return typed
+def typed_rows(spark: SparkSession, root: str, version: str) -> DataFrame:
+    """The typed staging rows that a full refresh was built from."""
+    return spark.read.parquet(_table_path(root, version, TYPED))
 
 
 def build_tables(spark: SparkSession, staging: DataFrame, root: str, version: str,
                  loaded_at: dt.datetime) -> dict[str, DataFrame]:
     """Type, then build and write all nine tables of one version; returns them as read back."""
-    typed = materialize_typed(staging)
-    try:
-        def put(name: str, build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
-            return lambda: _write(build(), _table_path(root, version, name))
-
-        out = run_concurrently({
-            "dim_date": put("dim_date", lambda: dims.dim_date(typed)),
-            "dim_pet_category": put("dim_pet_category", lambda: dims.dim_pet_category(typed)),
-            "dim_supplier": put("dim_supplier", lambda: dims.dim_supplier(typed)),
-            "dim_store": put("dim_store", lambda: dims.dim_store(typed)),
-            "dim_pet": put("dim_pet", lambda: dims.dim_pet(typed)),
-            "dim_seller": put("dim_seller", lambda: dims.dim_seller(typed)),
-        })
-        out.update(run_concurrently({
-            "dim_customer": put("dim_customer", lambda: dims.dim_customer(typed, out["dim_pet"])),
-            "dim_product": put("dim_product", lambda: dims.dim_product(
-                typed, out["dim_pet_category"], out["dim_supplier"])),
-        }))
-        fact = fact_sales(typed, out["dim_customer"], out["dim_seller"], out["dim_product"],
-                          out["dim_store"], loaded_at)
-        out["fact_sales"] = write_fact_layout(fact, _table_path(root, version, "fact_sales"))
-        return out
-    finally:
-        typed.unpersist()
+    # Written once for all loads.  Every column is evaluated, so any untypable value fails here.
+    typed = _write(type_strict(spread(staging)), _table_path(root, version, TYPED))
+
+    def put(name: str, build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+        return lambda: _write(build(), _table_path(root, version, name))
+
+    out = run_concurrently({
+        "dim_date": put("dim_date", lambda: dims.dim_date(typed)),
+        "dim_pet_category": put("dim_pet_category", lambda: dims.dim_pet_category(typed)),
+        "dim_supplier": put("dim_supplier", lambda: dims.dim_supplier(typed)),
+        "dim_store": put("dim_store", lambda: dims.dim_store(typed)),
+        "dim_pet": put("dim_pet", lambda: dims.dim_pet(typed)),
+        "dim_seller": put("dim_seller", lambda: dims.dim_seller(typed)),
+    })
+    out.update(run_concurrently({
+        "dim_customer": put("dim_customer", lambda: dims.dim_customer(typed, out["dim_pet"])),
+        "dim_product": put("dim_product", lambda: dims.dim_product(
+            typed, out["dim_pet_category"], out["dim_supplier"])),
+    }))
+    fact = fact_sales(typed, out["dim_customer"], out["dim_seller"], out["dim_product"],
+                      out["dim_store"], loaded_at)
+    out["fact_sales"] = write_fact_layout(fact, _table_path(root, version, "fact_sales"))
+    return out
 
 
 COMMIT_SCHEMA = (

@@ -3,7 +3,9 @@ stores), through the session's Hadoop configuration."""
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+import uuid
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -21,6 +23,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def new_load(path: str) -> str:
+    """An unused folder below ``path``, named so that later ones sort last.  Loads never
+    overwrite one another, so a result opened earlier stays readable."""
+    now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{path}/load-{now}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_load(spark: SparkSession, path: str, done: str = "_SUCCESS") -> str | None:
+    """The newest folder made by ``new_load`` that holds the file ``done``."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    names = sorted((s.getPath().getName() for s in fs.listStatus(p)), reverse=True)
+    return next((f"{path}/{n}" for n in names if n.startswith("load-") and exists(spark, f"{path}/{n}/{done}")), None)
+
+
 def code_version() -> str:
     """A digest of this library's own source, so tables derived by one version of the
     code are never reused by another."""

@@ -1,8 +1,9 @@
 """Loading landing deliveries into the staging table.
 
-``batch_ingest`` loads every accepted delivery in one pass: it replaces the staging
-table's content and writes the rejected deliveries with their reason to a
-quarantine table.
+``batch_ingest`` loads every accepted delivery in one pass: it writes the status of all
+deliveries, the staging rows and a quarantine table of the rejected deliveries with
+their reason to a new folder.  Readers take the newest complete folder, so an
+interrupted load leaves the old result whole.
 
 ``resumable_ingest`` gives the same final rows but commits deliveries in batches,
 so the job can be stopped at any point and started again: every batch writes its
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from dimforge.model import STAGING_COLUMNS
 from dimforge.sources import landing
 from dimforge.operators.keys import dense_ids
-from dimforge.sources.files import exists
+from dimforge.sources.files import exists, latest_load, new_load
 
 OUTPUT_COLUMNS = ["file_name", "record_no", *STAGING_COLUMNS]
 
@@ -45,32 +46,37 @@ def read_landing(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataF
 
 
 def batch_ingest(files: DataFrame, records: DataFrame, root: str) -> IngestResult:
-    """Replace ``<root>/staging`` with the rows of all accepted deliveries and
-    ``<root>/rejected`` with the rejected deliveries and their status."""
+    """Write a new load below ``root``: the status of all deliveries, the rows of the accepted
+    ones and the rejected ones with their reason."""
     spark = files.sparkSession
-    status, rows = landing.accepted_rows(files, records)
+    load = new_load(root)
+    parsed = landing.data_records(records)
+    landing.delivery_status(files, records, parsed).write.parquet(f"{load}/status")
+    # Read back, so that the rows do not work out every delivery's status again.
+    status = spark.read.schema(STATUS_SCHEMA).parquet(f"{load}/status")
+    rows = landing.staging_rows(parsed, status.where(F.col("status") == "accepted"))
     rejected = status.where(F.col("status") != "accepted").select(
         "delivery_id", "file_name", "sender", "arrived_at", F.col("status").alias("reason"))
-    out = rows.select(*OUTPUT_COLUMNS)
-    out.write.mode("overwrite").parquet(f"{root}/staging")
-    rejected.write.mode("overwrite").parquet(f"{root}/rejected")
-    status.write.mode("overwrite").parquet(f"{root}/status")
-    return read_ingest(spark, root)
+    rows.select(*OUTPUT_COLUMNS).write.parquet(f"{load}/staging")
+    rejected.write.parquet(f"{load}/{LAST_WRITTEN}")
+    return _read_load(spark, load)
 
 
+LAST_WRITTEN = "rejected"
 STATUS_SCHEMA = ("delivery_id bigint, file_name string, sender string, arrived_at timestamp, "
                  "declared_records bigint, data_records bigint, status string")
 
 
-def read_ingest(spark: SparkSession, root: str) -> IngestResult:
-    """The status and staging rows a finished batch ingest wrote under ``root``."""
-    rows_schema = "file_name string, record_no bigint, " + ", ".join(f"`{c}` string" for c in STAGING_COLUMNS)
-    return IngestResult(spark.read.schema(STATUS_SCHEMA).parquet(f"{root}/status"),
-                        spark.read.schema(rows_schema).parquet(f"{root}/staging"))
+def read_ingest(spark: SparkSession, root: str) -> IngestResult | None:
+    """The status and staging rows of the newest finished batch ingest below ``root``."""
+    load = latest_load(spark, root, f"{LAST_WRITTEN}/_SUCCESS")
+    return _read_load(spark, load) if load else None
 
 
-def ingest_done(spark: SparkSession, root: str) -> bool:
-    return exists(spark, f"{root}/status/_SUCCESS") and exists(spark, f"{root}/staging/_SUCCESS")
+def _read_load(spark: SparkSession, load: str) -> IngestResult:
+    rows_schema = "file_name string, record_no bigint, " + ", ".join(f"`{c}` string" for c in STAGING_COLUMNS)
+    return IngestResult(spark.read.schema(STATUS_SCHEMA).parquet(f"{load}/status"),
+                        spark.read.schema(rows_schema).parquet(f"{load}/staging"))
 
 
 class Interrupted(RuntimeError):

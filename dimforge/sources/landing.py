@@ -3,8 +3,8 @@
 Parsing runs in the JVM with two regular expressions, no Python per row:
 
 * a record is well formed when it matches ``FIELD(,FIELD)*`` in full, where a
-  field is either double-quoted (a doubled quote inside stands for one quote, line
-  breaks allowed) or unquoted text without commas or quotes;
+  field is any sequence of double-quoted text (a doubled quote inside stands for one
+  quote; commas and line breaks are allowed) and text without commas or quotes;
 * fields are the successive matches of ``,FIELD`` over ``',' + record``.
 
 An unquoted empty field is NULL, a quoted empty field is ``''``; all other text is
@@ -27,8 +27,8 @@ from pyspark.sql import types as T
 from dimforge.model import STAGING_COLUMNS
 
 QUOTED = r'"(?:[^"]++|"")*+"'
-UNQUOTED = r'[^,"]*+'
-FIELD = f"(?:{QUOTED}|{UNQUOTED})"
+UNQUOTED = r'[^,"]++'
+FIELD = f"(?:{QUOTED}|{UNQUOTED})*+"
 RECORD = rf"\A{FIELD}(?:,{FIELD})*+\z"
 NEXT_FIELD = f",({FIELD})"
 
@@ -44,10 +44,11 @@ def split_fields(record: Column) -> Column:
 
 def field_value(raw: Column) -> Column:
     """NULL for an unquoted empty field; unquoted text as is; quoted text unescaped."""
-    inner = F.substring(raw, F.lit(2), F.length(raw) - 2)
+    # Without the quotes around each quoted stretch only doubled quotes are left.
+    bare = F.regexp_replace(raw, r'"((?:[^"]++|"")*+)"', "$1")
     return (
         F.when(raw == "", F.lit(None).cast(T.StringType()))
-        .when(raw.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
+        .when(raw.contains('"'), F.replace(bare, F.lit('""'), F.lit('"')))
         .otherwise(raw)
     )
 

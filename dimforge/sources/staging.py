@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from dimforge.model import STAGING_COLUMNS, STAGING_SCHEMA
+from dimforge.sources.files import new_load
 
 CSV_READ_OPTIONS = {
     "header": "true",
@@ -70,20 +71,24 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def declare_staging_table(spark: SparkSession, name: str, location: str) -> DataFrame:
-    """Declare the all-text staging table if absent and return a scan of it."""
+    """Declare the all-text staging table if absent, point it at ``location`` and return a
+    scan of it."""
     cols = ", ".join(f"`{c}` STRING" for c in STAGING_COLUMNS)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet LOCATION '{location}'")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
     return spark.table(name)
 
 
 def reload_staging(df: DataFrame, path: str) -> DataFrame:
-    """Replace the staging table's content with ``df`` so a rerun does not double it."""
-    df.select(*STAGING_COLUMNS).write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(STAGING_SCHEMA).parquet(path)
+    """Write ``df`` as the newest load below ``path`` and return a scan of that load alone, so
+    a rerun does not double the table and scans opened earlier keep their files."""
+    load = new_load(path)
+    df.select(*STAGING_COLUMNS).write.parquet(load)
+    return read_staging(df.sparkSession, load)
 
 
 def load_csv_batch(spark: SparkSession, paths: Sequence[str], staging_path: str) -> DataFrame:
-    """Empty the staging table, then load every given export into it."""
+    """Replace the staging table's content with the rows of every given export."""
     return reload_staging(csv_scan(spark, paths), staging_path)
 
 

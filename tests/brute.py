@@ -6,40 +6,24 @@ from collections import defaultdict
 
 
 def parse_record(text: str):
-    """Split a CSV record: (fields, well_formed).  Unquoted empty is None, quoted
-    empty is ''; a quote must open a field and close it before a comma or the end."""
-    fields, i, n = [], 0, len(text)
-    while True:
-        if i < n and text[i] == '"':
-            j, buf = i + 1, []
-            while True:
-                k = text.find('"', j)
-                if k < 0:
-                    return fields, False
-                buf.append(text[j:k])
-                if k + 1 < n and text[k + 1] == '"':
-                    buf.append('"')
-                    j = k + 2
-                    continue
-                i = k + 1
-                break
-            fields.append("".join(buf))
+    """Split a CSV record: (fields, well_formed).  Unquoted empty is None, quoted empty is
+    ''; quotes may open and close anywhere in a field, a doubled one inside stands for one."""
+    fields, value, quoted, inside, i = [], "", False, False, 0
+    while i < len(text):
+        if text[i] == '"':
+            if inside and text[i:i + 2] == '""':
+                value += '"'
+                i += 1
+            else:
+                inside, quoted = not inside, True
+        elif text[i] == "," and not inside:
+            fields.append(value if value or quoted else None)
+            value, quoted = "", False
         else:
-            k = i
-            while k < n and text[k] not in ',"':
-                k += 1
-            if k < n and text[k] == '"':
-                return fields, False
-            fields.append(text[i:k] if k > i else None)
-            i = k
-        if i == n:
-            return fields, True
-        if text[i] != ",":
-            return fields, False
+            value += text[i]
         i += 1
-        if i == n:
-            fields.append(None)
-            return fields, True
+    fields.append(value if value or quoted else None)
+    return fields, not inside
 
 
 def delivery_status(files, records):
