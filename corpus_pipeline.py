@@ -39,9 +39,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 def tokenize(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Token ids of each document, their number and the text they decode to."""
     model = sentencepiece_bpe.BpeModel(queries.tokenizer_path())
-    encoded = sentencepiece_bpe.encode_texts(docs.select("doc_id", "text"), model)
-    return sentencepiece_bpe.decode_ids(encoded, model).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "decoded")
+    return sentencepiece_bpe.encode_and_decode(docs.select("doc_id", "text"), model).select(
+        "doc_id", F.size("tokens.ids").cast("long").alias("n_tokens"), "tokens.ids", "tokens.decoded")
 
 
 STAGES = [

@@ -24,6 +24,7 @@ from dimforge.llm.frames import text_of
 SPACE = "▁"
 NONE = np.int64(1) << 40  # rank of a pair that is no piece
 _BITMAP = 1 << 20
+_CHUNK_BYTES = 1 << 20  # a character takes several 64-bit numbers while it is encoded
 
 
 class BpeModel:
@@ -175,7 +176,7 @@ class BpeModel:
     def encode(self, texts: pa.Array) -> pa.Array:
         """Lists of ids with begin and end ids."""
         values, sizes = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-        for piece in ta.chunks(texts):
+        for piece in ta.chunks(texts, _CHUNK_BYTES):
             whole = [" " + t if t else "" for t in piece.to_pylist()]
             codes = np.frombuffer("".join(whole).encode("utf-32-le"), np.uint32)
             starts = np.concatenate(([0], np.cumsum([len(t) for t in whole])))
@@ -214,12 +215,22 @@ def encode_texts(docs: DataFrame, model: BpeModel, text: str = "text") -> DataFr
     """``docs`` with a column ``ids``; a column of that name is replaced.  NULL texts are
     encoded as empty ones, which have a begin and an end id only."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    # Declared nondeterministic so that Spark computes the ids once, however often they are used.
-    encode = F.arrow_udf(lambda t: shared.value.encode(t), "array<int>").asNondeterministic()
-    return docs.withColumn("ids", encode(text_of(docs, text)))
+    return docs.withColumn("ids", F.arrow_udf(lambda t: shared.value.encode(t), "array<int>")(text_of(docs, text)))
 
 
 def decode_ids(docs: DataFrame, model: BpeModel, ids: str = "ids", text: str = "decoded") -> DataFrame:
     """``docs`` with the decoded text of a column of ids; NULL ids give an empty text."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return docs.withColumn(text, F.arrow_udf(lambda i: shared.value.decode(i), "string")(docs[ids]))
+
+
+def encode_and_decode(docs: DataFrame, model: BpeModel, text: str = "text") -> DataFrame:
+    """``docs`` with a struct column ``tokens`` of ``ids`` and the text ``decoded`` from them,
+    both made in one pass over the texts; a column of that name is replaced."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def both_ways(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode(texts)
+        return pa.StructArray.from_arrays([ids, shared.value.decode(ids)], names=["ids", "decoded"])
+
+    return docs.withColumn("tokens", F.arrow_udf(both_ways, "struct<ids:array<int>,decoded:string>")(text_of(docs, text)))
