@@ -341,6 +341,13 @@ def typed_landing_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean_typed_rows(_ingested(spark, source_dir).rows)
 
 
+def delivery_latency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How old the newest sales are when a delivery arrives, in hours, per sender."""
+    from dimforge.plans import landing_loads
+
+    return landing_loads.delivery_latency(*_landing(spark, source_dir))
+
+
 def sender_rejection_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     from dimforge.plans.landing_loads import sender_summary
 

@@ -3,20 +3,24 @@ summaries, arrival counts and lateness against an arrival-time watermark."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimforge.plans.typed import type_lenient, typing_failures
+from dimforge.functions.columns import blank_to_null, lenient_date
+from dimforge.model import STAGING_COLUMNS
+from dimforge.plans.typed import CHECKED_COLUMNS, type_lenient, typing_failures, value_fails
+from dimforge.sources import landing
 
 KEYS = ("file_name", "record_no")
 
 
 def clean_typed_rows(rows: DataFrame) -> DataFrame:
     """Typed rows of the ingested records that have no failing value."""
-    bad = typing_failures(rows, KEYS).select(*KEYS)
-    clean = rows.join(bad, list(KEYS), "left_anti")
-    return type_lenient(clean, keep=KEYS)
+    fails = reduce(Column.__or__, [value_fails(c) for c in CHECKED_COLUMNS])
+    return type_lenient(rows.where(~fails), keep=KEYS)
 
 
 def sender_summary(status: DataFrame, rows: DataFrame) -> DataFrame:
@@ -38,11 +42,18 @@ def sender_summary(status: DataFrame, rows: DataFrame) -> DataFrame:
         F.coalesce("typing_rejects", F.lit(0)).cast(T.LongType()).alias("typing_rejects"))
 
 
-def arrivals_per_hour(status: DataFrame) -> DataFrame:
-    """Per sender and arrival hour (UTC): deliveries and distinct data records."""
-    return status.groupBy("sender", F.date_trunc("hour", "arrived_at").alias("arrival_hour")).agg(
-        F.count(F.lit(1)).alias("deliveries"),
-        F.sum("data_records").cast(T.LongType()).alias("records"))
+def delivery_latency(files: DataFrame, records: DataFrame) -> DataFrame:
+    """Per sender: deliveries, those holding a valid sale date, and the mean, smallest and
+    largest number of hours from midnight (UTC) of a delivery's newest sale date to its
+    arrival.  Every delivery counts, whatever its status; malformed records do not."""
+    parsed = landing.data_records(records).where(~F.col("malformed"))
+    sold = lenient_date(blank_to_null(landing.field_value(
+        F.get(F.col("fields"), STAGING_COLUMNS.index("sale_date")))))
+    newest = parsed.groupBy("delivery_id").agg(F.max(sold).alias("newest"))
+    hours = (F.unix_micros("arrived_at") / 1e6 - F.unix_date("newest") * 86400.0) / 3600
+    return files.join(newest, "delivery_id", "left").withColumn("hours", hours).groupBy("sender").agg(
+        F.count(F.lit(1)).alias("deliveries"), F.count("newest").alias("dated_deliveries"),
+        F.avg("hours").alias("mean_hours"), F.min("hours").alias("min_hours"), F.max("hours").alias("max_hours"))
 
 
 def _micros(c: str):
