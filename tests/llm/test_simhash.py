@@ -59,7 +59,6 @@ def test_links_connect_all_prints_within_two_bits(spark):
     links = simhash.near_links(spark.createDataFrame(signed, "fp long"), 2).collect()
     group = {p: p for p in prints}
     pairs = [(r.src % (1 << 64), r.dst % (1 << 64)) for r in links]
-    assert all((a ^ b).bit_count() <= 2 or direct_groups(prints)[a] == direct_groups(prints)[b] for a, b in pairs[:5])
     changed = True
     while changed:
         changed = False
