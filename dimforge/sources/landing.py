@@ -96,11 +96,3 @@ def staging_rows(parsed: DataFrame, deliveries: DataFrame) -> DataFrame:
     rows = parsed.join(deliveries.select("delivery_id", "file_name"), "delivery_id")
     values = [field_value(F.get(F.col("fields"), i)).alias(c) for i, c in enumerate(STAGING_COLUMNS)]
     return rows.select("delivery_id", "file_name", "record_no", *values)
-
-
-def accepted_rows(files: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(status of every delivery, staging rows of the accepted deliveries)."""
-    parsed = data_records(records)
-    status = delivery_status(files, records, parsed)
-    accepted = status.where(F.col("status") == "accepted")
-    return status, staging_rows(parsed, accepted)
