@@ -355,20 +355,114 @@ def sender_rejection_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return sender_summary(result.status, result.rows)
 
 
+def _offered(spark: SparkSession, source_dir: str):
+    """Clean typed rows of the accepted landing deliveries, and the deliveries."""
+    from dimforge.plans.landing_loads import rows_with_delivery
+
+    result = _ingested(spark, source_dir)
+    accepted = result.status.where(F.col("status") == "accepted").select("delivery_id", "file_name", "arrived_at")
+    return rows_with_delivery(result.status, result.rows), accepted
+
+
+def _copy_of(spark: SparkSession, root: str, job: str) -> str:
+    """A warehouse of its own for ``job``, starting at the current version under ``root``; it
+    shares the stored segments."""
+    import uuid
+
+    from dimforge.plans.merge import clone
+
+    target = work_dir(spark, job, uuid.uuid4().hex[:12])
+    clone(spark, root, target)
+    return target
+
+
+def merged_warehouse(spark: SparkSession, source_dir: str) -> str:
+    """Root of the published warehouse with all accepted deliveries merged, which happens once."""
+    from dimforge.plans.merge import clone, merge
+
+    pub = published_warehouse(spark, source_dir)
+    root = work_dir(spark, "merged", f"{landing_fingerprint(spark, source_dir)}-{pub.version}")
+    if current_version(spark, root) is None:
+        clone(spark, pub.root, root)
+    merge(spark, root, *_offered(spark, source_dir))
+    return root
+
+
 def warehouse_incremental_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the accepted landing deliveries into a copy of the published warehouse
-    (the copy shares the stored segments) and report rows before and rows added."""
-    import uuid
+    and report rows before and rows added."""
+    from dimforge.plans.merge import merge, merge_report
 
-    from dimforge.plans.landing_loads import rows_with_delivery
-    from dimforge.plans.merge import clone, merge, merge_report
+    root = _copy_of(spark, published_warehouse(spark, source_dir).root, "merge")
+    return merge_report(spark, merge(spark, root, *_offered(spark, source_dir)))
+
+
+def delivery_undo(spark: SparkSession, source_dir: str, delivery_id: int | None = None) -> DataFrame:
+    """Take a delivery (the last accepted one by default) back out of a copy of the merged
+    warehouse and report rows before and rows removed."""
+    from dimforge.plans.merge import merge_report, take_back
+
+    root = _copy_of(spark, merged_warehouse(spark, source_dir), "undo")
+    if delivery_id is None:
+        last = _offered(spark, source_dir)[1].orderBy(F.desc("arrived_at"), F.desc("delivery_id")).first()
+        delivery_id = last.delivery_id if last else -1
+    return merge_report(spark, take_back(spark, root, delivery_id)).select(
+        "table_name", "rows_before", (-F.col("rows_added")).alias("rows_removed"))
+
+
+def warehouse_compaction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the accepted deliveries one by one, as they would arrive, then join the segments
+    this leaves behind and report their number before and after."""
+    from dimforge.plans.merge import compact, merge
+
+    root = _copy_of(spark, published_warehouse(spark, source_dir).root, "compaction")
+    rows, accepted = _offered(spark, source_dir)
+    for d in accepted.orderBy("arrived_at", "delivery_id").collect():
+        merge(spark, root, rows, accepted.where(F.col("delivery_id") == d.delivery_id))
+    return spark.createDataFrame([(c.table_name, c.segments_before, c.segments_after, c.rows) for c in compact(spark, root)],
+                                 "table_name string, segments_before bigint, segments_after bigint, rows bigint")
+
+
+def rejected_sales_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the sales that typing rejected into a copy of the merged warehouse, unreadable
+    values as NULL, and return them."""
+    from dimforge.plans.recovery import recover_rejected
+
+    root = _copy_of(spark, merged_warehouse(spark, source_dir), "recovery")
+    rows = _ingested(spark, source_dir).rows
+    return recover_rejected(spark, root, rows.join(
+        _offered(spark, source_dir)[1].select("delivery_id", "file_name"), "file_name"))
+
+
+def warehouse_rebuild_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compare the merged warehouse with what a full rebuild from all data would give."""
+    from dimforge.plans.drift import rebuild_drift
+    from dimforge.plans.warehouse import read_current
+
+    merged = read_current(spark, merged_warehouse(spark, source_dir))
+    staged = typed(spark, source_dir)
+    return rebuild_drift(merged.tables, staged.unionByName(_offered(spark, source_dir)[0].select(*staged.columns)))
+
+
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of the customers' details, from the staged rows on through all deliveries."""
+    from dimforge.plans.history import customer_details, update_history
+
+    rows, _ = _offered(spark, source_dir)
+    details = customer_details(typed(spark, source_dir)).unionByName(customer_details(rows, since="arrived_at"))
+    key = f"{landing_fingerprint(spark, source_dir)}-{fingerprint(spark, [sale_rows_path(source_dir)])}"
+    return update_history(spark, work_dir(spark, "customer-history", key), details)
+
+
+def sales_wide_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write one wide row per sale with the attributes of all dimensions, and return the table."""
+    from dimforge.plans.wide import sales_wide
+    from dimforge.sources.files import new_load
 
     pub = published_warehouse(spark, source_dir)
-    result = _ingested(spark, source_dir)
-    root = work_dir(spark, "merge", uuid.uuid4().hex[:12])
-    clone(spark, pub.root, root)
-    accepted = result.status.where(F.col("status") == "accepted").select("delivery_id", "file_name", "arrived_at")
-    return merge_report(spark, merge(spark, root, rows_with_delivery(result.status, result.rows), accepted))
+    target = new_load(work_dir(spark, "wide", pub.version))
+    sales_wide(pub.tables).write.parquet(target)
+    return spark.read.parquet(target)
 
 
 # Profiles ------------------------------------------------------------------------------

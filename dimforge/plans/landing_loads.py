@@ -17,10 +17,13 @@ from dimforge.sources import landing
 KEYS = ("file_name", "record_no")
 
 
-def clean_typed_rows(rows: DataFrame) -> DataFrame:
-    """Typed rows of the ingested records that have no failing value."""
-    fails = reduce(Column.__or__, [value_fails(c) for c in CHECKED_COLUMNS])
-    return type_lenient(rows.where(~fails), keep=KEYS)
+def has_failing_value() -> Column:
+    return reduce(Column.__or__, [value_fails(c) for c in CHECKED_COLUMNS])
+
+
+def clean_typed_rows(rows: DataFrame, keep: tuple[str, ...] = KEYS) -> DataFrame:
+    """Typed rows of the ingested records that have no failing value, with the columns ``keep``."""
+    return type_lenient(rows.where(~has_failing_value()), keep=keep)
 
 
 def sender_summary(status: DataFrame, rows: DataFrame) -> DataFrame:
@@ -91,6 +94,7 @@ def late_deliveries(status: DataFrame, rows: DataFrame, days: int = 7) -> DataFr
 
 
 def rows_with_delivery(status: DataFrame, rows: DataFrame) -> DataFrame:
-    """Clean typed rows with the delivery they came from (one accepted delivery per file)."""
-    accepted = status.where(F.col("status") == "accepted").select("delivery_id", "file_name")
+    """Clean typed rows with the delivery they came from and its arrival (one accepted
+    delivery per file)."""
+    accepted = status.where(F.col("status") == "accepted").select("delivery_id", "file_name", "arrived_at")
     return clean_typed_rows(rows).join(accepted, "file_name")

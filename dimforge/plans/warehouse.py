@@ -19,7 +19,7 @@ import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +49,7 @@ class Published:
     tables: dict[str, DataFrame]
 
 
-def _new_version() -> str:
+def new_version() -> str:
     now = dt.datetime.now(dt.timezone.utc)
     return now.strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
 
@@ -74,12 +74,26 @@ def write_fact_layout(fact: DataFrame, path: str) -> DataFrame:
 
 
 def read_fact_layout(spark: SparkSession, path: str) -> DataFrame:
-    schema = WAREHOUSE_SCHEMAS["fact_sales"]
-    cols = [f.split(" ")[0] for f in schema.split(", ")]
+    return _read_layout(spark, path).select(*_names(WAREHOUSE_SCHEMAS["fact_sales"]))
+
+
+def _names(schema: str) -> list[str]:
+    return [f.split(" ")[0] for f in schema.split(", ")]
+
+
+def _with_origin(table: str) -> str:
+    """Schema of a stored table with the columns that merges add (NULL in rows of a refresh):
+    the delivery and record of a sale, and whether a dimension row came with a delivery."""
+    origin = "delivery_id bigint, record_no bigint" if table == "fact_sales" else "delivered boolean"
+    return f"{WAREHOUSE_SCHEMAS[table]}, {origin}"
+
+
+def _read_layout(spark: SparkSession, path: str) -> DataFrame:
+    schema = _with_origin("fact_sales")
     facts = spark.read.schema(f"{schema}, sale_year int").parquet(path)
     # Always true; lets a filter on one date pick its year's folder.  Date ranges skip the
     # other years by the statistics of the sorted files.
-    return facts.where(F.col("sale_year").eqNullSafe(year_of_date_key("sale_date_key"))).select(*cols)
+    return facts.where(F.col("sale_year").eqNullSafe(year_of_date_key("sale_date_key"))).select(*_names(schema))
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -136,19 +150,41 @@ def build_tables(spark: SparkSession, staging: DataFrame, root: str, version: st
 COMMIT_SCHEMA = (
     "version string, parent string, loaded_at timestamp, "
     "tables array<struct<table_name:string,rows:bigint,paths:array<string>>>, "
-    "deliveries array<struct<delivery_id:bigint,file_name:string,arrived_at:timestamp,fact_path:string>>"
+    "deliveries array<struct<delivery_id:bigint,file_name:string,arrived_at:timestamp,counted:boolean>>, "
+    "delivered array<string>, hidden array<bigint>, recovered array<string>, last_sale_id bigint"
 )
 
 
+@dataclass
+class MergeLog:
+    """What merges have done to a warehouse, kept in its commit records.
+
+    ``deliveries`` holds, by id, every delivery seen: (delivery_id, file_name, arrived_at,
+    counted), the last false for one that was rejected, replaced or taken back.  ``delivered``
+    names the folders with their typed rows, ``recovered`` those listing records loaded after
+    typing had rejected them, and ``hidden`` the deliveries whose sales are still stored but no
+    longer count."""
+
+    deliveries: dict[int, tuple] = field(default_factory=dict)
+    delivered: list[str] = field(default_factory=list)
+    hidden: list[int] = field(default_factory=list)
+    recovered: list[str] = field(default_factory=list)
+    last_sale_id: int = 0
+
+
+def merge_log(record) -> MergeLog:
+    return MergeLog({d.delivery_id: tuple(d) for d in record.deliveries}, list(record.delivered),
+                    list(record.hidden), list(record.recovered), record.last_sale_id)
+
+
 def commit(spark: SparkSession, root: str, version: str, tables: Mapping[str, tuple[int, list[str]]],
-           loaded_at: dt.datetime, parent: str | None = None,
-           deliveries: list[tuple] | None = None) -> None:
+           loaded_at: dt.datetime, log: MergeLog, parent: str | None = None) -> None:
     """Publish a version: one small commit record naming, per table, its row count and
     the folders (segments) holding its rows.  The record becomes visible only when its
     write job commits, so readers see all nine tables of the version or none."""
     record = spark.createDataFrame(
         [(version, parent, loaded_at, [(t, int(tables[t][0]), list(tables[t][1])) for t in TABLES],
-          [tuple(d) for d in (deliveries or [])])],
+          list(log.deliveries.values()), log.delivered, log.hidden, log.recovered, log.last_sale_id)],
         COMMIT_SCHEMA,
     )
     record.coalesce(1).write.mode("errorifexists").json(f"{root}/_commits/version={version}")
@@ -171,21 +207,25 @@ def version_record(spark: SparkSession, root: str, version: str):
     return committed_versions(spark, root).where(F.col("version") == version).first()
 
 
-def _read_segments(spark: SparkSession, table: str, paths: list[str]) -> DataFrame:
-    schema = WAREHOUSE_SCHEMAS[table]
+def read_segments(spark: SparkSession, table: str, paths: list[str], hidden: list[int]) -> DataFrame:
+    """A stored table with the columns that merges add.  However many merges there were, it
+    takes one scan, or two for the sales: the first and largest segment is read by year."""
+    schema = _with_origin(table)
     if not paths:
         return spark.createDataFrame([], schema)
-    cols = [f.split(" ")[0] for f in schema.split(", ")]
-    frames = [spark.read.schema(schema).parquet(p).select(*cols) for p in paths]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    if table != "fact_sales":
+        return spark.read.schema(schema).parquet(*paths)
+    out = _read_layout(spark, paths[0])
+    if len(paths) > 1:
+        out = out.unionByName(
+            spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths[1:]))
+    return out.where(F.col("delivery_id").isNull() | ~F.col("delivery_id").isin(hidden)) if hidden else out
 
 
 def read_version(spark: SparkSession, root: str, version: str) -> dict[str, DataFrame]:
     rec = version_record(spark, root, version)
-    return {t.table_name: _read_segments(spark, t.table_name, list(t.paths)) for t in rec.tables}
+    return {t.table_name: read_segments(spark, t.table_name, list(t.paths), list(rec.hidden)).select(
+        *_names(WAREHOUSE_SCHEMAS[t.table_name])) for t in rec.tables}
 
 
 def read_current(spark: SparkSession, root: str) -> Published:
@@ -217,7 +257,7 @@ def refresh(spark: SparkSession, staging: DataFrame, root: str,
     """
     configure(spark)
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    version = _new_version()
+    version = new_version()
     try:
         tables = build_tables(spark, staging, root, version, loaded_at)
         report = [r for r in quality.audit_counts(tables) if r.violations > 0]
@@ -232,7 +272,8 @@ def refresh(spark: SparkSession, staging: DataFrame, root: str,
         remove_own_folder(spark, f"{root}/versions/{version}")
         raise
     commit(spark, root, version,
-           {t: (counts[t], [_table_path(root, version, t)]) for t in TABLES}, loaded_at)
+           {t: (counts[t], [_table_path(root, version, t)] if counts[t] else []) for t in TABLES}, loaded_at,
+           MergeLog(last_sale_id=counts["fact_sales"]))
     return Published(root, version, tables)
 
 
