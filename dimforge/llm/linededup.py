@@ -1,11 +1,16 @@
 """Removal of repeated passages, found as repeated windows of three consecutive lines.
 
-A line ends at a line break or at the end of a sentence, so running text without line
-breaks has lines too.  Every window of three consecutive lines of every text is hashed, and
-windows found in several documents are repeated; their place in the document with the
-smallest id stays, and the lines that they cover in all others are removed, as are later
-places within one text.  Overlapping windows merge, so a repeated passage goes as a whole.
-Runs of covered lines with few words stay, since short phrases recur by chance.
+A line ends at a line break, at the end of a sentence and, within longer sentences, after
+words chosen by their content: of every ``REACH`` words in a row the one with the smallest
+hash.  Equal wording is thus cut at equal places whatever stands around it, no line has more
+than ``REACH`` words, and any 50 repeated words hold three whole lines.  Scripts without
+spaces have words too, see ``words``.
+
+Every window of three consecutive lines of every text is hashed, and windows found in several
+documents are repeated; their place in the document with the smallest id stays, and the lines
+that they cover in all others are removed, as are later places within one text.  Overlapping
+windows merge, so a repeated passage goes as a whole.  Runs of covered lines with few words
+stay, since short phrases recur by chance.  White space does not count in comparisons.
 
 Only hashes and ids are compared across documents.  They are reduced to one row per window
 and input partition before they are shuffled, and the join back to the documents is an
@@ -17,7 +22,6 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,22 +31,70 @@ from dimforge.llm.frames import text_of
 WINDOW = 3
 MIN_RUN_WORDS = 20
 
-_SENTENCE_END = ta.byte_table(b".!?")
-
+REACH = 12  # words; 50 repeated ones hold three whole lines up to 12
 
-def lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and, by text, bounds of all lines, without white space around them."""
-    space = ~ta.NOT_SPACE[data]
-    parts = data == 10
-    parts[1:] |= space[1:] & _SENTENCE_END[data[:-1]]
-    starts, ends, _ = ta.runs(~parts, offsets)
-    padded = np.flatnonzero(space[starts] | space[ends - 1])
-    if len(padded):
-        filled = np.flatnonzero(~space)
-        starts[padded] = np.append(filled, len(data))[np.searchsorted(filled, starts[padded])]
-        ends[padded] = np.append(-1, filled)[np.searchsorted(filled, ends[padded])] + 1
-        starts, ends = starts[starts < ends], ends[starts < ends]
-    return starts, ends, np.searchsorted(starts, offsets)
+_SENTENCE_END = ta.byte_table(b".!?")
+_ODD = 0x9E3779B97F4A7C15
+_BYTES = np.random.default_rng(3).integers(0, 1 << 64, 256, np.uint64)
+
+
+def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of all words, and whether a sentence or line of text ends with each.
+
+    White space separates words.  Each Chinese or Japanese character starts a word as well.
+    Thai, Lao, Khmer and Burmese words have several letters, so there only letters whose code
+    is a multiple of four start one."""
+    wide = np.flatnonzero(data >= 0xE0)
+    one, two, three = data[wide], data[wide + 1], data[wide + 2]
+    character = (one >= 0xE4) & (one <= 0xE9) | (one == 0xE3) & (two >= 0x81) | (one == 0xF0) & (two >= 0xA0)
+    letter = (one == 0xE0) & (two >= 0xB8) & (two <= 0xBB) | (one == 0xE1) & ((two <= 0x81) | (two == 0x9E) | (two == 0x9F))
+    stop = (one == 0xE3) & (two == 0x80) & (three == 0x82) | (one == 0xEF) & (two == 0xBC) & ((three == 0x81) | (three == 0x9F))
+    inside = ta.NOT_SPACE[data]
+    opens = np.ones(len(data) + 1, bool)
+    opens[1:-1] = ~inside[:-1]
+    opens[wide[character | letter & (three % 4 == 0)]] = True
+    opens[wide[stop] + 3] = True
+    opens[offsets] = True
+    starts = np.flatnonzero(inside & opens[:-1])
+    ends = np.flatnonzero(inside & (opens[1:] | ~np.append(inside[1:], False))) + 1
+    final = np.zeros(len(starts) + 1, bool)
+    final[:-1] = _SENTENCE_END[data[ends - 1]] & (np.append(starts[1:], len(data) + 1) > ends)
+    for last in (np.flatnonzero(data == 10), wide[stop], offsets[1:] - 1):
+        final[np.searchsorted(starts, last, "right") - 1] = True
+    return starts, ends, final[:-1]
+
+
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return hashes ^ hashes >> np.uint64(32)
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    return np.cumprod(np.full(count, base, np.uint64))
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the bytes of each word: a polynomial, read off running sums over the text."""
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTES[data] * _powers(_ODD, len(data)), out=total[1:])
+    return _mixed((total[ends] - total[starts]) * _powers(pow(_ODD, -1, 1 << 64), len(data))[starts])
+
+
+def line_ends(final: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The last word of each line, from the ends of sentences and the hashes of all words."""
+    ends = final.copy()
+    if len(final) >= REACH:
+        # Of equal words in reach the last one is chosen.
+        place = np.arange(len(final), dtype=np.uint64)
+        keys = hashes & np.uint64(0xFFFFFFFF00000000) | np.uint64(0xFFFFFFFF) - place
+        count = len(keys) - REACH + 1
+        least = keys[:count].copy()
+        for k in range(1, REACH):
+            np.minimum(least, keys[k:k + count], out=least)
+        sentence = np.cumsum(final) - final
+        within = sentence[:count] == sentence[REACH - 1:]
+        ends[np.uint64(0xFFFFFFFF) - (least[within] & np.uint64(0xFFFFFFFF))] = True
+    return np.flatnonzero(ends)
 
 
 def tagged(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -54,11 +106,18 @@ class Windows:
     """The windows of a batch of texts: text, first line and two hashes of each."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
-        self.starts, self.ends, self.bounds = lines(data, offsets)
+        starts, ends, final = words(data, offsets)
+        hashed = word_hashes(data, starts, ends)
+        last = line_ends(final, hashed)
+        first = np.append(0, last + 1)[:len(last)]
+        self.starts, self.words = starts[first], np.append(first, len(starts))
+        self.bounds = np.searchsorted(self.starts, offsets)
         line_text = np.repeat(np.arange(len(offsets) - 1), np.diff(self.bounds))
-        digest = xxhash.xxh3_128_digest
-        content = ta.spans_as_array(data, self.starts, self.ends).to_pylist()
-        hashes = np.frombuffer(b"".join([digest(c) for c in content]), np.uint64).reshape(-1, 2)
+        hashed *= _powers(_ODD, REACH)[np.arange(len(starts)) - np.repeat(first, last + 1 - first)]
+        hashes = np.zeros((len(first), 2), np.uint64)
+        if len(first):
+            hashes[:, 0] = np.add.reduceat(hashed, first)
+            hashes[:, 1] = np.add.reduceat(_mixed(hashed), first)
         self.line = np.flatnonzero(line_text[:1 - WINDOW] == line_text[WINDOW - 1:])
         self.text = line_text[self.line]
         both = np.zeros((len(self.line), 2), np.uint64)
@@ -103,7 +162,7 @@ def _cut(texts: pa.Array, repeated: pa.Array, min_run_words: int) -> pa.Array:
     text = np.searchsorted(found.bounds, first, "right") - 1
     begin = found.starts[first]
     end = np.where(last < found.bounds[text + 1], np.append(found.starts, 0)[last], offsets[text + 1])
-    gone = np.array([len(data[a:b].tobytes().split()) >= min_run_words for a, b in zip(begin, end)], bool)
+    gone = found.words[last] - found.words[first] >= min_run_words
     keep = np.zeros(len(data) + 1, np.int8)
     keep[begin[gone]] += 1
     keep[end[gone]] -= 1

@@ -1,8 +1,11 @@
 """Removal of repeated passages against a direct version."""
 
+import random
 import re
 
-from dimforge.llm.linededup import remove_repeated_lines
+import pyarrow as pa
+
+from dimforge.llm.linededup import remove_repeated_lines, window_hashes, without_windows
 
 A = "The first line of a shared passage has some words. A second line follows it at once! Is a third line enough?"
 B = "Here is another line with its own words. It goes on for a while longer. Then it ends."
@@ -64,3 +67,33 @@ def test_passage_stays_only_in_the_smallest_id(rows):
 
 def test_empty_table(rows):
     assert remove_repeated_lines(rows([], "doc_id int, text string")).collect() == []
+
+
+def made_up(rng, n):
+    return " ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(n))
+
+
+def test_fifty_repeated_words_go_without_any_sentence_end():
+    rng = random.Random(1)
+    for _ in range(40):
+        shared, before, after = made_up(rng, 50), made_up(rng, 70), made_up(rng, 70)
+        first, second = f"{made_up(rng, 30)} {shared} {made_up(rng, 30)}", f"{before} {shared} {after}"
+        texts = pa.array([first, second])
+        windows = window_hashes(texts).to_pylist()
+        both = {w["h"] for w in windows[0]} & {w["h"] for w in windows[1]}
+        assert both
+        kept = without_windows(texts, pa.array([[], list(both)], pa.list_(pa.int64()))).to_pylist()
+        assert kept[0] == first and kept[1].startswith(before) and kept[1].endswith(after)
+        assert len(kept[1].split()) <= 140 + 50 - 27
+
+
+def test_passages_without_spaces_go(rows):
+    rng = random.Random(2)
+    for low, high, n, stop in ((0x4E00, 0x9000, 60, "。"), (0x3041, 0x3090, 60, ""), (0x0E01, 0x0E2E, 400, "")):
+        text = lambda n: "".join(chr(rng.randrange(low, high)) for _ in range(n))
+        shared = text(n) + stop + text(n)
+        own = [text(15) + "。" for _ in range(4)]
+        data = [(1, own[0] + shared + own[1]), (2, own[2] + shared + own[3])]
+        out = dict(remove_repeated_lines(rows(data, "doc_id int, text string")).collect())
+        assert out[1] == data[0][1]
+        assert out[2].startswith(own[2]) and out[2].endswith(own[3]) and len(out[2]) < len(data[1][1]) - n
