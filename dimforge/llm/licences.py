@@ -8,7 +8,9 @@ Candidates are then verified: the share of the notice's own shingles found at th
 reach ``CONTAINMENT``.
 
 Notices of different length need windows of different length; each notice is indexed under
-the longest of ``WINDOWS`` it fills.  The index holds a few hundred numbers per notice and
+the longest of ``WINDOWS`` it fills; of a whole licence some ``INDEXED`` windows, evenly spread,
+are enough to be met.  Licences share wording, so of overlapping matches the one with the most
+shingles found, less those missing, wins.  The index holds a few hundred numbers per notice and
 travels with the task; documents are scanned in place, without a shuffle.
 """
 
@@ -31,6 +33,7 @@ SHINGLE = 5
 CONTAINMENT = 0.8
 WINDOWS = (1, 4, 16)  # shingles per window; powers of two
 ROWS = 2  # MinHash values per band
+INDEXED = 256
 COLLISION = 0.999  # wanted probability that an agreeing window shares a band
 
 MATCH = "array<struct<licence:string,start:int,end:int,containment:double>>"
@@ -87,7 +90,8 @@ class NoticeIndex:
             longest = max(w for w in WINDOWS if w <= len(shingles))
             for size, band, keys in _band_keys(shingles):
                 if size == longest:
-                    rows.setdefault((size, band), []).extend((int(k), n, at) for at, k in enumerate(keys))
+                    rows.setdefault((size, band), []).extend(
+                        (int(keys[at]), n, at) for at in range(0, len(keys), max(len(keys) // INDEXED, 1)))
         self.tables = {}
         for where, entries in rows.items():
             keys, notice, at = np.array(sorted(entries), np.int64).T
@@ -124,6 +128,7 @@ def _shingle_set(words: Sequence) -> set[tuple]:
 def find_notices(texts: pa.Array, index: NoticeIndex) -> pa.Array:
     """The notices found in each text, without overlaps, in order."""
     wanted = [(name, _shingle_set([w.encode() for w in words]), len(words)) for name, words in index.notices]
+    hashed = [np.unique(_shingle_hashes(_hashes(words))) for _, words in index.notices]
     out: list[list[dict]] = []
     for piece in ta.chunks(texts):
         data, offsets = ta.flat(piece)
@@ -132,19 +137,29 @@ def find_notices(texts: pa.Array, index: NoticeIndex) -> pa.Array:
         number, distinct = ta.codes(ta.spans_as_array(lower, starts, ends))
         vocabulary = distinct.to_pylist()
         hashes = _hashes(vocabulary)[number] if vocabulary else np.zeros(0, np.uint32)
+        hashes = _shingle_hashes(hashes)
         found: list[list] = [[] for _ in range(len(piece))]
-        for notice, start in sorted(index.candidates(_shingle_hashes(hashes))):
+        seen: dict[int, tuple[int, int, int]] = {}
+        for notice, start in sorted(index.candidates(hashes)):
             name, shingles, length = wanted[notice]
             text = int(np.searchsorted(bounds, max(start, 0) + length // 2, "right")) - 1
             if text >= len(piece):
                 continue
             slack = length // 8
             a, b = max(start - slack, bounds[text]), min(start + length + slack, bounds[text + 1])
+            # Hashes rule most places out; they can only miss shingles that share one.
+            missing = len(hashed[notice]) - np.isin(hashed[notice], hashes[a:max(b - SHINGLE + 1, a)]).sum()
+            if missing > (1 - CONTAINMENT) * len(shingles) + 1e-9:
+                continue
+            # Places a few words apart hold the same match; only one with more of the notice counts.
+            if notice in seen and a <= seen[notice][0] and seen[notice][1] <= b and missing >= seen[notice][2]:
+                continue
             there = [vocabulary[w] for w in number[a:b]]
             share = len(shingles & _shingle_set(there)) / len(shingles)
             if share >= CONTAINMENT:
                 inside = [i for i in range(len(there) - SHINGLE + 1) if tuple(there[i:i + SHINGLE]) in shingles]
-                found[text].append((a + inside[0], a + inside[-1] + SHINGLE, share, length, name))
+                seen[notice] = a + inside[0], a + inside[-1] + SHINGLE, missing
+                found[text].append((a + inside[0], a + inside[-1] + SHINGLE, share, (2 * share - 1) * len(shingles), name))
         before = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
         for text, matches in enumerate(found):
             taken: list[tuple] = []
@@ -163,7 +178,7 @@ def scan_licences(docs: DataFrame, notices: Sequence[tuple[str, str]], text: str
     """``docs`` with a column ``licences``: name, first and end character and containment of
     every notice found.  A column of that name is replaced.
 
-    NULL and empty texts hold no notices.  Where notices overlap, the longest wins.  Notices
+    NULL and empty texts hold no notices.  Where notices overlap, the best supported one wins.  Notices
     of fewer than five words cannot be searched for and are left out."""
     index = NoticeIndex(notices)
     return docs.withColumn("licences", F.arrow_udf(lambda t: find_notices(t, index), MATCH)(text_of(docs, text)))

@@ -1,5 +1,7 @@
+import pyarrow as pa
+
 from dimforge.llm.licence_texts import NOTICES
-from dimforge.llm.licences import bands, scan_licences
+from dimforge.llm.licences import NoticeIndex, bands, find_notices, scan_licences
 
 MIT = dict(NOTICES[-3:])["MIT"]
 
@@ -21,3 +23,14 @@ def test_finds_exact_and_edited_notices_and_nothing_else(rows):
     assert out[1].text[match.start:match.end] == MIT and match.containment == 1
     assert 0.8 <= out[2].licences[0].containment < 1
     assert out[2].text[out[2].licences[0].start:].startswith("Permission")
+
+
+def test_related_licences_keep_their_names():
+    index = NoticeIndex(NOTICES)
+    for name, text in NOTICES:
+        for around in ("", "some other words stand here "):
+            assert [m["licence"] for m in find_notices(pa.array([around + text]), index).to_pylist()[0]] == [name], text[:80]
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published "
+           "by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    texts = [gnu.format("General Public License", 2), gnu.format("Affero General Public License", 3), gnu.format("Lesser General Public License", 3)]
+    assert [[m["licence"] for m in t] for t in find_notices(pa.array(texts), index).to_pylist()] == [["GPL-2.0"], ["AGPL-3.0"], ["LGPL-3.0"]]
