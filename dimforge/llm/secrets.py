@@ -3,12 +3,11 @@
 Three patterns report on their own: assignments to names such as ``password``, access key
 identifiers and long hexadecimal strings.  Beyond them there are parts that mean little
 alone: user or client names, random-looking strings and service addresses.  Such a weak part
-is reported only if a complementary part lies in the same scope, at most ``REACH`` characters
-away: a secret needs an identifier or an address, and either of these needs a secret.  Spans
+is reported only if a complementary part lies in the same scope: a secret needs an identifier or an address, and either of these needs a secret.  Spans
 of the fixed patterns count as parts too.
 
 A scope is a paragraph, so parts never have to be joined across texts: the spans of a text
-are sorted and joined by interval where the text is.
+are joined by the number of their paragraph where the text is.
 """
 
 from __future__ import annotations
@@ -22,7 +21,6 @@ from pyspark.sql import functions as F
 
 from dimforge.llm.frames import text_of
 
-REACH = 200
 KINDS = ("assign", "access", "hex", "identifier", "secret", "address")
 ROLES = {"assign": "secret", "access": "identifier", "hex": "secret",
          "identifier": "identifier", "secret": "secret", "address": "address"}
@@ -37,11 +35,14 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 _PARTS = {
     "identifier": re.compile(
         r"""\b(?i:user(?:name)?|login|account|client_?id|access_?id)["']?\x20*[:=]\x20*["']?[\w.@-]{3,}""", re.ASCII),
-    # Forty characters of mixed case and digits, as random keys in base64 are.
-    "secret": re.compile(r"(?<![A-Za-z0-9+/])(?=[a-z+/]*[A-Z0-9])(?=[A-Z0-9+/]*[a-z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/])"),
     "address": re.compile(r"""\b[a-z][a-z0-9+:]{1,30}://[^\s"'<>]+"""),
 }
 
+# Keys in base64, also in its form for addresses; forty characters of mixed kind always count.
+_KEY = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
+_FORTY = re.compile(r"(?<![A-Za-z0-9+/])(?=[a-z+/]*[A-Z0-9])(?=[A-Z0-9+/]*[a-z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/])")
+_CHANGE = re.compile(r"[a-z](?=[A-Z0-9])|[A-Z](?=[0-9])|[0-9](?=[A-Za-z])")
+
 Span = tuple[int, int, str]
 
 
@@ -58,22 +59,33 @@ def _order(span: Span) -> tuple[int, int]:
     return span[0], KINDS.index(span[2])
 
 
+def random_spans(text: str) -> list[tuple[int, int]]:
+    """Strings that look random: capitals, small letters and digits take turns at a quarter of
+    all places or more, which names and words joined together do not reach."""
+    found = []
+    for match in _KEY.finditer(text):
+        if 4 * len(_CHANGE.findall(match[0])) >= len(match[0].rstrip("=")):
+            found.append(match.span())
+        else:
+            found += [m.span() for m in _FORTY.finditer(text, *match.span())]
+    return found
+
+
 def linked_spans(text: str, base: list[Span]) -> list[Span]:
-    """Weak parts with a complementary part in reach, none overlapping a span of ``base``."""
+    """Weak parts with a complementary part in their paragraph, none overlapping a span of ``base``."""
     weak = [(*m.span(), kind) for kind, pattern in _PARTS.items() for m in pattern.finditer(text)]
+    weak += [(*span, "secret") for span in random_spans(text)]
     taken = _merged(base)
     weak = [w for w in weak if not _overlaps(taken, w)]
     if not weak:
         return []
-    parts = sorted(base + weak, key=_order)
-    by_role: dict[str, list[Span]] = {"identifier": [], "secret": [], "address": []}
-    for part in parts:
-        by_role[ROLES[part[2]]].append(part)
+    breaks = [m.start() for m in re.finditer("\n\n", text)]
+    present = {(ROLES[kind], bisect_left(breaks, start)) for start, _, kind in base + weak}
     out = []
     for part in weak:
         role = ROLES[part[2]]
         partners = ("identifier", "address") if role == "secret" else ("secret",)
-        if any(_in_scope(text, by_role[p], part) for p in partners):
+        if any((p, bisect_left(breaks, part[0])) in present for p in partners):
             out.append(part)
     return sorted(out, key=_order)
 
@@ -94,15 +106,6 @@ def _overlaps(taken: list[list[int]], part: Span) -> bool:
     return before > 0 and taken[before - 1][1] > part[0]
 
 
-def _in_scope(text: str, spans: list[Span], part: Span) -> bool:
-    """Whether the span before or after ``part`` is within reach and in its paragraph."""
-    at = bisect_left(spans, part[0], key=lambda s: s[0])
-    before = spans[at - 1] if at else None
-    after = spans[at] if at < len(spans) else None
-    return (before is not None and part[0] - before[1] <= REACH and "\n\n" not in text[before[1]:part[0]]
-            or after is not None and after[0] - part[1] <= REACH and "\n\n" not in text[part[1]:after[0]])
-
-
 def scan_texts(texts: pa.Array) -> pa.Array:
     base, linked = [], []
     for text in texts.to_pylist():
@@ -115,7 +118,7 @@ def scan_texts(texts: pa.Array) -> pa.Array:
 
 def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with a struct column ``secrets``: ``base``, the spans of the fixed patterns, and
-    ``linked``, the weak parts reported because complementary ones are near.  Positions count
+    ``linked``, the weak parts reported because of complementary ones in their paragraph.  Positions count
     characters, ends are exclusive.  A column of that name is replaced; NULL and empty texts
     hold no secrets."""
     return docs.withColumn("secrets", F.arrow_udf(scan_texts, RESULT)(text_of(docs, text)))

@@ -1,5 +1,8 @@
 """All credentials in this file are made up for the tests."""
 
+import random
+import string
+
 from pyspark.sql import functions as F
 
 from dimforge.llm.secrets import base_spans, find_secrets, joined, linked_spans
@@ -31,7 +34,8 @@ def test_weak_parts_need_a_complement_in_their_scope():
     assert linked("user = alice99 is here") == []
     assert linked(f"user = alice99 {KEY}") == [("identifier", "user = alice99"), ("secret", KEY)]
     assert linked(f"user = alice99\n\n{KEY}") == []
-    assert linked(f"user = alice99 {'far ' * 60}{KEY}") == []
+    assert linked(f"user = alice99 {'far ' * 60}{KEY}") == [("identifier", "user = alice99"), ("secret", KEY)]
+    assert linked(f"user = alice99 {'far ' * 60}\n\n{KEY}") == []
     assert linked(f"{KEY} at https://db.example/x") == [("secret", KEY), ("address", "https://db.example/x")]
     assert linked("password: hunter2222x https://db.example/x") == [("address", "https://db.example/x")]
     assert linked("user = alice99 at https://db.example/x") == []
@@ -42,3 +46,14 @@ def test_frame_and_joined_spans(rows):
     out = find_secrets(rows([(1, text, 1), (2, None, 1), (3, "", 1), (3, "x " * 50_000, 1)],
                             "doc_id int, text string, secrets int")).select("doc_id", joined(F.col("secrets.base")).alias("s"))
     assert sorted(tuple(r) for r in out.collect()) == [(1, "assign:0:46,hex:6:46"), (2, ""), (3, ""), (3, "")]
+
+
+def test_keys_of_any_length_and_alphabet():
+    rng = random.Random(4)
+    letters = string.ascii_letters + string.digits + "-_"
+    for length in (24, 32, 44, 64, 86):
+        for end in ("", "=", "=="):
+            key = "".join(rng.choices(letters, k=length)) + end
+            assert linked(f"client_id: shop77 and {key} here") == [("identifier", "client_id: shop77"), ("secret", key)]
+    for name in ("getting-started-with-the-shop", "AbstractCustomerAccountFactory", "some_long_function_name_2", "2024-01-02-release-notes"):
+        assert linked(f"client_id: shop77 and {name} here") == []
