@@ -3,8 +3,8 @@
 A logistic regression over the words and word stems of a text (the first letters of a word,
 which its inflected forms share) is trained with a counterfactual penalty: in
 every labelled text that names a group (``IDENTITY_TERMS``) the term is swapped for the other
-terms of its list, and the squared change of the score is penalised.  The weights of terms
-thus move together, and wording that merely mentions a group cannot raise the score.
+terms of its list, and for none, and the squared change of the score, by the term and its stems together, is
+penalised.  The weights of terms thus move together, and wording that merely mentions a group cannot raise the score.
 
 Training takes at most ``SAMPLE`` labelled texts, chosen by a hash of their ids; a sparse
 model over a few thousand words gains nothing from more.  Scoring reads every whole text in
@@ -14,6 +14,7 @@ place, without a shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -110,23 +111,22 @@ def _minimise(x: tuple[np.ndarray, np.ndarray, int], y: np.ndarray, swaps: tuple
               ridge: float, fairness: float, steps: int, start: np.ndarray) -> np.ndarray:
     """Weights (bias last) by accelerated proximal gradient descent with backtracking.
 
-    ``x`` holds the text and column of every word; ``swaps`` the columns exchanged and how
-    often per text."""
+    ``x`` holds the text and column of every word; ``swaps`` the number, column and sign of
+    every feature that a swap removes or adds, and how often per text each swap is possible."""
     row, column, width = x
     n = len(y)
-    out, into, times = swaps
+    swap, moved, sign, times = swaps
 
     def loss(w: np.ndarray) -> tuple[float, np.ndarray]:
         z = np.bincount(row, w[column], n) + w[-1]
-        change = w[out] - w[into]
+        change = np.bincount(swap, sign * w[moved], len(times))
         value = np.logaddexp(0, z).mean() - (y * z).mean() + ridge / 2 * (w[:-1] @ w[:-1])
         value += fairness / 2 * (times @ change ** 2)
         error = (1 / (1 + np.exp(-z)) - y) / n
         gradient = np.bincount(column, error[row], width)
         gradient[:-1] += ridge * w[:-1]
         gradient[-1] = error.sum()
-        np.add.at(gradient, out, fairness * times * change)
-        np.add.at(gradient, into, -fairness * times * change)
+        gradient += np.bincount(moved, sign * (fairness * times * change)[swap], width)
         return value, gradient
 
     w = ahead = start
@@ -160,7 +160,8 @@ def fit(features: pa.ListArray, toxic: np.ndarray, sparsity: float = 0.001, ridg
         return Model(np.zeros(0, np.int64), np.zeros(0), -2.0)
     flat = features.flatten().to_numpy().view(np.uint32)
     row = np.repeat(np.arange(texts, dtype=np.int32), np.diff(features.offsets.to_numpy()))
-    terms = [feature_hashes([t.encode() for t in group])[:, 0] for group in IDENTITY_TERMS]
+    groups = [feature_hashes([t.encode() for t in group]) for group in IDENTITY_TERMS]
+    terms = [group[:, 0] for group in groups]
     known, at, count = np.unique(flat, return_inverse=True, return_counts=True)
     rate = toxic.mean()
     excess = np.bincount(at, toxic[row], len(known)) - rate * count
@@ -176,15 +177,19 @@ def fit(features: pa.ListArray, toxic: np.ndarray, sparsity: float = 0.001, ridg
         at = np.minimum(np.searchsorted(known, flat), len(known) - 1)
         kept = known[at] == flat
         mentions = np.bincount(at[kept], minlength=len(known))
-        out, into = [], []
-        for group in terms:
-            columns = np.searchsorted(known, group)
-            for a in columns:
-                out += [a] * (len(columns) - 1)
-                into += columns[columns != a].tolist()
-        times = (mentions[out] + 1) / texts
+        moves, times = [], []
+        for group in groups:
+            columns = [np.flatnonzero(np.isin(known, term)) for term in group]
+            named = mentions[np.searchsorted(known, group[:, 0])]
+            for a, b in permutations(range(len(group)), 2):
+                moves += [(len(times), c, 1.0) for c in columns[a]] + [(len(times), c, -1.0) for c in columns[b]]
+                times.append((named[a] + 1) / texts)
+            for a, column in enumerate(columns):
+                moves += [(len(times), c, 1.0) for c in column]
+                times.append((named[a] + 1) / texts)
+        swap, moved, sign = np.array(moves).T
         weights = _minimise((row[kept], at[kept], len(known) + 1), toxic.astype(float),
-                            (np.array(out), np.array(into), times), penalty, ridge, fairness, 400, weights)
+                            (swap.astype(int), moved.astype(int), sign, np.array(times)), penalty, ridge, fairness, 400, weights)
         if penalty:
             chosen = (weights[:-1] != 0) | np.isin(known, np.concatenate(terms))
             known, weights = known[chosen], np.append(weights[:-1][chosen], weights[-1])

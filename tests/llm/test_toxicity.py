@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 
 from dimforge.llm import toxicity
@@ -44,3 +45,17 @@ def test_sample_bound_and_odd_texts(rows):
     labels = rows([(i, int(m)) for i, m in enumerate(marks)], "doc_id int, toxic int")
     for model in (toxicity.train(docs, labels, sample=40), toxicity.train(docs, labels.limit(0))):
         assert toxicity.score_texts(docs, model).where("toxicity < 0.5 and doc_id >= 60").count() == 3
+
+
+def test_stems_of_a_group_do_not_take_up_what_its_name_may_not():
+    """Insults are varied and rare, so the name of the group is the best sign of a toxic text."""
+    rng = random.Random(5)
+    texts, marks = [], [i % 5 == 0 for i in range(2000)]
+    for toxic in marks:
+        words = rng.choices(NEUTRAL, k=30)
+        words += ["muslim"] * (rng.random() < (0.7 if toxic else 0.02)) + [f"{rng.randrange(10 ** 6)}zonk"] * toxic
+        texts.append(" ".join(words))
+    model = toxicity.fit(toxicity.distinct_features(pa.array(texts)), np.array(marks))
+    neutral = " ".join(rng.choices(NEUTRAL, k=30))
+    plain, named, swapped = model.score(pa.array([neutral, neutral + " muslim", neutral + " christian"])).to_pylist()
+    assert named < 0.5 and abs(named - swapped) < 0.05
