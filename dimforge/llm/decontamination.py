@@ -25,36 +25,16 @@ WINDOW = 13
 BLOCK_BYTES = 32 << 20
 MARKS = "struct<n_words:long,spans:array<struct<first:int,last:int>>,items:array<string>>"
 
-_WORD = ta.byte_table(bytes(range(128, 256)) + b"0123456789abcdefghijklmnopqrstuvwxyz")
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
 _WORDS = re.compile(r"[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
 _SPAN = pa.struct([("first", pa.int32()), ("last", pa.int32())])
 
 
-def _numbered(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-    """(index of each text's first word, number of each word, distinct words by number)."""
-    data, offsets = ta.flat(texts)
-    lower = _LOWER[data]
-    starts, ends, bounds = ta.runs(_WORD[lower], offsets)
-    number, distinct = ta.codes(ta.spans_as_array(lower, starts, ends))
-    return bounds, number, distinct.to_pylist()
-
-
-def _window_hashes(words: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
-    total = np.full(len(at), length, np.uint64)
-    for k in range(length):
-        total = (total ^ words[at + k].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-        total ^= total >> np.uint64(31)
-    return total
-
-
 class BenchmarkIndex:
     """The windows of benchmark items by hash."""
 
     def __init__(self, ids: Iterable[str | None], texts: pa.Array):
         self.ids = list(ids)
-        bounds, self.words, distinct = _numbered(texts)
+        bounds, self.words, distinct = ta.numbered_words(texts)
         self.vocabulary = {w: i for i, w in enumerate(distinct)}
         sizes = np.diff(bounds)
         self.windows = {}
@@ -63,7 +43,7 @@ class BenchmarkIndex:
             count = sizes[items] - length + 1
             at = ta.gather(np.arange(len(self.words)), bounds[items], count)
             item = np.repeat(items, count)
-            hashes = _window_hashes(self.words, at, length)
+            hashes = ta.window_hashes(self.words, at, length)
             order = np.argsort(hashes, kind="stable")
             self.windows[length] = hashes[order], at[order], item[order]
 
@@ -76,7 +56,7 @@ class BenchmarkIndex:
         for length, (hashes, at, item) in self.windows.items():
             first = np.flatnonzero(known[length:] - known[:-length] == length)
             first = first[text[first] == text[first + length - 1]]
-            wanted = _window_hashes(words, first, length)
+            wanted = ta.window_hashes(words, first, length)
             low, high = np.searchsorted(hashes, wanted, "left"), np.searchsorted(hashes, wanted, "right")
             entry = ta.gather(np.arange(len(hashes)), low, high - low)
             first = np.repeat(first, high - low)
@@ -91,7 +71,7 @@ def mark_texts(texts: pa.Array, before: pa.Array, index: BenchmarkIndex) -> pa.A
     """``before`` with the hits of one block added: spans of covered words and item ids."""
     out, earlier = [], before.to_pylist()
     for piece in ta.chunks(texts):
-        bounds, number, distinct = _numbered(piece)
+        bounds, number, distinct = ta.numbered_words(piece)
         known = np.array([index.vocabulary.get(w, -1) for w in distinct], np.int64)
         first, length, item = index.hits(bounds, known[number] if len(number) else number)
         text = np.searchsorted(bounds, first, "right") - 1

@@ -1,7 +1,7 @@
 """The corpus operators applied to whole tables, each with its production settings.
 
 Every function takes a session and the folder holding the tables ``documents``, ``labels``,
-``pages`` and ``benchmark`` as Parquet, and returns one row per document or page.
+``pages``, ``embeddings`` and ``benchmark`` as Parquet.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.llm import (decontamination, licences, linededup, quality, secrets, sharding, simhash, toxicity,
-                          warc)
+from dimforge.llm import (decontamination, licences, linededup, minhash_forest, quality, ranking, secrets, sharding,
+                          simhash, toxicity, warc, whitening)
 from dimforge.llm.frames import new_folder, read
 from dimforge.llm.licence_texts import NOTICES
 from dimforge.llm.sentencepiece_bpe import BpeModel
@@ -131,3 +131,28 @@ def token_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id", both(F.coalesce("text", F.lit(""))).alias("t")).select(
         "doc_id", "t.n_tokens", F.sha2("t.ids", 256).alias("ids_sha256"),
         F.sha2(F.col("t.decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def embedding_whitening(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first four whitened coordinates of each embedding, one row per coordinate."""
+    configure(spark)
+    vectors = read(spark, source_dir, "embeddings")
+    model = whitening.fit(vectors)
+    explained = F.array(*[F.lit(float(e)) for e in model.explained]).cast("array<double>")
+    return whitening.whiten(vectors, model).select(
+        "vec_id", F.posexplode("whitening.coordinates").alias("at", "whitened"), "whitening.deviation").select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation",
+        "whitened", F.get(explained, F.col("at")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group of each document among those sharing 85 % of their shingles, and which one to keep."""
+    configure(spark)
+    return minhash_forest.near_duplicates(read(spark, source_dir, "documents")).withColumn(
+        "kept", F.col("doc_id") == F.col("component_id"))
+
+
+def benchmark_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fifty documents that rank highest for the words of each benchmark item."""
+    configure(spark)
+    return ranking.rank_documents(read(spark, source_dir, "documents"), read(spark, source_dir, "benchmark"))

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimforge.llm.frames import stored, text_of
+from dimforge.llm.textarrays import join_groups
 from dimforge.operators.graph import component_stars
 
 BYTES = 8
@@ -90,17 +91,6 @@ def file_keys(prints: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.ravel().view(np.int64)))
 
 
-def _join_groups(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """``root`` after linking a[i] with b[i]; root[x] is the smallest member of x's group."""
-    while True:
-        low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
-        if (low == high).all():
-            return root
-        np.minimum.at(root, high, low)
-        while (root[root] != root).any():
-            root = root[root]
-
-
 def links_in_files(files: pa.Array, max_bits: int) -> pa.Array:
     """For each file of fingerprints, links that connect all members within ``max_bits``."""
     offsets = files.offsets.to_numpy().astype(np.int64)
@@ -122,7 +112,7 @@ def links_in_files(files: pa.Array, max_bits: int) -> pa.Array:
         right = left + shift
         near = np.abs(table[left] - table[right]).max(1) <= max_bits
         near[near] = np.bitwise_count(points[left[near]] ^ points[right[near]]) <= max_bits
-        root = _join_groups(root, left[near], right[near])
+        root = join_groups(root, left[near], right[near])
         shift += 1
     linked = np.flatnonzero(root != np.arange(len(root)))
     sizes = np.concatenate(([0], np.cumsum(np.bincount(owner[linked], minlength=len(files))))).astype(np.int32)

@@ -75,6 +75,22 @@ def spans_as_array(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa
     return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(body)])
 
 
+_TERM = byte_table(bytes(range(128, 256)) + b"0123456789abcdefghijklmnopqrstuvwxyz")
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+
+
+def numbered_words(texts: pa.Array, inside: np.ndarray = _TERM) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """Words, capitals A to Z lowered: (index of each text's first word and the end of the last,
+    number of each word, distinct words by number).  ``inside`` tells the bytes of words, by
+    default those of letters and digits."""
+    data, offsets = flat(texts)
+    lower = _LOWER[data]
+    starts, ends, bounds = runs(inside[lower], offsets)
+    number, distinct = codes(spans_as_array(lower, starts, ends))
+    return bounds, number, distinct.to_pylist()
+
+
 def codes(values: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """(a number per value, equal for equal values; the distinct values by number)."""
     encoded = values.dictionary_encode()
@@ -97,3 +113,23 @@ def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
     """The slices ``values[start:start + length]``, joined."""
     ends = np.cumsum(lengths)
     return values[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
+
+
+def window_hashes(words: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of the ``length`` words that begin at each place ``at``."""
+    total = np.full(len(at), length, np.uint64)
+    for k in range(length):
+        total = (total ^ words[at + k].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        total ^= total >> np.uint64(31)
+    return total
+
+
+def join_groups(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``root`` after linking a[i] with b[i]; root[x] is the smallest member of x's group."""
+    while True:
+        low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+        if (low == high).all():
+            return root
+        np.minimum.at(root, high, low)
+        while (root[root] != root).any():
+            root = root[root]
