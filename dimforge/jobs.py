@@ -14,13 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimforge.model import TYPED_SCHEMA
 from dimforge.operators import quality
 from dimforge.plans import reports
 from dimforge.plans.warehouse import (
-    Published, current_version, read_version, refresh, row_counts, typed_rows,
+    Published, current_version, read_version, refresh, row_counts, write_typed,
 )
-from dimforge.session import configure, size_partitions, work_dir
-from dimforge.sources.files import fingerprint, latest_load
+from dimforge.session import configure, work_dir
+from dimforge.sources.files import fingerprint, latest_load, new_load
 from dimforge.sources.staging import read_staging
 
 
@@ -30,14 +31,23 @@ def sale_rows_path(source_dir: str) -> str:
 
 def staging(spark: SparkSession, source_dir: str) -> DataFrame:
     configure(spark)
-    size_partitions(spark, [sale_rows_path(source_dir)])
     return read_staging(spark, sale_rows_path(source_dir))
 
 
+def typed_folder(spark: SparkSession, source_dir: str) -> str:
+    """The folder with the typed staging rows of this source, which are written once."""
+    root = work_dir(spark, "typed", fingerprint(spark, [sale_rows_path(source_dir)]))
+    folder = latest_load(spark, root)
+    if folder is None:
+        folder = new_load(root)
+        write_typed(staging(spark, source_dir), folder)
+    return folder
+
+
 def typed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The typed rows written by the refresh that built the published warehouse."""
-    pub = published_warehouse(spark, source_dir)
-    return typed_rows(spark, pub.root, pub.version)
+    """The typed staging rows.  They need not fit the narrower columns of the warehouse."""
+    configure(spark)
+    return spark.read.schema(TYPED_SCHEMA).parquet(typed_folder(spark, source_dir))
 
 
 def warehouse_root(spark: SparkSession, source_dir: str) -> str:
@@ -50,7 +60,7 @@ def published_warehouse(spark: SparkSession, source_dir: str) -> Published:
     root = warehouse_root(spark, source_dir)
     version = current_version(spark, root)
     if version is None:
-        return refresh(spark, staging(spark, source_dir), root)
+        return refresh(spark, staging(spark, source_dir), root, typed_at=typed_folder(spark, source_dir))
     return Published(root, version, read_version(spark, root, version))
 
 
@@ -114,7 +124,7 @@ def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run a full refresh now and return (table_name, rows) of the published version."""
     configure(spark)
     root = warehouse_root(spark, source_dir)
-    return row_counts(refresh(spark, staging(spark, source_dir), root))
+    return row_counts(refresh(spark, staging(spark, source_dir), root, typed_at=typed_folder(spark, source_dir)))
 
 
 def fact_sales_layout(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -283,11 +293,18 @@ def _landing(spark: SparkSession, source_dir: str):
     from dimforge.sources.ingest import read_landing
 
     configure(spark)
-    base = source_dir.rstrip("/")
-    size_partitions(spark, [f"{base}/landing_records.parquet"])
     return read_landing(spark, source_dir)
 
 
+def landing_zone(spark: SparkSession, source_dir: str) -> str:
+    """The folder with the landing records laid out by arrival, which happens once."""
+    from dimforge.sources.landing_zone import laid_out, lay_out
+
+    files, records = _landing(spark, source_dir)
+    root = landing_root(spark, source_dir, "landing-zone")
+    return laid_out(spark, root) or lay_out(files, records, root)
+
+
 def landing_fingerprint(spark: SparkSession, source_dir: str) -> str:
     base = source_dir.rstrip("/")
     return fingerprint(spark, [f"{base}/landing_files.parquet", f"{base}/landing_records.parquet"])
@@ -324,8 +341,10 @@ def csv_batch_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 def ingest_resume_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
     """Resumable delivery ingest; a rerun continues where a stopped run left off."""
     from dimforge.sources.ingest import resumable_ingest
+    from dimforge.sources.landing_zone import read_records
 
-    files, records = _landing(spark, source_dir)
+    files, _ = _landing(spark, source_dir)
+    records = read_records(spark, landing_zone(spark, source_dir))
     return resumable_ingest(files, records, landing_root(spark, source_dir, "ingest-resumable")).rows
 
 
@@ -356,12 +375,20 @@ def sender_rejection_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _offered(spark: SparkSession, source_dir: str):
-    """Clean typed rows of the accepted landing deliveries, and the deliveries."""
+    """Clean typed rows of the accepted landing deliveries, and the deliveries.  The rows are
+    typed once and stored by delivery, so merging one delivery reads only its own."""
     from dimforge.plans.landing_loads import rows_with_delivery
 
     result = _ingested(spark, source_dir)
     accepted = result.status.where(F.col("status") == "accepted").select("delivery_id", "file_name", "arrived_at")
-    return rows_with_delivery(result.status, result.rows), accepted
+    root = landing_root(spark, source_dir, "typed-deliveries")
+    folder = latest_load(spark, root)
+    if folder is None:
+        folder = new_load(root)
+        order = ["delivery_id", "record_no"]
+        rows_with_delivery(result.status, result.rows).repartitionByRange(*order).sortWithinPartitions(
+            *order).write.parquet(folder)
+    return spark.read.parquet(folder), accepted
 
 
 def _copy_of(spark: SparkSession, root: str, job: str) -> str:
@@ -457,7 +484,6 @@ def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_wide_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write one wide row per sale with the attributes of all dimensions, and return the table."""
     from dimforge.plans.wide import sales_wide
-    from dimforge.sources.files import new_load
 
     pub = published_warehouse(spark, source_dir)
     target = new_load(work_dir(spark, "wide", pub.version))

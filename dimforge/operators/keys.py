@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimforge.functions.columns import sort_nulls_last
-from dimforge.session import shuffle_partitions
 
 _POSITION_BITS = 33  # monotonically_increasing_id: partition index above, row index below
 
@@ -51,17 +50,15 @@ def first_row_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str],
 
 
 def dense_ids(df: DataFrame, order: Sequence[str | Column], id_col: str, start: int = 1,
-              materialize: Callable[[DataFrame], DataFrame] = checkpoint,
-              partitions: int | None = None) -> DataFrame:
+              materialize: Callable[[DataFrame], DataFrame] = checkpoint) -> DataFrame:
     """Add ``id_col`` numbering rows start, start+1, ... in ascending ``order``
     (NULLs last).  Equal to a global row_number, computed without one task seeing
-    all rows."""
-    spark = df.sparkSession
+    all rows.  The number of partitions is left to adaptive execution, so a few rows
+    end up in one or two, however large the tables they came from."""
     cols = [c if isinstance(c, Column) else F.col(c) for c in order]
     sort = sort_nulls_last(cols)
-    n = partitions or shuffle_partitions(spark)
     ranged = (
-        df.repartitionByRange(n, *sort)
+        df.repartitionByRange(*sort)
         .sortWithinPartitions(*sort)
         .withColumn("_pos", F.monotonically_increasing_id())
     )

@@ -24,7 +24,7 @@ from dimforge.operators.keys import checkpoint, dense_ids, insert_if_absent
 from dimforge.plans import dimensions as dims
 from dimforge.plans.facts import FACT_ORDER, fact_rows
 from dimforge.plans.warehouse import (
-    FACT_LAYOUT_KEYS, commit, current_version, merge_log, new_version, read_segments, run_concurrently,
+    FACT_LAYOUT_KEYS, commit, current_version, merge_log, new_version, read_delivered, read_segments, run_concurrently,
     version_record, write_fact_layout,
 )
 
@@ -80,15 +80,11 @@ class Draft:
         folder = f"{self.folder}/delivered"
         typed.select(*DELIVERED).write.mode("errorifexists").parquet(folder)
         self.log.delivered.append(folder)
-        typed = self._delivered([folder])
+        typed = read_delivered(self.spark, [folder])
         for wave in LOAD_WAVES[:-1]:
             run_concurrently({name: partial(self._insert, name, typed) for name in wave})
         self._append_sales(typed)
 
-    def _delivered(self, folders: list[str]) -> DataFrame:
-        fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TYPED_SCHEMA)
-        return self.spark.read.schema(f"delivery_id bigint, record_no bigint, {fields}").parquet(*folders)
-
     def _insert(self, name: str, typed: DataFrame) -> None:
         stored, candidates = self.table(name), self._candidates(name, typed)
         if name == "dim_date":
@@ -119,7 +115,7 @@ class Draft:
         gone = [i for i in ids if i in self.counted()]
         if not gone:
             return
-        delivered = self._delivered(self.log.delivered)
+        delivered = read_delivered(self.spark, self.log.delivered)
         self.log.deliveries |= {i: (*self.log.deliveries[i][:3], False) for i in gone}
         out = delivered.where(F.col("delivery_id").isin(gone))
         rest = delivered.where(F.col("delivery_id").isin(self.counted()))

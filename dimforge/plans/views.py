@@ -7,21 +7,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.plans.warehouse import Published, read_fact_layout, typed_rows
+from dimforge.plans.warehouse import Published, typed_rows
 
 TYPED_VIEW = "v_mock_data_norm"
 
 
 def open_views(spark: SparkSession, published: Published) -> list[str]:
-    """Register temporary views of the nine tables and of the typed staging rows they were
-    built from, all of one version; returns their names.
+    """Register temporary views of the nine tables and of the typed rows behind their
+    sales, all of one version, be it from a refresh, a merge or its upkeep; returns their names.
 
     Versions are never rewritten, so the views keep showing this one when another is
     published; opening them again shows the newest."""
-    frames = dict(published.tables)
-    frames["fact_sales"] = read_fact_layout(
-        spark, f"{published.root}/versions/{published.version}/fact_sales")
-    frames[TYPED_VIEW] = typed_rows(spark, published.root, published.version)
+    frames = {**published.tables, TYPED_VIEW: typed_rows(spark, published.root, published.version)}
     for name, df in frames.items():
         df.createOrReplaceTempView(name)
     return sorted(frames)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimforge.functions.columns import year_of_date_key
-from dimforge.model import TABLES, WAREHOUSE_SCHEMAS
+from dimforge.model import TABLES, TYPED_SCHEMA, WAREHOUSE_SCHEMAS
 from dimforge.operators import quality
 from dimforge.plans import dimensions as dims
 from dimforge.plans.facts import fact_sales
@@ -114,16 +114,33 @@ def run_concurrently(tasks: Mapping[str, Callable[[], DataFrame]]) -> dict[str,
         return {k: fut.result() for k, fut in futures.items()}
 
 
+def write_typed(staging: DataFrame, path: str) -> DataFrame:
+    """Type the staging rows once for all loads.  Every column is written, so any value that
+    can't be typed fails here."""
+    return _write(type_strict(spread(staging)), path)
+
+
 def typed_rows(spark: SparkSession, root: str, version: str) -> DataFrame:
-    """The typed staging rows that a full refresh was built from."""
-    return spark.read.parquet(_table_path(root, version, TYPED))
+    """The typed rows behind the sales of a version: those of the last refresh, and those of the
+    deliveries merged since that still count."""
+    record = committed_versions(spark, root).where(F.col("version") == version)
+    row = record.first()
+    rows = spark.read.schema(TYPED_SCHEMA).parquet(row.typed)
+    if not row.delivered:
+        return rows
+    counted = record.select(F.inline("deliveries")).where("counted").select("delivery_id")
+    return rows.unionByName(read_delivered(spark, list(row.delivered)).join(
+        counted, "delivery_id", "left_semi").select(*rows.columns))
+
+
+def read_delivered(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """Typed rows that merges have added, with their delivery and record."""
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TYPED_SCHEMA)
+    return spark.read.schema(f"delivery_id bigint, record_no bigint, {fields}").parquet(*folders)
 
 
-def build_tables(spark: SparkSession, staging: DataFrame, root: str, version: str,
-                 loaded_at: dt.datetime) -> dict[str, DataFrame]:
-    """Type, then build and write all nine tables of one version; returns them as read back."""
-    # Written once for all loads.  Every column is evaluated, so any untypable value fails here.
-    typed = _write(type_strict(spread(staging)), _table_path(root, version, TYPED))
+def build_tables(typed: DataFrame, root: str, version: str, loaded_at: dt.datetime) -> dict[str, DataFrame]:
+    """Build and write all nine tables of one version; returns them as read back."""
 
     def put(name: str, build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
         return lambda: _write(build(), _table_path(root, version, name))
@@ -151,7 +168,7 @@ COMMIT_SCHEMA = (
     "version string, parent string, loaded_at timestamp, "
     "tables array<struct<table_name:string,rows:bigint,paths:array<string>>>, "
     "deliveries array<struct<delivery_id:bigint,file_name:string,arrived_at:timestamp,counted:boolean>>, "
-    "delivered array<string>, hidden array<bigint>, recovered array<string>, last_sale_id bigint"
+    "delivered array<string>, hidden array<bigint>, recovered array<string>, last_sale_id bigint, typed string"
 )
 
 
@@ -163,18 +180,19 @@ class MergeLog:
     counted), the last false for one that was rejected, replaced or taken back.  ``delivered``
     names the folders with their typed rows, ``recovered`` those listing records loaded after
     typing had rejected them, and ``hidden`` the deliveries whose sales are still stored but no
-    longer count."""
+    longer count.  ``typed`` is the folder with the typed rows of the last refresh."""
 
     deliveries: dict[int, tuple] = field(default_factory=dict)
     delivered: list[str] = field(default_factory=list)
     hidden: list[int] = field(default_factory=list)
     recovered: list[str] = field(default_factory=list)
     last_sale_id: int = 0
+    typed: str | None = None
 
 
 def merge_log(record) -> MergeLog:
     return MergeLog({d.delivery_id: tuple(d) for d in record.deliveries}, list(record.delivered),
-                    list(record.hidden), list(record.recovered), record.last_sale_id)
+                    list(record.hidden), list(record.recovered), record.last_sale_id, record.typed)
 
 
 def commit(spark: SparkSession, root: str, version: str, tables: Mapping[str, tuple[int, list[str]]],
@@ -184,7 +202,7 @@ def commit(spark: SparkSession, root: str, version: str, tables: Mapping[str, tu
     write job commits, so readers see all nine tables of the version or none."""
     record = spark.createDataFrame(
         [(version, parent, loaded_at, [(t, int(tables[t][0]), list(tables[t][1])) for t in TABLES],
-          list(log.deliveries.values()), log.delivered, log.hidden, log.recovered, log.last_sale_id)],
+          list(log.deliveries.values()), log.delivered, log.hidden, log.recovered, log.last_sale_id, log.typed)],
         COMMIT_SCHEMA,
     )
     record.coalesce(1).write.mode("errorifexists").json(f"{root}/_commits/version={version}")
@@ -247,8 +265,10 @@ def count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
 
 def refresh(spark: SparkSession, staging: DataFrame, root: str,
             loaded_at: dt.datetime | None = None,
-            gate: Callable[[Mapping[str, DataFrame]], None] | None = None) -> Published:
-    """Rebuild and publish the whole warehouse from staging rows.
+            gate: Callable[[Mapping[str, DataFrame]], None] | None = None,
+            typed_at: str | None = None) -> Published:
+    """Rebuild and publish the whole warehouse from staging rows, or from their typed form where
+    ``typed_at`` names a folder that ``write_typed`` wrote.
 
     Raises (and publishes nothing) if a value cannot be typed or rounded, if the
     audit finds a violation, or if ``gate`` (an extra check on the built tables,
@@ -259,7 +279,10 @@ def refresh(spark: SparkSession, staging: DataFrame, root: str,
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     version = new_version()
     try:
-        tables = build_tables(spark, staging, root, version, loaded_at)
+        if typed_at is None:
+            typed_at = _table_path(root, version, TYPED)
+            write_typed(staging, typed_at)
+        tables = build_tables(spark.read.schema(TYPED_SCHEMA).parquet(typed_at), root, version, loaded_at)
         report = [r for r in quality.audit_counts(tables) if r.violations > 0]
         if report:
             raise AuditFailed("warehouse audit failed: " + "; ".join(
@@ -273,7 +296,7 @@ def refresh(spark: SparkSession, staging: DataFrame, root: str,
         raise
     commit(spark, root, version,
            {t: (counts[t], [_table_path(root, version, t)] if counts[t] else []) for t in TABLES}, loaded_at,
-           MergeLog(last_sale_id=counts["fact_sales"]))
+           MergeLog(last_sale_id=counts["fact_sales"], typed=typed_at))
     return Published(root, version, tables)
 
 

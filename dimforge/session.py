@@ -61,30 +61,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder below the shared root, for tables this library stages or publishes."""
     return "/".join([checkpoint_root(spark), "dimforge", *parts])
-
-
-# Compressed input bytes per shuffle partition; text columns expand several times when
-# decoded, so this keeps decoded partitions in the low hundreds of megabytes.
-TARGET_INPUT_BYTES_PER_PARTITION = 64 << 20
-
-
-def size_partitions(spark: SparkSession, paths: list[str]) -> int:
-    """Raise the initial shuffle partition number to match the input size, so large
-    inputs shuffle into partitions that fit executor memory; adaptive execution
-    coalesces them again where they turn out small.  Returns the number in effect."""
-    from dimforge.sources.files import input_bytes
-
-    current = shuffle_partitions(spark)
-    wanted = -(-input_bytes(spark, paths) // TARGET_INPUT_BYTES_PER_PARTITION)
-    if wanted > current:
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(wanted))
-        return wanted
-    return current
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """Partitions for explicit repartitions: the adaptive initial number when set,
-    else ``spark.sql.shuffle.partitions``."""
-    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return max(base, int(initial)) if initial else base

@@ -26,6 +26,7 @@ from dimforge.model import STAGING_COLUMNS
 from dimforge.sources import landing
 from dimforge.operators.keys import dense_ids
 from dimforge.sources.files import exists, latest_load, new_load
+from dimforge.sources.landing_zone import of_deliveries
 
 OUTPUT_COLUMNS = ["file_name", "record_no", *STAGING_COLUMNS]
 
@@ -124,12 +125,12 @@ def resumable_ingest(files: DataFrame, records: DataFrame, root: str, batch_size
         if stop_after is not None and b >= stop_after:
             raise Interrupted(f"stopped after {b} batches")
         lo, hi = b * batch_size + 1, (b + 1) * batch_size
-        batch = numbered.where(F.col("_n").between(lo, hi)).select("delivery_id", "file_name").collect()
+        batch = numbered.where(F.col("_n").between(lo, hi)).select("delivery_id", "file_name", "arrived_at").collect()
         tag = f"{run}-{b:06d}"
         ids = [r.delivery_id for r in batch]
         chosen = spark.createDataFrame([(r.delivery_id, r.file_name) for r in batch],
                                        "delivery_id bigint, file_name string")
-        parsed = landing.data_records(records.where(F.col("delivery_id").isin(ids)))
+        parsed = landing.data_records(of_deliveries(records, batch))
         rows = landing.staging_rows(parsed, chosen).select(F.lit(tag).alias("batch"), *OUTPUT_COLUMNS)
         rows.write.mode("append").parquet(f"{root}/rows")
         spark.createDataFrame([(tag, i) for i in ids], COMMIT_SCHEMA).coalesce(1).write.mode(

@@ -88,3 +88,10 @@ def test_failed_refresh_leaves_previous_version(spark, data_dir, tmp_path):
         a = table.drop("loaded_at") if name == "fact_sales" else table
         b = second.tables[name].drop("loaded_at") if name == "fact_sales" else second.tables[name]
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+
+
+def test_few_rows_are_numbered_in_few_partitions(spark):
+    few = spark.range(0, 100_000, 1, 16).groupBy((F.col("id") % 10).alias("k")).count()
+    numbered = dense_ids(few, ["k"], "n")
+    assert numbered.rdd.getNumPartitions() <= 2
+    assert [(r.n, r.k) for r in numbered.orderBy("n").collect()] == [(i + 1, i) for i in range(10)]

@@ -1,13 +1,17 @@
 """Named access to the warehouse, a blocking audit, and loads that never overwrite."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from dimforge import jobs
 from dimforge.functions.columns import lenient_decimal, lenient_integer
 from dimforge.operators.quality import audit_counts
+from dimforge.plans import dimensions, lookups, merge
 from dimforge.plans.catalog import create_warehouse, insert_select
 from dimforge.plans.learning import weekly_revenue_forecast
+from dimforge.plans.views import TYPED_VIEW, open_views
+from dimforge.plans.warehouse import AuditFailed, Published, read_current, refresh, row_counts
 from dimforge.sources import landing
 
 
@@ -27,6 +31,61 @@ def test_report_in_plain_sql(spark, source):
     assert filled["fact_sales", "sale_id"] == spark.table("v_mock_data_norm").count()
 
 
+def test_views_follow_merges_and_their_upkeep(spark, source):
+    root = jobs._copy_of(spark, jobs.merged_warehouse(spark, source), "views")
+    last = jobs._offered(spark, source)[1].orderBy(F.desc("arrived_at")).first().delivery_id
+    rows = []
+    for change in (lambda: None, lambda: merge.take_back(spark, root, last), lambda: merge.compact(spark, root)):
+        change()
+        published = read_current(spark, root)
+        names = open_views(spark, published)
+        assert len(names) == 10
+        assert {r.table_name: r.rows for r in row_counts(published).collect()} == {
+            n: spark.table(n).count() for n in names if n != TYPED_VIEW}
+        assert spark.table(TYPED_VIEW).count() == spark.table("fact_sales").count()
+        rows.append(spark.table("fact_sales").count())
+    assert jobs.fact_sales(spark, source).count() < rows[1] == rows[2] < rows[0]
+
+
+def test_a_price_too_large_for_the_warehouse_can_be_typed(spark, source, tmp_path):
+    staged = spark.read.parquet(f"{source}/sale_rows.parquet").limit(50)
+    staged.withColumn("product_price", F.lit("99999999999")).write.parquet(f"{tmp_path}/sale_rows.parquet")
+    assert {int(r.product_price) for r in jobs.typed_staging(spark, str(tmp_path)).collect()} == {99999999999}
+    assert jobs.typed_numeric_profile(spark, str(tmp_path)).count() > 0
+    with pytest.raises(Exception, match="(?i)decimal|overflow|NUMERIC_VALUE_OUT_OF_RANGE"):
+        jobs.warehouse_refresh(spark, str(tmp_path)).count()
+
+
+def test_a_violation_stops_the_refresh(spark, source, tmp_path, monkeypatch):
+    rows = jobs.staging(spark, source).limit(200)
+    first = refresh(spark, rows, str(tmp_path))
+    # Numbers every store 1.
+    monkeypatch.setattr(dimensions, "dim_store", lambda typed: dimensions.store_candidates(typed).select(
+        F.lit(1).cast("bigint").alias("store_id"), "*").select(*first.tables["dim_store"].columns))
+    with pytest.raises(AuditFailed, match="dim_store"):
+        refresh(spark, rows, str(tmp_path))
+    assert read_current(spark, str(tmp_path)).version == first.version
+
+
+@pytest.mark.parametrize("key", lookups.KEYS)
+def test_a_lookup_reads_few_row_groups(spark, data_dir, tmp_path, key):
+    published = jobs.published_warehouse(spark, str(data_dir / "sf0.1"))
+    published = Published(str(tmp_path), published.version, published.tables)
+    lookups.write_lookups(spark, published, row_group_bytes=4096)
+    value = published.tables["fact_sales"].where(F.col(key).isNotNull()).groupBy(key).count().orderBy("count", key).first()[key]
+    found = lookups.sales_with(spark, published, key, value)
+    want = published.tables["fact_sales"].where(F.col(key) == value)
+    assert found.exceptAll(want).count() == 0 and want.count() == found.count() > 0
+    groups = [g for p in (tmp_path / "lookups").rglob(f"{key}/*/*.parquet") for g in _ranges(p, key)]
+    assert len(groups) > 20 and sum(low <= value <= high for low, high in groups) <= 2
+
+
+def _ranges(path, column):
+    meta = pq.ParquetFile(path).metadata
+    at = meta.schema.to_arrow_schema().get_field_index(column)
+    return [(s.min, s.max) for s in (meta.row_group(i).column(at).statistics for i in range(meta.num_row_groups))]
+
+
 def test_one_date_reads_one_year(spark, source):
     jobs.warehouse_sql_views(spark, source)
     plan = spark.sql("SELECT * FROM fact_sales WHERE sale_date_key = 20220105")._jdf.queryExecution().toString()
