@@ -30,7 +30,7 @@ _SPAN = pa.struct([("first", pa.int32()), ("last", pa.int32())])
 
 
 class BenchmarkIndex:
-    """The windows of benchmark items by hash."""
+    """The distinct windows of benchmark items by hash, and the items that hold each."""
 
     def __init__(self, ids: Iterable[str | None], texts: pa.Array):
         self.ids = list(ids)
@@ -42,29 +42,39 @@ class BenchmarkIndex:
             items = np.flatnonzero(sizes >= WINDOW if length == WINDOW else sizes == length)
             count = sizes[items] - length + 1
             at = ta.gather(np.arange(len(self.words)), bounds[items], count)
-            item = np.repeat(items, count)
-            hashes = ta.window_hashes(self.words, at, length)
+            same = self.words[at]
+            for k in range(1, length):
+                same = ta.combined(same, self.words[at + k])
+            _, first, window = np.unique(same, return_index=True, return_inverse=True)
+            held, item = np.divmod(np.unique(window * len(self.ids) + np.repeat(items, count)), len(self.ids))
+            hashes = ta.window_hashes(self.words, at[first], length)
             order = np.argsort(hashes, kind="stable")
-            self.windows[length] = hashes[order], at[order], item[order]
+            self.windows[length] = (hashes[order], at[first][order], order,
+                                    np.searchsorted(held, np.arange(len(first) + 1)), item)
 
-    def hits(self, bounds: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(first word, length, item) of every occurrence of a window in texts of known words;
-        ``words`` holds vocabulary numbers, -1 for other words."""
-        found = [(np.zeros(0, np.int64),) * 3]
+    def hits(self, bounds: np.ndarray, words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """(first word, window) of every occurrence of a window of ``length`` in texts of known
+        words; ``words`` holds vocabulary numbers, -1 for other words."""
+        hashes, at, window, _, _ = self.windows[length]
         known = np.concatenate(([0], np.cumsum(words >= 0)))
         text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        for length, (hashes, at, item) in self.windows.items():
-            first = np.flatnonzero(known[length:] - known[:-length] == length)
-            first = first[text[first] == text[first + length - 1]]
-            wanted = ta.window_hashes(words, first, length)
-            low, high = np.searchsorted(hashes, wanted, "left"), np.searchsorted(hashes, wanted, "right")
-            entry = ta.gather(np.arange(len(hashes)), low, high - low)
-            first = np.repeat(first, high - low)
-            same = np.ones(len(first), bool)
-            for k in range(length):
-                same &= words[first + k] == self.words[at[entry] + k]
-            found.append((first[same], np.full(same.sum(), length), item[entry[same]]))
-        return tuple(np.concatenate(c) for c in zip(*found))
+        first = np.flatnonzero(known[length:] - known[:-length] == length)
+        first = first[text[first] == text[first + length - 1]]
+        wanted = ta.window_hashes(words, first, length)
+        low, high = np.searchsorted(hashes, wanted, "left"), np.searchsorted(hashes, wanted, "right")
+        entry = ta.gather(np.arange(len(hashes)), low, high - low)
+        first = np.repeat(first, high - low)
+        same = np.ones(len(first), bool)
+        for k in range(length):
+            same &= words[first + k] == self.words[at[entry] + k]
+        return first[same], window[entry[same]]
+
+    def items_with(self, length: int, windows: np.ndarray) -> set[str]:
+        """Ids of the items that hold any of the given windows."""
+        _, _, _, bounds, items = self.windows[length]
+        own = np.unique(windows)
+        found = np.unique(ta.gather(items, bounds[own], bounds[own + 1] - bounds[own]))
+        return {self.ids[i] for i in found.tolist()} - {None}
 
 
 def mark_texts(texts: pa.Array, before: pa.Array, index: BenchmarkIndex) -> pa.Array:
@@ -73,18 +83,20 @@ def mark_texts(texts: pa.Array, before: pa.Array, index: BenchmarkIndex) -> pa.A
     for piece in ta.chunks(texts):
         bounds, number, distinct = ta.numbered_words(piece)
         known = np.array([index.vocabulary.get(w, -1) for w in distinct], np.int64)
-        first, length, item = index.hits(bounds, known[number] if len(number) else number)
-        text = np.searchsorted(bounds, first, "right") - 1
-        order = np.argsort(text, kind="stable")
-        edges = np.searchsorted(text[order], np.arange(len(piece) + 1))
+        words = known[number] if len(number) else number
+        found = []
+        for length in index.windows:
+            first, window = index.hits(bounds, words, length)
+            found.append((length, first, window, np.searchsorted(first, bounds)))
         for t in range(len(piece)):
             marks = earlier[len(out)]
             spans, items = [(s["first"], s["last"]) for s in marks["spans"]], set(marks["items"])
-            own = order[edges[t]:edges[t + 1]]
-            if len(own):
-                start = first[own] - bounds[t]
-                spans += list(set(zip(start.tolist(), (start + length[own] - 1).tolist())))
-                items |= {index.ids[i] for i in set(item[own].tolist())} - {None}
+            for length, first, window, edges in found:
+                own = slice(edges[t], edges[t + 1])
+                if edges[t] < edges[t + 1]:
+                    start = np.unique(first[own] - bounds[t])
+                    spans += zip(start.tolist(), (start + length - 1).tolist())
+                    items |= index.items_with(length, window[own])
             merged: list[list[int]] = []
             for a, b in sorted(spans):
                 if merged and a <= merged[-1][1] + 1:
@@ -97,9 +109,9 @@ def mark_texts(texts: pa.Array, before: pa.Array, index: BenchmarkIndex) -> pa.A
                                     ("items", pa.list_(pa.string()))]))
 
 
-def mark_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text",
-                            item_id: str = "item_id", item_text: str = "text") -> DataFrame:
-    """``docs`` with a struct column ``benchmark``: ``n_words``, ``spans`` (first and last word of
+def mark_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
+                            item_text: str = "text", marks: str = "benchmark") -> DataFrame:
+    """``docs`` with a struct column ``marks``: ``n_words``, ``spans`` (first and last word of
     every covered stretch) and ``items``, the ids of the items found, as sorted strings.
 
     A column of that name is replaced.  NULL texts have no words and items without words match
@@ -110,13 +122,13 @@ def mark_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "
     blocks = size // BLOCK_BYTES + 1
     nothing = F.struct(F.lit(0).cast("long").alias("n_words"), F.array().cast("array<struct<first:int,last:int>>").alias("spans"),
                        F.array().cast("array<string>").alias("items"))
-    marked = docs.withColumn("benchmark", nothing)
+    marked = docs.withColumn(marks, nothing)
     for block in range(blocks):
         table = items.where(F.pmod(F.xxhash64("text", "id"), F.lit(blocks)) == block).toArrow()
         index = spark.sparkContext.broadcast(
             BenchmarkIndex(table["id"].to_pylist(), pa.array(table["text"].to_pylist(), pa.string())))
         scan = F.arrow_udf(lambda t, b, index=index: mark_texts(t, b, index.value), MARKS)
-        marked = marked.withColumn("benchmark", scan(text_of(marked, text), "benchmark"))
+        marked = marked.withColumn(marks, scan(text_of(marked, text), marks))
         if block < blocks - 1:
             marked = stored(marked, "benchmark-marks")
     return marked
@@ -154,8 +166,9 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text
                         spans_only: bool = False) -> DataFrame:
     """``docs`` without its contaminated documents or, with ``spans_only``, with all documents
     but without the benchmark passages in their texts."""
-    marked = mark_benchmark_passages(docs, benchmark, text)
+    marks = "_benchmark_marks"
+    marked = mark_benchmark_passages(docs, benchmark, text, marks=marks)
     if not spans_only:
-        return marked.where(~is_contaminated()).drop("benchmark")
+        return marked.where(~is_contaminated(marks)).drop(marks)
     cut = F.arrow_udf(cut_spans, "string")
-    return marked.withColumn(text, cut(text, "benchmark.spans")).drop("benchmark")
+    return marked.withColumn(text, cut(text, f"{marks}.spans")).drop(marks)

@@ -3,11 +3,13 @@
 Three patterns report on their own: assignments to names such as ``password``, access key
 identifiers and long hexadecimal strings.  Beyond them there are parts that mean little
 alone: user or client names, random-looking strings and service addresses.  Such a weak part
-is reported only if a complementary part lies in the same scope: a secret needs an identifier or an address, and either of these needs a secret.  Spans
-of the fixed patterns count as parts too.
+is reported only if a complementary part lies in the same scope: a secret needs an identifier
+or an address, and either of these needs a secret.  Spans of the fixed patterns count as parts
+too.  Parts must be separate: a random-looking piece of an address is a piece of that address.
+An address with a name and a password before its host holds all parts by itself.
 
-A scope is a paragraph, so parts never have to be joined across texts: the spans of a text
-are joined by the number of their paragraph where the text is.
+A scope is a paragraph, which ends at a blank line, so parts never have to be joined across
+texts: the spans of a text are joined by the number of their paragraph where the text is.
 """
 
 from __future__ import annotations
@@ -41,6 +43,8 @@ _PARTS = {
 # Keys in base64, also in its form for addresses; forty characters of mixed kind always count.
 _KEY = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
 _FORTY = re.compile(r"(?<![A-Za-z0-9+/])(?=[a-z+/]*[A-Z0-9])(?=[A-Z0-9+/]*[a-z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/])")
+_LOGIN = re.compile(r"[^:]+://[^/:@]+:[^/@]+@")
+_BLANK_LINE = re.compile(r"(?:\r\n?+|\n)[^\S\r\n]*(?=[\r\n])")
 _CHANGE = re.compile(r"[a-z](?=[A-Z0-9])|[A-Z](?=[0-9])|[0-9](?=[A-Za-z])")
 
 Span = tuple[int, int, str]
@@ -73,19 +77,20 @@ def random_spans(text: str) -> list[tuple[int, int]]:
 
 def linked_spans(text: str, base: list[Span]) -> list[Span]:
     """Weak parts with a complementary part in their paragraph, none overlapping a span of ``base``."""
-    weak = [(*m.span(), kind) for kind, pattern in _PARTS.items() for m in pattern.finditer(text)]
-    weak += [(*span, "secret") for span in random_spans(text)]
     taken = _merged(base)
-    weak = [w for w in weak if not _overlaps(taken, w)]
+    named = [(*m.span(), kind) for kind, pattern in _PARTS.items() for m in pattern.finditer(text)]
+    named = [w for w in sorted(named) if not _overlaps(taken, w)]
+    taken = _merged(sorted(base + named))
+    weak = named + [(*s, "secret") for s in random_spans(text) if not _overlaps(taken, (*s, "secret"))]
     if not weak:
         return []
-    breaks = [m.start() for m in re.finditer("\n\n", text)]
+    breaks = [m.start() for m in _BLANK_LINE.finditer(text)]
     present = {(ROLES[kind], bisect_left(breaks, start)) for start, _, kind in base + weak}
     out = []
     for part in weak:
         role = ROLES[part[2]]
         partners = ("identifier", "address") if role == "secret" else ("secret",)
-        if any((p, bisect_left(breaks, part[0])) in present for p in partners):
+        if any((p, bisect_left(breaks, part[0])) in present for p in partners) or _LOGIN.match(text, *part[:2]):
             out.append(part)
     return sorted(out, key=_order)
 

@@ -24,10 +24,10 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimforge.llm.frames import stored, text_of
+from dimforge.llm.frames import look_up, stored, text_of
 from dimforge.llm.textarrays import join_groups
 from dimforge.operators.graph import component_stars
 
@@ -132,37 +132,50 @@ def near_links(points: DataFrame, max_bits: int) -> DataFrame:
     return files.select(F.explode(find("members")).alias("link")).select("link.*").distinct()
 
 
+ROW = ["row_a", "row_b"]  # 128 bits that tell rows apart by id and text
+
+
+def _row_key(doc_id: Column, text: Column) -> list[Column]:
+    return [F.xxhash64(doc_id, text).alias(ROW[0]), F.xxhash64(text, doc_id, F.lit(1)).alias(ROW[1])]
+
+
+def _grouped(prints: DataFrame, max_bits: int) -> DataFrame:
+    """One row per fingerprint: ``fp``, ``copies`` and of its whole group ``component_id``, the
+    smallest id, and ``chosen``, the document to keep."""
+    points = stored(prints.groupBy("fp").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("low"),
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *ROW)).alias("best")), "points")
+    stars = component_stars(near_links(points.select("fp"), max_bits))
+    rooted = points.join(stars, F.col("fp") == F.col("src"), "left").withColumn("root", F.coalesce("dst", "fp"))
+    groups = rooted.groupBy("root").agg(F.min("low").alias("component_id"), F.min("best").alias("chosen"))
+    return rooted.join(groups, "root").select("fp", "copies", "component_id", "chosen", "root")
+
+
+def _prints(docs: DataFrame, shingle: int, doc_id: str, text: str) -> DataFrame:
+    return stored(docs.select(
+        docs[doc_id].alias("doc_id"),
+        F.arrow_udf(lambda t: fingerprints(t, shingle), "long")(text_of(docs, text)).alias("fp"),
+        *_row_key(docs[doc_id], docs[text])), "fingerprints")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, doc_id: str = "doc_id",
                     text: str = "text") -> DataFrame:
-    """One row per document: ``doc_id``, its 64-bit fingerprint ``fp``, ``text_hash`` and
-    ``component_id``, the smallest id among the documents reachable over links of at most
-    ``max_bits`` differing bits.
+    """One row per document: ``doc_id``, its 64-bit fingerprint ``fp`` and ``component_id``, the
+    smallest id among the documents reachable over links of at most ``max_bits`` differing bits.
 
     NULL, empty and blank texts have fingerprint zero and link like any other; a group whose
     ids are all NULL has component NULL; repeated rows stay repeated."""
-    prints = stored(docs.select(
-        docs[doc_id].alias("doc_id"),
-        F.arrow_udf(lambda t: fingerprints(t, shingle), "long")(text_of(docs, text)).alias("fp"),
-        F.xxhash64(docs[text]).alias("text_hash")), "fingerprints")
-    points = prints.groupBy("fp").agg(F.min("doc_id").alias("low"))
-    stars = component_stars(near_links(points.select("fp"), max_bits))
-    rooted = points.join(stars, F.col("fp") == F.col("src"), "left").select(
-        "fp", "low", F.coalesce("dst", "fp").alias("root"))
-    lowest = rooted.groupBy("root").agg(F.min("low").alias("component_id"))
-    return prints.join(rooted.select("fp", "root"), "fp").join(lowest, "root").select(
-        "doc_id", "fp", "text_hash", "component_id", "root")
+    prints = _prints(docs, shingle, doc_id, text)
+    groups = _grouped(prints, max_bits).select("fp", "copies", "component_id")
+    return look_up(prints.select("doc_id", "fp"), groups, "fp", "copies", prints.count())
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2, doc_id: str = "doc_id",
                        text: str = "text") -> DataFrame:
     """``docs`` with one document of each group of near duplicates, that with the smallest id
     (of several texts under one id, any one).  Of rows equal in id and text one stays."""
-    groups = near_duplicates(docs, shingle, max_bits, doc_id, text)
-    chosen = groups.groupBy("root").agg(F.min(F.struct(
-        F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("c")).select(
-        F.col("c.doc_id").alias("_d"), F.col("c.text_hash").alias("_h"))
-    # Repeated rows collapse before the shuffle; texts are shuffled once, for the join.
-    rows = docs.groupBy(docs[doc_id].alias("_id"), F.xxhash64(docs[text]).alias("_hash")).agg(
-        F.first(F.struct(*[docs[c] for c in docs.columns])).alias("_row"))
-    same = F.col("_id").eqNullSafe(F.col("_d")) & (F.col("_hash") == F.col("_h"))
-    return rows.join(chosen, same, "left_semi").select("_row.*")
+    chosen = _grouped(_prints(docs, shingle, doc_id, text), max_bits).select("root", "chosen.*").distinct()
+    # Documents meet single rows here, not their groups, so large groups stay spread, and both
+    # steps need the documents dealt in one way only.
+    rows = docs.select(*_row_key(docs[doc_id], docs[text]), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    return rows.join(chosen.select(*ROW), ROW, "left_semi").dropDuplicates(ROW).select("row.*")

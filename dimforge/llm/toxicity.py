@@ -213,7 +213,7 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     return fit(features, table["_toxic"].to_numpy() == 1)
 
 
-def score_texts(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """``docs`` with a column ``toxicity`` between 0 and 1; a column of that name is replaced.
+def score_texts(docs: DataFrame, model: Model, text: str = "text", column: str = "toxicity") -> DataFrame:
+    """``docs`` with a column ``column`` between 0 and 1; a column of that name is replaced.
     NULL texts are scored as empty ones."""
-    return docs.withColumn("toxicity", F.arrow_udf(model.score, "double")(text_of(docs, text)))
+    return docs.withColumn(column, F.arrow_udf(model.score, "double")(text_of(docs, text)))

@@ -2,6 +2,9 @@
 
 import random
 import re
+import tracemalloc
+
+import pyarrow as pa
 
 import dimforge.llm.decontamination as dc
 
@@ -65,3 +68,24 @@ def test_removal(rows):
     texts = {r.doc_id: r.text for r in dc.remove_contaminated(docs, items, spans_only=True).collect()}
     assert texts[1] == "Keep this. ! And this." and texts[2] == "clean" and texts[3] is None
     assert dc.remove_contaminated(docs, items.limit(0)).count() == 4
+
+
+def test_own_columns_stay(rows):
+    docs = rows([(1, "a b", "own")], "doc_id int, text string, benchmark string")
+    assert dc.remove_contaminated(docs, rows([(1, "c")], "item_id int, text string")).collect() == docs.collect()
+    assert dc.mark_benchmark_passages(docs.limit(0), rows([(1, "c")], "item_id int, text string")).collect() == []
+
+
+def test_shared_wording_takes_little_memory():
+    """Items that open alike, and a text that repeats the opening very often."""
+    opening = " ".join(f"w{i}" for i in range(40))
+    items = pa.array([f"{opening} item number {i}" for i in range(20_000)])
+    text = pa.array([f"{opening} x " * 1000])
+    none = pa.array([{"n_words": 0, "spans": [], "items": []}])
+    index = dc.BenchmarkIndex(map(str, range(20_000)), items)
+    tracemalloc.start()
+    marks = dc.mark_texts(text, none, index)[0].as_py()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(marks["items"]) == 20_000 and len(marks["spans"]) == 1000
+    assert peak < 100 << 20

@@ -30,3 +30,20 @@ def test_stages_take_effect(rows, spark, scratch):
     assert passage in out[21].decoded and passage not in out[22].decoded
     assert out[41].decoded == copied and out[301].decoded == ""
     assert all(r.n_tokens == len(r.ids) for r in out.values())
+
+
+def test_odd_tables(rows, spark, scratch):
+    """An empty corpus, then one with a very long text and columns that share names with marks."""
+    rows([(i, i % 2) for i in range(40)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    rows([(None, None)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    schema = "doc_id long, text string, toxicity string, benchmark int, fp int"
+    docs = [(i, f"{'blarghish' if i % 2 else 'fine'} day number {i} in the {WORDS[i % 12]}", "own", 1, 2) for i in range(40)]
+    long = " ".join(f"w{i}" for i in range(200_000))
+    for name, data, kept in [("none", [], 0), ("some", docs + [(50, long, "own", 1, 2)], 21)]:
+        found = rows(data, schema)
+        for stage, apply in corpus_pipeline.STAGES[:-1]:
+            after = apply(spark, found, scratch)
+            assert after.columns == found.columns, stage
+            found = after
+        assert corpus_pipeline.STAGES[-1][1](spark, found, scratch).count() == kept
+        assert {tuple(r)[2:] for r in found.collect()} == ({("own", 1, 2)} if kept else set())

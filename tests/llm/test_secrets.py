@@ -1,6 +1,7 @@
 """All credentials in this file are made up for the tests."""
 
 import random
+import re
 import string
 
 from pyspark.sql import functions as F
@@ -57,3 +58,37 @@ def test_keys_of_any_length_and_alphabet():
             assert linked(f"client_id: shop77 and {key} here") == [("identifier", "client_id: shop77"), ("secret", key)]
     for name in ("getting-started-with-the-shop", "AbstractCustomerAccountFactory", "some_long_function_name_2", "2024-01-02-release-notes"):
         assert linked(f"client_id: shop77 and {name} here") == []
+
+
+def test_one_string_is_one_part():
+    playlist = "https://video.example/watch?list=PLx0sYbCqOb8TBPRdmBHs5Iftvv9TPboYG"
+    assert linked(f"see {playlist}") == []
+    assert linked(f"see {playlist} {KEY}") == [("address", playlist), ("secret", KEY)]
+    login = "postgres://shop:k3yK9xQ2pL7m@db.example/x"
+    assert linked(f"at {login}") == [("address", login)]
+
+
+def test_any_blank_line_ends_a_paragraph():
+    for blank in ("\n\n", "\r\n\r\n", "\n \t\n", "\r\r"):
+        assert linked(f"user = alice99{blank}{KEY}") == []
+    for line_break in ("\n", "\r\n", "\r", "\n  "):
+        assert len(linked(f"user = alice99{line_break}{KEY}")) == 2
+
+
+def test_fixed_patterns_in_random_texts():
+    rng = random.Random(9)
+    pieces = ["password", "TOKEN", "api_key", "Api key", "apikey", "secret", "passwd", '"', "'", " ", "  ", "=", ":", "\t", "é",
+              "AKIA", "AKIA" + "B7" * 6, "0123456789abcdef", "deadbeef" * 4, "A1b2", "x/y+z.==", "_-", "\n", "token=", "1234567"]
+    name = "(" + "|".join("".join(f"[{c}{c.upper()}]" if c.isalpha() else c for c in n)
+                          for n in ("password", "passwd", "secret", "token", "apikey", "api_key")) + ")"
+    for _ in range(4000):
+        text = "".join(rng.choices(pieces, k=rng.randrange(1, 16)))
+        want = [(m.start(), m.end(), "assign") for m in re.finditer(
+            name + r"""["']?[ ]*[:=][ ]*["']?([A-Za-z0-9+/_.=-]+)""", text) if len(m[2]) >= 8]
+        want += [(m.start(), m.end(), "access") for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
+        want += [(m.start(), m.end(), "hex") for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
+        assert base_spans(text) == sorted(want, key=lambda s: (s[0], ("assign", "access", "hex").index(s[2])))
+
+
+def test_empty_table(rows):
+    assert find_secrets(rows([], "doc_id int, text string")).collect() == []
