@@ -1,7 +1,8 @@
 """From raw documents to token ids: a training corpus in five stages.
 
 Each stage reads what the one before wrote, so a lost executor or a restart never repeats a
-finished stage.  All stages but the last return the columns of ``documents``.
+finished stage.  All stages but the last return the columns of ``documents``, whatever they are.
+Documents without text pass all stages but the one for near duplicates, which keeps one of them.
 """
 
 from __future__ import annotations
@@ -18,12 +19,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
     """Documents that the toxicity classifier accepts."""
     labels = read(spark, source_dir, "labels")
     model = toxicity.train(docs, labels.where(~queries.is_held_out(F.col("doc_id"))))
-    return toxicity.score_texts(docs, model).where("toxicity < 0.5").drop("toxicity")
+    return toxicity.score_texts(docs, model, column="_score").where("_score < 0.5").drop("_score")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """All documents, each repeated passage left in its first place only."""
-    return linededup.remove_repeated_lines(docs).withColumn("n_chars", F.char_length("text").cast("long"))
+    """All documents, each repeated passage left in its first place only.  A column ``n_chars``
+    is brought up to date with the shorter texts."""
+    kept = linededup.remove_repeated_lines(docs)
+    return kept.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else kept
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
