@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.llm.frames import stored
+from dimforge.llm.frames import look_up, stored
 
 SEPARATOR = b"\r\n\r\n"
 SEGMENT_BYTES = 32 << 10
@@ -214,10 +214,14 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     digest = F.arrow_udf(digests, "string")
     rows = read_payloads(spark, folder).select(
         "type", "id", "refers_to", F.length("payload").cast("long").alias("n"), digest("payload").alias("found"))
-    rows = stored(rows, "archived-pages")  # read twice below
-    full = rows.where("type = 'response'").groupBy(F.col("id").alias("full_id")).agg(
-        F.max("n").alias("full_n"), F.max("found").alias("full_found"))
-    return rows.join(full, F.col("refers_to") == F.col("full_id"), "left").select(
+    rows = stored(rows, "archived-pages")  # read several times below
+    whole, revisits = rows.where("refers_to IS NULL"), rows.where("refers_to IS NOT NULL")
+    uses = revisits.groupBy("refers_to").agg(F.count(F.lit(1)).alias("uses"))
+    full = whole.groupBy(F.col("id").alias("refers_to")).agg(
+        F.max("n").alias("full_n"), F.max("found").alias("full_found")).join(uses, "refers_to")
+    # One page may be what half of all others refer to.
+    found = look_up(revisits, full, "refers_to", "uses", revisits.count())
+    return found.unionByName(whole, allowMissingColumns=True).select(
         number("id").alias("page_id"), F.coalesce("n", "full_n").alias("payload_bytes"),
         F.coalesce("found", "full_found").alias("payload_digest"), F.col("type").alias("record_type"),
         number("refers_to").alias("refers_to"))
