@@ -481,6 +481,26 @@ def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return update_history(spark, work_dir(spark, "customer-history", key), details)
 
 
+def sales_as_of_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every sale, staged or delivered, with the customer's details known on its date."""
+    from dimforge.plans.history import DETAILS, as_of_sale
+    from dimforge.plans.typed import rounded
+
+    columns = ["sale_date", F.col("sale_customer_id").alias("customer_src_id"), F.col("sale_product_id").alias("product_src_id"),
+               F.col("sale_quantity").alias("quantity"), rounded("sale_total_price").alias("total_price"), "source_row_id"]
+    sales = typed(spark, source_dir).select(*columns).unionByName(_offered(spark, source_dir)[0].select(*columns))
+    return as_of_sale(sales, customer_history(spark, source_dir)).select(
+        "sale_date", "customer_src_id", "product_src_id", "quantity", "total_price", "source_row_id", "version", *DETAILS)
+
+
+def delivery_column_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the columns of each accepted delivery differ from the staging history."""
+    from dimforge.plans.landing_loads import column_drift
+
+    result = _ingested(spark, source_dir)
+    return column_drift(result.rows, result.status.where("status = 'accepted'"), staging(spark, source_dir))
+
+
 def sales_wide_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write one wide row per sale with the attributes of all dimensions, and return the table."""
     from dimforge.plans.wide import sales_wide
@@ -590,6 +610,31 @@ def pet_category_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
     return run(t["dim_product"], t["dim_pet_category"])
 
 
+def customer_buying_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Episodes of regular buying per customer, split where over 30 days lie between purchases."""
+    from dimforge.plans.buying import buying_episodes
+
+    t = tables(spark, source_dir)
+    named = t["fact_sales"].join(t["dim_customer"].select("customer_id", "customer_src_id"), "customer_id").join(
+        t["dim_date"].select(F.col("date_key").alias("sale_date_key"), "date"), "sale_date_key", "left")
+    return buying_episodes(named)
+
+
+def purchase_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products that at least one customer in a hundred buys one after another."""
+    from dimforge.plans.buying import purchase_sequences as run
+
+    return run(typed(spark, source_dir))
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five products to offer each customer next, best first, none of which they have bought."""
+    from dimforge.plans.buying import recommend
+
+    rows = typed(spark, source_dir).select(F.col("sale_customer_id").alias("customer"), F.col("sale_product_id").alias("product"))
+    return recommend(rows).withColumnsRenamed({"customer": "customer_src_id", "product": "product_src_id"})
+
+
 def weekly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     from dimforge.plans.learning import weekly_revenue_forecast as run
 

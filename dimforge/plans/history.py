@@ -46,3 +46,22 @@ def update_history(spark: SparkSession, folder: str, details: DataFrame) -> Data
     target = new_load(folder)
     versions(details).write.parquet(target)
     return spark.read.parquet(target)
+
+
+def as_of_sale(sales: DataFrame, history: DataFrame) -> DataFrame:
+    """``sales`` (sale_date, customer_src_id and more) with the version of the customer's details that
+    was known on the day of sale, or the first one for customers who appeared later.
+
+    The version is looked up once per customer and day: both are put in one order per customer,
+    where each day takes the last version before its end.  Sales then join by customer and day, so
+    neither all pairs of sales and versions are formed nor does one customer's every sale meet in one task."""
+    days = sales.select("customer_src_id", "sale_date").dropna().distinct().select(
+        "customer_src_id", "sale_date", F.date_add("sale_date", 1).cast("timestamp").alias("at"),
+        F.lit(None).cast("int").alias("version"))
+    starts = history.select("customer_src_id", F.lit(None).cast("date").alias("sale_date"), F.col("valid_from").alias("at"), "version")
+    # A version that starts at the very end of a day does not count for it, so days come first.
+    order = Window.partitionBy("customer_src_id").orderBy(F.col("at").asc_nulls_first(), F.col("sale_date").isNull(), "version")
+    known = days.unionByName(starts).withColumn("version", F.coalesce(
+        "version", F.last("version", ignorenulls=True).over(order), F.lit(1))).where(F.col("sale_date").isNotNull()).drop("at")
+    details = known.join(history.select("customer_src_id", "version", *DETAILS), ["customer_src_id", "version"])
+    return sales.join(details, ["customer_src_id", "sale_date"], "left")

@@ -98,3 +98,29 @@ def rows_with_delivery(status: DataFrame, rows: DataFrame) -> DataFrame:
     delivery per file)."""
     accepted = status.where(F.col("status") == "accepted").select("delivery_id", "file_name", "arrived_at")
     return clean_typed_rows(rows).join(accepted, "file_name")
+
+
+def _by_column(rows: DataFrame, *keys: str) -> DataFrame:
+    """How often each text stands in each staging column.  Digests stand for the texts, so long
+    descriptions are never shuffled."""
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.when(F.col(c) != "", F.md5(F.col(c).cast("binary"))).alias("text"))
+                      for c in STAGING_COLUMNS])
+    return rows.select(*keys, F.inline(cells)).groupBy(*keys, "column_name", "text").agg(F.count(F.lit(1)).alias("n"))
+
+
+def column_drift(rows: DataFrame, deliveries: DataFrame, staged: DataFrame) -> DataFrame:
+    """For each delivery and column the share of empty values, the same share in the staging
+    history, and the share of its other values that the history doesn't hold in that column.
+
+    ``rows`` are raw staging rows with ``file_name``, which ``deliveries`` maps to delivery_id."""
+    new = _by_column(rows.join(deliveries.select("delivery_id", "file_name"), "file_name"), "delivery_id")
+    history = _by_column(staged)
+    known = history.where(F.col("text").isNotNull()).select("column_name", "text", F.lit(True).alias("known"))
+    empty = lambda: F.sum(F.when(F.col("text").isNull(), F.col("n")).otherwise(0)) / F.sum("n")
+    before = history.groupBy("column_name").agg(empty().alias("staged_empty_share"))
+    filled = F.when(F.col("text").isNotNull(), F.col("n"))
+    return new.join(known, ["column_name", "text"], "left").groupBy("delivery_id", "column_name").agg(
+        F.sum("n").alias("rows"), empty().alias("empty_share"),
+        (F.sum(F.when(F.col("known").isNull(), filled).when(filled.isNotNull(), 0)) / F.sum(filled)).alias("new_share")).join(
+        F.broadcast(before), "column_name", "left").select(
+        "delivery_id", "column_name", "rows", "empty_share", "staged_empty_share", "new_share")

@@ -142,12 +142,11 @@ def test_frequent_products(spark, source):
         assert abs(c - counts[p]) <= 0.001 * n
 
 
-def test_prediction_accuracy_on_held_out_products(spark, data_dir):
-    # The small samples hold about 40 held-out products, too few for a stable
-    # 80% bar (a lookup of the animal word in the name reaches 81% there); the
-    # bar is checked on the larger sample.
-    out = jobs.pet_category_prediction(spark, str(data_dir / "sf0.1")).collect()
-    names = {r.name for r in jobs.dim_pet_category(spark, str(data_dir / "sf0.1")).collect()}
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
+def test_prediction_accuracy_on_held_out_products(spark, data_dir, folder):
+    out = jobs.pet_category_prediction(spark, str(data_dir / folder)).collect()
+    names = {r.name for r in jobs.dim_pet_category(spark, str(data_dir / folder)).collect()}
     assert all(r.predicted in names for r in out)
+    assert len(out) == jobs.dim_product(spark, str(data_dir / folder)).count()
     held = [r for r in out if r.product_src_id % 5 == 0 and r.pet_category is not None]
     assert held and sum(r.predicted == r.pet_category for r in held) / len(held) >= 0.8
