@@ -18,20 +18,26 @@ from dimforge.model import STAGING_COLUMNS
 from dimforge.plans.typed import rounded
 
 SPACE_ONLY = r"^[ \t\r\n]+$"
+SHORT = 32  # characters of a digest
 
 
 def source_null_profile(staging: DataFrame) -> DataFrame:
+    """NULL, empty, blank-looking and distinct values and the longest one of every column."""
     spark = staging.sparkSession
     pairs = staging.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in STAGING_COLUMNS
     ])).alias("p")).select("p.column_name", "p.value")
-    per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    # Only a digest of a long text is shuffled; its length keeps it apart from short texts.
+    length, blank = F.char_length("value"), F.col("value").rlike(SPACE_ONLY)
+    per_value = pairs.select("column_name", length.alias("length"), blank.alias("space_only"), F.when(
+        length > SHORT, F.md5(F.col("value").cast("binary"))).otherwise(F.col("value")).alias("value")).groupBy(
+        "column_name", "value", "length", "space_only").agg(F.count(F.lit(1)).alias("n"))
     per_column = per_value.groupBy("column_name").agg(
         F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("null_count"),
         F.sum(F.when(F.col("value") == "", F.col("n"))).alias("blank_count"),
-        F.sum(F.when(F.col("value").rlike(SPACE_ONLY), F.col("n"))).alias("space_only_count"),
+        F.sum(F.when(F.col("space_only"), F.col("n"))).alias("space_only_count"),
         F.count("value").alias("distinct_count"),
-        F.max(F.char_length("value")).alias("max_length"),
+        F.max("length").alias("max_length"),
     )
     names = spark.createDataFrame([(c, i) for i, c in enumerate(STAGING_COLUMNS)],
                                   "column_name string, position int")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimforge.functions.columns import blank_to_null, strict_decimal
+from dimforge.functions.columns import blank_to_null, null_flag, strict_decimal
 from dimforge.model import TABLES
 
 Tables = Mapping[str, DataFrame]
@@ -105,7 +105,7 @@ def missing_key_report(tables: Tables) -> DataFrame:
     fact = tables["fact_sales"]
 
     def missing(c: str) -> Column:
-        return F.sum(F.when(F.col(c).isNull(), 1).otherwise(0)).cast(T.LongType())
+        return F.sum(null_flag(c)).cast(T.LongType())
 
     return fact.agg(
         missing("sale_date_key").alias("missing_sale_date"),
@@ -190,11 +190,13 @@ def revenue_by_customer_country(tables: Tables) -> DataFrame:
 def revenue_rollup_country_category(tables: Tables) -> DataFrame:
     """Revenue by country and category with country subtotals and a total."""
     fact = tables["fact_sales"].where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
-    per = fact.groupBy("customer_id", "product_id").agg(
-        F.count(F.lit(1)).alias("sales"), F.sum("total_price").alias("revenue"))
-    joined = (per.join(tables["dim_customer"].select("customer_id", "country"), "customer_id")
-              .join(tables["dim_product"].select("product_id", "category"), "product_id"))
-    rolled = joined.rollup("country", "category").agg(
+    # Few pairs of country and category are left to roll up; pairs of customer and product are
+    # nearly as many as the sales, so grouping by those first would save nothing.
+    per = (fact.select("customer_id", "product_id", "total_price")
+           .join(tables["dim_product"].select("product_id", "category"), "product_id")
+           .join(tables["dim_customer"].select("customer_id", "country"), "customer_id")
+           .groupBy("country", "category").agg(F.count(F.lit(1)).alias("sales"), F.sum("total_price").alias("revenue")))
+    rolled = per.rollup("country", "category").agg(
         F.sum("sales").cast(T.LongType()).alias("sales"),
         F.sum("revenue").cast(REVENUE).alias("revenue"),
         F.grouping_id().alias("_g"),
