@@ -148,6 +148,9 @@ def rate_documents(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
     """One row per document: its id, the counts, ``base_failed``, the shares, ``failed_rules``
     and ``kept``.
 
+    The bound on wrong rejections holds for good documents that pass the base rules; those
+    failing them are rejected whatever their label.  Whole texts are counted, however long.
+
     ``labels`` holds the id and a 0/1 mark of good documents; a NULL mark counts as no label
     and a document with several labels takes part once per label.  A NULL text is an empty
     one and fails the base rules, a NULL stratum is a stratum of its own, repeated rows are

@@ -75,7 +75,7 @@ def shard_by_bytes(docs: DataFrame, shards: int, doc_id: str = "doc_id", text: s
     ``text_crc32``, ``shard`` and ``slot``, its place in the shard, without gaps from zero.
 
     All rows of a text lie in one shard, so a text holding more than its share of all bytes
-    fills a shard alone.  A NULL text counts as an empty one; ids may be NULL or repeated."""
+    fills a shard alone, be it one very long document or many copies.  A NULL text counts as an empty one; ids may be NULL or repeated."""
     body = text_of(docs, text)
     rows = docs.select(
         docs[doc_id].alias("doc_id"), (F.octet_length(body) + 1).cast("long").alias("size"),

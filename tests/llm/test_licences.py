@@ -34,3 +34,7 @@ def test_related_licences_keep_their_names():
            "by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
     texts = [gnu.format("General Public License", 2), gnu.format("Affero General Public License", 3), gnu.format("Lesser General Public License", 3)]
     assert [[m["licence"] for m in t] for t in find_notices(pa.array(texts), index).to_pylist()] == [["GPL-2.0"], ["AGPL-3.0"], ["LGPL-3.0"]]
+
+
+def test_empty_table(rows):
+    assert scan_licences(rows([], "doc_id int, text string"), NOTICES).collect() == []

@@ -45,3 +45,30 @@ def test_a_text_larger_than_a_shard_stands_alone(rows):
 
 def test_empty_table(rows):
     assert shard_by_bytes(rows([], "doc_id int, text string"), 8).collect() == []
+
+
+def direct_differencing(sizes, parts):
+    """The spread left by combining, again and again, the two most uneven partial partitions."""
+    partial = [[size] + [0] * (parts - 1) for size in sizes]
+    while len(partial) > 1:
+        partial.sort(key=lambda p: max(p) - min(p))
+        a, b = partial.pop(), partial.pop()
+        partial.append([x + y for x, y in zip(sorted(a), sorted(b, reverse=True))])
+    return max(partial[0]) - min(partial[0])
+
+
+def test_differencing_equals_a_direct_version():
+    rng = random.Random(6)
+    for parts in (2, 3, 5):
+        for _ in range(20):
+            sizes = rng.sample(range(1, 10 ** 9), rng.randrange(parts, 40))  # without ties
+            totals = [0] * parts
+            for size, part in zip(sizes, differencing(sizes, parts)):
+                totals[part] += size
+            assert max(totals) - min(totals) == direct_differencing(sizes, parts)
+
+
+def test_very_long_texts(rows):
+    out = shard_by_bytes(rows([(1, "é" * 2_000_000), (2, "a" * 3_999_999), (3, "b")], "doc_id int, text string"), 2).collect()
+    assert {r.doc_id: r.size for r in out} == {1: 4_000_001, 2: 4_000_000, 3: 2}
+    assert len({r.shard for r in out if r.doc_id < 3}) == 2
