@@ -424,6 +424,12 @@ def warehouse_incremental_merge(spark: SparkSession, source_dir: str) -> DataFra
     return merge_report(spark, merge(spark, root, *_offered(spark, source_dir)))
 
 
+def last_accepted(spark: SparkSession, source_dir: str) -> int | None:
+    """The accepted delivery that arrived last."""
+    last = _offered(spark, source_dir)[1].orderBy(F.desc("arrived_at"), F.desc("delivery_id")).first()
+    return last.delivery_id if last else None
+
+
 def delivery_undo(spark: SparkSession, source_dir: str, delivery_id: int | None = None) -> DataFrame:
     """Take a delivery (the last accepted one by default) back out of a copy of the merged
     warehouse and report rows before and rows removed."""
@@ -431,8 +437,7 @@ def delivery_undo(spark: SparkSession, source_dir: str, delivery_id: int | None
 
     root = _copy_of(spark, merged_warehouse(spark, source_dir), "undo")
     if delivery_id is None:
-        last = _offered(spark, source_dir)[1].orderBy(F.desc("arrived_at"), F.desc("delivery_id")).first()
-        delivery_id = last.delivery_id if last else -1
+        delivery_id = last_accepted(spark, source_dir)
     return merge_report(spark, take_back(spark, root, delivery_id)).select(
         "table_name", "rows_before", (-F.col("rows_added")).alias("rows_removed"))
 
@@ -471,6 +476,22 @@ def warehouse_rebuild_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     return rebuild_drift(merged.tables, staged.unionByName(_offered(spark, source_dir)[0].select(*staged.columns)))
 
 
+def warehouse_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What a merge of all deliveries, taking the last one back and a full rebuild from all rows
+    each changed in a copy of the published warehouse."""
+    from dimforge.plans.changes import change_log
+    from dimforge.plans.merge import merge, take_back
+
+    root = _copy_of(spark, published_warehouse(spark, source_dir).root, "change-log")
+    rows, accepted = _offered(spark, source_dir)
+    merge(spark, root, rows, accepted)
+    take_back(spark, root, last_accepted(spark, source_dir))
+    staged, everything = typed(spark, source_dir), new_load(f"{root}/typed")
+    staged.unionByName(rows.select(*staged.columns)).write.parquet(everything)
+    refresh(spark, staging(spark, source_dir), root, typed_at=everything)
+    return change_log(spark, root)
+
+
 def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every version of the customers' details, from the staged rows on through all deliveries."""
     from dimforge.plans.history import customer_details, update_history

@@ -9,14 +9,16 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from dimforge.model import STAGING_COLUMNS, TABLES
+from dimforge.model import NATURAL_KEYS, STAGING_COLUMNS, TABLES
 from dimforge.operators.quality import audit_counts
-from dimforge.plans.drift import rebuild_drift, stored_rows
+from dimforge.plans.changes import change_log, changed_rows, store_totals
+from dimforge.plans.drift import SALE, rebuild_drift, stored_rows
 from dimforge.plans.history import customer_details, update_history
 from dimforge.plans.merge import clone, compact, merge, take_back
 from dimforge.plans.recovery import recover_rejected
+from dimforge.plans.reports import store_daily_sales
 from dimforge.plans.typed import type_strict
-from dimforge.plans.warehouse import current_version, read_current, refresh, version_record
+from dimforge.plans.warehouse import current_version, read_current, read_version, refresh, version_record
 from dimforge.plans.wide import sales_wide
 from dimforge.sources.staging import staged_literal_rows
 
@@ -169,3 +171,66 @@ def test_wide_table_keeps_every_sale_once(spark, merged):
     assert got == Counter({("Ann", "Ann", "S1", "C1", "A", 2021): 3, (None, None, None, None, "A", 2021): 1,
                            ("Bo", "Bo", "S2", "C2", "B", 2021): 1, ("Bo", "Bo", "S2", "C2", "A", 2022): 1,
                            ("Di", "Di", "S3", "C3", "B", 2022): 1})
+
+
+def by_row_key(tables):
+    """All rows of a warehouse by table and natural key as text."""
+    text = lambda v: "" if v is None else f"{v:%Y%m%d}" if isinstance(v, dt.date) else str(v)
+    out = {}
+    for name, df in stored_rows(tables).items():
+        for r in df.collect():
+            key = "|".join(text(r[c]) for c in NATURAL_KEYS.get(name, SALE))
+            out.setdefault((name, key), []).append(tuple(r))
+    return out
+
+
+@pytest.fixture(scope="module")
+def published(spark, merged, tmp_path_factory):
+    """A warehouse after merges, a replaced file, a delivery taken back, a compaction and a refresh,
+    with its versions in order.  The store totals were only asked for now and then."""
+    root = str(tmp_path_factory.mktemp("published"))
+    clone(spark, merged, root)
+    store_totals(spark, root)
+    merge(spark, root, typed(delivered(spark, d3=[sale("1", "Al", quantity=None), sale("4", "Ed", store="C")])),
+          offer(spark, (3, "f")))
+    take_back(spark, root, 2)
+    store_totals(spark, root)
+    compact(spark, root)
+    refresh(spark, staged_literal_rows(spark, [*BASE, sale("1", "Aa", store=None), sale("2", "Bo", date=None)]), root)
+    names = [r.version for r in spark.read.json(f"{root}/_commits").select("version").orderBy("version").collect()]
+    assert len(names) == 5
+    return root, names
+
+
+def test_change_log_lists_what_comparing_whole_versions_finds(spark, published):
+    root, names = published
+    want, content = Counter(), [by_row_key(read_version(spark, root, v)) for v in names]
+    for n, (old, new) in enumerate(zip(content, content[1:]), 2):
+        for name, key in old.keys() | new.keys():
+            was, now = old.get((name, key), []), new.get((name, key), [])
+            if len(now) != len(was):
+                change = "inserted" if len(now) > len(was) else "deleted"
+                want[n, name, change, key, abs(len(now) - len(was))] += 1
+            elif was != now:
+                want[n, name, "updated", key, 1] += 1
+    for _ in range(2):  # logged once, read twice
+        assert Counter(map(tuple, change_log(spark, root).collect())) == want
+    assert {k[2] for k in want} == {"inserted", "updated", "deleted"}
+    assert not any(k[0] == 4 for k in want)  # compaction changes no row
+    refresh(spark, staged_literal_rows(spark, BASE), root)
+    assert change_log(spark, root).where("version = 6 AND change = 'deleted' AND table_name = 'fact_sales'").count() == 2
+
+
+def test_store_totals_equal_a_recount_of_their_version(spark, published):
+    root, names = published
+    for version in reversed(names):
+        recount = store_daily_sales(read_version(spark, root, version)).collect()
+        assert recount and Counter(store_totals(spark, root, version).collect()) == Counter(recount)
+
+
+def test_following_a_merge_leaves_the_stored_sales_unread(spark, published, base):
+    root, names = published
+    gone, new = changed_rows(spark, root, names[0], names[1])["fact_sales"]
+    assert new.count() == 2 and gone.count() == 2
+    stored = [f for f in new.inputFiles() if "/fact_sales/" in f]
+    assert stored and not any(base in f for f in stored)
