@@ -91,13 +91,24 @@ def _threshold(baskets: DataFrame, support: DataFrame, k: int, probe: int) -> in
     return max(1, values[k - 1])
 
 
-def product_pair_affinity(typed: DataFrame, k: int = 20, probe: int = 12) -> DataFrame:
+def _pair_buyers(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Customers who bought both products of a pair, from (customer, product) rows."""
+    a, b = left.alias("a"), right.alias("b")
+    return a.join(b, (F.col("a.customer") == F.col("b.customer")) & (F.col("a.product") < F.col("b.product"))).groupBy(
+        F.col("a.product").alias("product_a"), F.col("b.product").alias("product_b")).agg(
+        F.count(F.lit(1)).alias("buyers"))
+
+
+def product_pair_affinity(typed: DataFrame, k: int = 20, probe: int = 12, largest: int = 1000) -> DataFrame:
     """The ``k`` product pairs bought by the most distinct customers.
 
     A pair's buyers never exceed either product's buyers, so once a lower bound T
     for the k-th best pair count is known, only products with at least T buyers can
-    form a result pair (the pruning step of A-Priori).  Pairs are then formed only
-    among those products, inside each customer's de-duplicated basket."""
+    form a result pair (the pruning step of A-Priori).
+
+    The largest baskets, up to T/2 of them and ``largest`` at most, are never turned into pairs: a
+    result pair has at least T less their number of buyers among the other customers.  The few
+    pairs that reach this are then looked up in the large baskets, so counts stay exact."""
     baskets = typed.where(F.col("sale_customer_id").isNotNull() & F.col("sale_product_id").isNotNull()).select(
         F.col("sale_customer_id").alias("customer"), F.col("sale_product_id").alias("product")).distinct()
     baskets = baskets.checkpoint(eager=True)
@@ -105,9 +116,15 @@ def product_pair_affinity(typed: DataFrame, k: int = 20, probe: int = 12) -> Dat
     t = _threshold(baskets, support, k, probe)
     frequent = support.where(F.col("buyers") >= t).select("product")
     kept = baskets.join(frequent, "product", "left_semi")
-    a, b = kept.alias("a"), kept.alias("b")
-    pairs = a.join(b, (F.col("a.customer") == F.col("b.customer")) & (F.col("a.product") < F.col("b.product")))
-    counts = pairs.groupBy(F.col("a.product").alias("product_a"), F.col("b.product").alias("product_b")).agg(
-        F.count(F.lit(1)).alias("buyers"))
+    large = [r.customer for r in kept.groupBy("customer").count().orderBy(F.desc("count"), "customer").limit(
+        min(t // 2, largest)).collect()]
+    others = kept.where(~F.col("customer").isin(large))
+    pairs = _pair_buyers(others, others).where(F.col("buyers") >= t - len(large))
+    bulk = kept.where(F.col("customer").isin(large))
+    both = pairs.select("product_a", "product_b").join(bulk.withColumnRenamed("product", "product_a"), "product_a").join(
+        bulk.withColumnRenamed("product", "product_b"), ["customer", "product_b"]).groupBy("product_a", "product_b").agg(
+        F.count(F.lit(1)).alias("bulk_buyers"))
+    counts = pairs.join(both, ["product_a", "product_b"], "left").select(
+        "product_a", "product_b", (F.col("buyers") + F.coalesce("bulk_buyers", F.lit(0))).alias("buyers"))
     return counts.where(F.col("buyers") >= t).orderBy(
         F.col("buyers").desc(), "product_a", "product_b").limit(k)

@@ -4,6 +4,7 @@ same rows, or against their stated accuracy bounds."""
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from dimforge import jobs
 from dimforge.model import STAGING_COLUMNS
 from dimforge.plans import profiles
+from dimforge.plans.analysis import product_pair_affinity
 from tests.brute import components
 
 
@@ -62,6 +64,19 @@ def test_pair_affinity_matches_brute_force(spark, source):
     assert got == want
 
 
+def test_pair_affinity_counts_large_baskets_without_pairing_them(spark):
+    pick = random.Random(3)
+    baskets = {c: set(pick.choices(range(12), weights=range(12, 0, -1), k=4)) for c in range(60)}
+    baskets |= {c: set(range(c, 300)) for c in range(3)}  # wholesale customers
+    rows = [(c, p) for c, basket in baskets.items() for p in basket] + [(1, None), (None, 1), (5, 5), (5, 5)]
+    baskets[5].add(5)
+    counts = Counter(p for b in baskets.values() for p in combinations(sorted(b), 2))
+    want = sorted(((*pair, n) for pair, n in counts.items()), key=lambda r: (-r[2], r))
+    typed = spark.createDataFrame(rows, "sale_customer_id int, sale_product_id int")
+    for k in (5, 20, 100):  # a hundred pairs reach down to those bought by wholesale customers only
+        assert [tuple(r) for r in product_pair_affinity(typed, k).collect()] == want[:k]
+
+
 def test_null_profile_matches_brute_force(spark, source):
     rows = jobs.staging(spark, source).collect()
     got = {r.column_name: tuple(r)[1:] for r in jobs.source_null_profile(spark, source).collect()}
