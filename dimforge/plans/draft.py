@@ -118,7 +118,9 @@ class Draft:
         delivered = read_delivered(self.spark, self.log.delivered)
         self.log.deliveries |= {i: (*self.log.deliveries[i][:3], False) for i in gone}
         out = delivered.where(F.col("delivery_id").isin(gone))
-        rest = delivered.where(F.col("delivery_id").isin(self.counted()))
+        # A join, since the list grows with every delivery ever merged.
+        counted = self.spark.createDataFrame([(i,) for i in self.counted()], "delivery_id bigint")
+        rest = delivered.join(counted, "delivery_id", "left_semi")
         for wave in LOAD_WAVES[:-1]:
             run_concurrently({name: partial(self._withdraw, name, out, rest) for name in wave})
         self.rows["fact_sales"] -= self.table("fact_sales").where(F.col("delivery_id").isin(gone)).count()
