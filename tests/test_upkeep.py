@@ -99,6 +99,22 @@ def test_a_later_delivery_of_a_file_replaces_all_of_the_earlier(spark, base, scr
     assert content(read_current(spark, f"{scratch}/a").tables) == content(read_current(spark, f"{scratch}/b").tables)
 
 
+def test_deliveries_merged_together_in_turn_end_like_single_merges(spark, base, scratch):
+    third = [sale("3", "Al", store="C"), sale("2", "Ab"), sale("0", "Jo")]
+    rows = typed(delivered(spark, d1=FIRST, d2=SECOND, d3=third, d4=FIRST))
+    files, at = [(3, "h"), (1, "f"), (4, "i"), (2, "g")], dt.datetime(2024, 5, 5)
+    for root in (f"{scratch}/a", f"{scratch}/b"):
+        clone(spark, base, root)
+    for f in sorted(files):
+        merge(spark, f"{scratch}/a", rows, offer(spark, f), loaded_at=at)
+    merge(spark, f"{scratch}/b", rows, offer(spark, *files), loaded_at=at, in_turn=True)
+    one_by_one, together = (read_current(spark, f"{scratch}/{r}").tables for r in "ab")
+    assert content(one_by_one, ids=True) == content(together, ids=True)
+    assert compact(spark, f"{scratch}/a") == compact(spark, f"{scratch}/b")
+    assert len(list(version_record(spark, f"{scratch}/b", current_version(spark, f"{scratch}/b")).deliveries)) == 4
+    assert not any(merge(spark, f"{scratch}/b", rows, offer(spark, *files), in_turn=True).rows_added.values())
+
+
 def test_compaction_keeps_every_row(spark, merged, scratch):
     clone(spark, merged, scratch)
     before = content(read_current(spark, scratch).tables, ids=True)
