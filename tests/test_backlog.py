@@ -6,7 +6,9 @@ import datetime as dt
 
 import pytest
 
+from dimforge import jobs
 from dimforge.model import LANDING_FILES_SCHEMA, STAGING_COLUMNS
+from dimforge.sources.ingest import committed
 from dimforge.streaming import runs
 
 WAITING = 20
@@ -27,3 +29,9 @@ def test_stream_takes_up_waiting_deliveries_together(spark, source):
     assert runs.landing_ingest(spark, source).count() == WAITING
     taken = spark.read.parquet(f"{runs._streamed(spark, source)}/manifest")
     assert taken.count() == WAITING and taken.select("batch_id").distinct().count() == 1
+
+
+def test_ingest_commits_waiting_deliveries_together(spark, source):
+    assert jobs.ingest_resume_after_stop(spark, source).count() == WAITING
+    commits = committed(spark, jobs.landing_root(spark, source, "ingest-resumable"))
+    assert commits.count() == WAITING and commits.select("batch").distinct().count() == 1
