@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dimforge.model import STAGING_COLUMNS
 from dimforge.plans.catalog import create_warehouse, dependants, insert_select, truncate_cascade
-from dimforge.sources.staging import csv_scan, load_csv_batch, read_staging, write_csv
+from dimforge.sources.staging import csv_scan, load_csv_batch, read_staging, staged_literal_rows, write_csv
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -58,3 +58,11 @@ def test_catalog_tables_insert_and_truncate(spark, tmp_path):
     emptied = truncate_cascade(spark, "dimforge_test_catalog", ["dim_date"])
     assert emptied == ["dim_date", "fact_sales"]
     assert spark.table("dimforge_test_catalog.dim_date").count() == 0
+
+
+def test_exports_written_in_one_pass_read_back_by_name(spark, scratch):
+    rows = staged_literal_rows(spark, [[name, "", None, 'a "b", c', *[None] * (len(STAGING_COLUMNS) - 4)] for name in "xyx"])
+    write_csv(rows.withColumn("export", F.concat("id", F.lit(" (1).csv"))), f"{scratch}/out", by="export")
+    for name, count in (("x", 2), ("y", 1)):
+        got = csv_scan(spark, f"{scratch}/out/export={name} (1).csv").collect()
+        assert [tuple(r)[:4] for r in got] == [(name, "", None, 'a "b", c')] * count
