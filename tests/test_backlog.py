@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from dimforge import jobs
 from dimforge.model import LANDING_FILES_SCHEMA, STAGING_COLUMNS
@@ -35,3 +36,9 @@ def test_ingest_commits_waiting_deliveries_together(spark, source):
     assert jobs.ingest_resume_after_stop(spark, source).count() == WAITING
     commits = committed(spark, jobs.landing_root(spark, source, "ingest-resumable"))
     assert commits.count() == WAITING and commits.select("batch").distinct().count() == 1
+
+
+def test_waiting_deliveries_share_a_manifest(spark, source):
+    held = lambda folder: [r.n for r in spark.read.parquet(folder).groupBy(F.input_file_name()).agg(F.count("*").alias("n")).collect()]
+    assert held(f"{jobs.landing_zone(spark, source)}/manifests") == [WAITING]
+    assert held(jobs.manifests(spark, source, 1)) == [1] * WAITING
