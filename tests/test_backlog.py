@@ -42,3 +42,8 @@ def test_waiting_deliveries_share_a_manifest(spark, source):
     held = lambda folder: [r.n for r in spark.read.parquet(folder).groupBy(F.input_file_name()).agg(F.count("*").alias("n")).collect()]
     assert held(f"{jobs.landing_zone(spark, source)}/manifests") == [WAITING]
     assert held(jobs.manifests(spark, source, 1)) == [1] * WAITING
+
+
+def test_silence_is_watched_without_laying_out_records(spark, source, monkeypatch):
+    monkeypatch.setattr(jobs, "landing_zone", None)
+    assert runs.silent_senders(spark, source).count() == 0
