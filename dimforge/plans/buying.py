@@ -5,8 +5,10 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.fpm import PrefixSpan
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,12 +54,17 @@ def purchase_sequences(purchases: DataFrame, one_in: int = 100, at_least: int =
     return found.where(one_a_day & (F.col("freq") >= needed)).select(F.flatten("sequence").alias("products"), F.col("freq").alias("customers"))
 
 
-def offers_by_taste(bought: DataFrame, count: int, rank: int = 16, seed: int = 7) -> DataFrame:
-    """The ``count`` best new products per customer (customer, rank, product) where tastes and products
-    are vectors fitted to who bought what (alternating least squares)."""
+def fit_tastes(bought: DataFrame, rank: int = 16, seed: int = 7) -> ALSModel:
+    """Tastes and products as vectors fitted to who bought what (alternating least squares)."""
+    return ALS(rank=rank, implicitPrefs=True, alpha=10.0, regParam=0.1, seed=seed, userCol="customer", itemCol="product",
+               ratingCol="times").fit(bought)
+
+
+def offers_by_taste(bought: DataFrame, count: int, model: ALSModel | None = None) -> DataFrame:
+    """The ``count`` best new products per customer (customer, rank, product) by their tastes.  Rates
+    every product for every customer."""
     sizes = bought.groupBy("customer").agg(F.ceil(F.log2(F.count(F.lit(1)))).cast("int").alias("size")).checkpoint()
-    model = ALS(rank=rank, implicitPrefs=True, alpha=10.0, regParam=0.1, seed=seed, userCol="customer", itemCol="product",
-                ratingCol="times").fit(bought)
+    model = model or fit_tastes(bought)
     # Whoever has bought n products gets at least n more listed than needed, so enough are new.
     lists = [model.recommendForUserSubset(sizes.where(F.col("size") == r["size"]), count + 2 ** r["size"])
              for r in sizes.select("size").distinct().collect()]
@@ -67,6 +74,32 @@ def offers_by_taste(bought: DataFrame, count: int, rank: int = 16, seed: int = 7
     return new.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count).select("customer", "rank", "product")
 
 
+def most_found_by_taste(model: ALSModel, bought: DataFrame, held: DataFrame, count: int, rivals: int = 1000) -> int:
+    """How many of the purchases ``held`` out ``offers_by_taste`` can find at most.
+
+    A product is surely not offered to a customer who would like ``count`` new bestsellers better.  So
+    only the bestsellers are rated for every customer, not all products."""
+    sold = bought.groupBy("product").agg(F.count(F.lit(1)).alias("buyers")).orderBy(F.desc("buyers"), "product").limit(rivals)
+    traits = model.itemFactors.select(F.col("id").alias("product"), F.col("features").alias("traits"))
+    best = traits.join(sold, "product").select("product", "traits").collect()
+    place, vectors = {r["product"]: i for i, r in enumerate(best)}, np.array([r["traits"] for r in best], dtype="float64")
+
+    @F.pandas_udf("boolean")
+    def in_reach(taste: pd.Series, liked: pd.Series, own: pd.Series) -> pd.Series:
+        tastes = np.stack(taste.to_list()).astype("float64")
+        rating = np.einsum("ij,ij->i", tastes, np.stack(liked.to_list()).astype("float64"))
+        # Ratings are single precision elsewhere; what is too close to tell stays in reach.
+        better = tastes @ vectors.T > rating[:, None] + 1e-4 * (1 + np.abs(rating[:, None]))
+        for row, products in zip(better, own):
+            row[[place[p] for p in products if p in place]] = False
+        return pd.Series(better.sum(axis=1) < count)
+
+    tastes = model.userFactors.select(F.col("id").alias("customer"), F.col("features").alias("taste"))
+    own = bought.groupBy("customer").agg(F.collect_list("product").alias("own"))
+    return held.join(tastes, "customer").join(own, "customer").join(traits, "product").where(
+        in_reach("taste", "traits", "own")).count()
+
+
 def offers_by_sales(bought: DataFrame, count: int) -> DataFrame:
     """The ``count`` products with the most buyers that a customer doesn't have yet."""
     buyers = bought.groupBy("product").agg((-F.count(F.lit(1))).alias("fewer"))
@@ -91,9 +124,11 @@ def recommend(purchases: DataFrame, count: int = 5) -> DataFrame:
         F.min(F.struct(F.xxhash64("customer", "product"), "product")).alias("h"), F.count(F.lit(1)).alias("n")).where(
         "n > 1").select("customer", "h.product").checkpoint()
     learned = bought.join(held, ["customer", "product"], "left_anti")
-    methods = {"sales": offers_by_sales}
+    hits = lambda offers: offers.join(held, ["customer", "product"]).count()
+    by_sales, chosen = hits(offers_by_sales(learned, count)), "sales"
     if not held.isEmpty():
-        methods["taste"] = offers_by_taste
-    found = {name: offer(learned, count).join(held, ["customer", "product"]).count() for name, offer in methods.items()}
-    chosen = max(found, key=found.get)
-    return methods[chosen](bought, count).withColumn("method", F.lit(chosen))
+        model = fit_tastes(learned)
+        if most_found_by_taste(model, learned, held, count) > by_sales and hits(offers_by_taste(learned, count, model)) > by_sales:
+            chosen = "taste"
+    offers = offers_by_taste if chosen == "taste" else offers_by_sales
+    return offers(bought, count).withColumn("method", F.lit(chosen))

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from dimforge.plans import buying
 from dimforge.plans.anomalies import unusual_days
 from dimforge.plans.buying import buying_episodes, purchase_sequences, recommend
 
@@ -78,6 +79,25 @@ def test_offers_follow_sales_where_taste_says_nothing(spark):
         assert [own[i] for i in range(1, 6)] == new[:5]
 
 
+def test_tastes_that_cannot_win_are_not_tried_on_every_product(spark, monkeypatch):
+    rng = random.Random(2)
+    rows = [(c, int(60 * rng.random() ** 3)) for c in range(300) for _ in range(4)]
+    monkeypatch.setattr(buying, "offers_by_taste", None)
+    assert offers(spark, rows)[1] == "sales"
+
+
+def test_no_find_by_taste_is_ruled_out(spark):
+    rng = random.Random(3)
+    pairs = sorted({(c, c % 4 * 20 + int(20 * rng.random() ** 2)) for c in range(200) for _ in range(6)})
+    rng.shuffle(pairs)
+    held, bought = [spark.createDataFrame([(*p, 1.0) for p in part], "customer int, product int, times float")
+                    for part in (pairs[:100], pairs[100:])]
+    model = buying.fit_tastes(bought)
+    found = buying.offers_by_taste(bought, 5, model).join(held, ["customer", "product"]).count()
+    assert 0 < found <= buying.most_found_by_taste(model, bought, held, 5, rivals=10)
+    assert found <= buying.most_found_by_taste(model, bought, held, 5) <= found + 2
+
+
 def test_unusual_days(spark):
     rng = random.Random(5)
     usual = lambda n: 200 + n / 10 + (250 if n % 365 > 330 else 0) + (80 if n % 7 == 5 else 0)
