@@ -98,11 +98,11 @@ def _read_layout(spark: SparkSession, path: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over at least the session's parallelism when the scan
-    yields fewer partitions (a file written as one row group is read by one task)."""
-    spark = df.sparkSession
-    want = spark.sparkContext.defaultParallelism
-    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+    """Round-robin the rows over the session's parallelism when the scan leaves more than half of it
+    idle (a file written as one row group is read by one task).  A scan that comes close is left
+    alone: shuffling every wide row costs more than a few idle cores."""
+    want = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if 2 * df.rdd.getNumPartitions() <= want else df
 
 
 def run_concurrently(tasks: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
