@@ -9,7 +9,7 @@ row per partition), then per column.  That is one shuffle for all 50 columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,8 +53,15 @@ def source_null_profile(staging: DataFrame) -> DataFrame:
     )
 
 
+def _row_digest(columns: list[str]) -> Column:
+    """A digest that tells rows of texts apart: each text goes in behind its length, a NULL as a dash."""
+    return F.sha2(F.concat(*[F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-"))
+                             for c in columns]).cast("binary"), 256)
+
+
 def source_duplicate_rows(staging: DataFrame) -> DataFrame:
-    groups = staging.groupBy(*STAGING_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    """Count rows and distinct rows.  Digests stand for the rows, so no task holds or shuffles whole ones."""
+    groups = staging.groupBy(_row_digest(STAGING_COLUMNS).alias("row")).agg(F.count(F.lit(1)).alias("n"))
     out = groups.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast(T.LongType()).alias("total_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
