@@ -15,6 +15,7 @@ from dimforge.plans.typed import CHECKED_COLUMNS, type_lenient, typing_failures,
 from dimforge.sources import landing
 
 KEYS = ("file_name", "record_no")
+DIGEST = ["digest_1", "digest_2"]
 
 
 def has_failing_value() -> Column:
@@ -100,12 +101,12 @@ def rows_with_delivery(status: DataFrame, rows: DataFrame) -> DataFrame:
     return clean_typed_rows(rows).join(accepted, "file_name")
 
 
-def _by_column(rows: DataFrame, *keys: str) -> DataFrame:
-    """How often each text stands in each staging column.  Digests stand for the texts, so long
-    descriptions are never shuffled."""
-    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.when(F.col(c) != "", F.md5(F.col(c).cast("binary"))).alias("text"))
-                      for c in STAGING_COLUMNS])
-    return rows.select(*keys, F.inline(cells)).groupBy(*keys, "column_name", "text").agg(F.count(F.lit(1)).alias("n"))
+def _cells(rows: DataFrame, *keys: str) -> DataFrame:
+    """One row per staging row and column.  Two 64-bit digests stand for the column and its text, so
+    long descriptions are never shuffled; both are NULL where there is no text."""
+    return rows.select(*keys, *STAGING_COLUMNS).unpivot(list(keys), STAGING_COLUMNS, "column_name", "text").select(
+        *keys, "column_name", *[F.when(F.col("text") != "", F.xxhash64(F.lit(i), "column_name", "text")).alias(d)
+                               for i, d in enumerate(DIGEST)])
 
 
 def column_drift(rows: DataFrame, deliveries: DataFrame, staged: DataFrame) -> DataFrame:
@@ -113,14 +114,17 @@ def column_drift(rows: DataFrame, deliveries: DataFrame, staged: DataFrame) -> D
     history, and the share of its other values that the history doesn't hold in that column.
 
     ``rows`` are raw staging rows with ``file_name``, which ``deliveries`` maps to delivery_id."""
-    new = _by_column(rows.join(deliveries.select("delivery_id", "file_name"), "file_name"), "delivery_id")
-    history = _by_column(staged)
-    known = history.where(F.col("text").isNotNull()).select("column_name", "text", F.lit(True).alias("known"))
-    empty = lambda: F.sum(F.when(F.col("text").isNull(), F.col("n")).otherwise(0)) / F.sum("n")
-    before = history.groupBy("column_name").agg(empty().alias("staged_empty_share"))
-    filled = F.when(F.col("text").isNotNull(), F.col("n"))
-    return new.join(known, ["column_name", "text"], "left").groupBy("delivery_id", "column_name").agg(
-        F.sum("n").alias("rows"), empty().alias("empty_share"),
-        (F.sum(F.when(F.col("known").isNull(), filled).when(filled.isNotNull(), 0)) / F.sum(filled)).alias("new_share")).join(
-        F.broadcast(before), "column_name", "left").select(
-        "delivery_id", "column_name", "rows", "empty_share", "staged_empty_share", "new_share")
+    new = _cells(rows.join(deliveries.select("delivery_id", "file_name"), "file_name"), "delivery_id").groupBy(
+        "delivery_id", "column_name", *DIGEST).agg(F.count(F.lit(1)).alias("n"))
+    known = _cells(staged).select(*DIGEST).dropna().distinct().withColumn("known", F.lit(True))
+    # The history is by far the larger side: its empty values are counted in place, not cell by cell.
+    n = F.count(F.lit(1))
+    staged_empty = staged.agg(F.create_map(*[x for c in STAGING_COLUMNS for x in (
+        F.lit(c), F.try_divide(n - F.count(blank_to_null(c)), n))])).scalar()
+    filled = F.when(F.col(DIGEST[0]).isNotNull(), F.col("n"))
+    return new.join(known, DIGEST, "left").groupBy("delivery_id", "column_name").agg(
+        F.sum("n").alias("rows"),
+        (F.sum(F.when(F.col(DIGEST[0]).isNull(), F.col("n")).otherwise(0)) / F.sum("n")).alias("empty_share"),
+        (F.sum(F.when(F.col("known").isNull(), filled).when(filled.isNotNull(), 0)) / F.sum(filled)).alias("new_share")).select(
+        "delivery_id", "column_name", "rows", "empty_share",
+        staged_empty[F.col("column_name")].alias("staged_empty_share"), "new_share")

@@ -53,3 +53,12 @@ def test_column_drift(spark):
     assert got[8, a] == (1, 0, 0.25, 0) and got[8, b] == (1, 0, 0.5, 1)
     alone = column_drift(new, deliveries, staged.limit(0)).where("delivery_id = 8").first()
     assert (alone.staged_empty_share, alone.new_share) == (None, 1)
+
+
+def test_column_drift_takes_the_history_apart_only_once(spark):
+    fields = ", ".join(f"`{c}` string" for c in STAGING_COLUMNS)
+    rows = spark.createDataFrame([("f", *["x"] * 50)], f"file_name string, {fields}")
+    deliveries = spark.createDataFrame([(7, "f")], "delivery_id bigint, file_name string")
+    plan = column_drift(rows, deliveries, rows.drop("file_name"))._jdf.queryExecution().optimizedPlan().toString()
+    # One for the deliveries, one for the history.
+    assert sum(line.lstrip(" :+-").startswith(("Expand", "Generate")) for line in plan.splitlines()) == 2
