@@ -66,3 +66,16 @@ def test_exports_written_in_one_pass_read_back_by_name(spark, scratch):
     for name, count in (("x", 2), ("y", 1)):
         got = csv_scan(spark, f"{scratch}/out/export={name} (1).csv").collect()
         assert [tuple(r)[:4] for r in got] == [(name, "", None, 'a "b", c')] * count
+
+
+def test_exports_are_written_without_sorting_the_rows(spark, scratch):
+    rows = staged_literal_rows(spark, [[str(i), *[None] * 48, ""] for i in range(60)])
+    # More exports than are kept open at a time.
+    write_csv(rows.withColumn("export", F.col("id").cast("int") % 20), f"{scratch}/out", by="export")
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    written = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "InsertIntoHadoopFsRelationCommand" in written and "Sort" not in written
+    for export in range(20):
+        got = csv_scan(spark, f"{scratch}/out/export={export}").collect()
+        assert sorted(int(r.id) for r in got) == [export, export + 20, export + 40]
+        assert all(r.supplier_country == "" and r.sale_date is None for r in got)
